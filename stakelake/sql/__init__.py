@@ -1,0 +1,3 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return, for differential tests."""
+
+REFERENCE_SQL: dict[str, str] = {}
