@@ -20,7 +20,7 @@ def snapshot_quality_report(raw: DataFrame) -> DataFrame:
     distinct = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     is_nom = F.col("storage") == F.lit(NOMINATORS)
     nom_json = with_checked_json(distinct.withColumn("_pv", F.when(is_nom, F.col("pv"))), "_pv")
-    first = F.element_at(cut_at_null(targets_array("pv_json")), 1)
+    first = F.try_element_at(cut_at_null(targets_array("pv_json")), F.lit(1))
     no_target = is_nom & first.isNull()
     stakers = F.col("storage") == F.lit(ERAS_STAKERS)
     return nom_json.groupBy("era", "ts").agg(
