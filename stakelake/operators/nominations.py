@@ -14,37 +14,40 @@ from stakelake.schema import NOMINATORS, ERAS_STAKERS
 EDGE_COLUMNS = ["nominator", "era", "ts", "date", "target"]
 
 
-def nominator_rows(raw: DataFrame) -> DataFrame:
+def nominator_rows(raw: DataFrame, keep=()) -> DataFrame:
     """Distinct Nominators rows with the parsed, cut target list in `targets_list`."""
     rows = distinct_records(
-        select_record_kind(raw, NOMINATORS), ["address_ss58", "era", "ts", "pv"]
+        select_record_kind(raw, NOMINATORS), ["address_ss58", "era", "ts", "pv", *keep]
     )
     parsed = with_checked_json(rows).select(
         F.col("address_ss58").alias("nominator"),
         "era",
         "ts",
         targets_array("pv_json").alias("targets_all"),
+        *keep,
     )
     return parsed.select(
         "nominator",
         "era",
         "ts",
         F.transform(cut_at_null("targets_all"), strip_quotes).alias("targets_list"),
+        *keep,
     )
 
 
-def nomination_edges(raw: DataFrame, with_position: bool = False) -> DataFrame:
+def nomination_edges(raw: DataFrame, with_position: bool = False, keep=()) -> DataFrame:
     """One edge per emitted list position of each distinct Nominators row.
 
     An empty, missing or NULL list gives a single edge with a NULL target, so
     every nominator row is represented. Repeated targets give repeated edges.
     Fails on a non-NULL pv that is not valid JSON.
     """
-    rows = nominator_rows(raw)
+    rows = nominator_rows(raw, keep)
     exploded = rows.select(
-        "nominator", "era", "ts", F.posexplode_outer("targets_list").alias("position", "target")
+        "nominator", "era", "ts", *keep,
+        F.posexplode_outer("targets_list").alias("position", "target"),
     )
-    cols = ["nominator", "era", "ts", utc_date("ts").alias("date"), "target"]
+    cols = ["nominator", "era", "ts", utc_date("ts").alias("date"), "target", *keep]
     if with_position:
         cols.append(F.coalesce("position", F.lit(0)).alias("position"))
     return exploded.select(*cols)

@@ -509,6 +509,11 @@ SELECT o.p AS nominationpools_id, o.era, o.ts, o.prev_ts,
 FROM o WHERE o.prev_ts IS NOT NULL
 """
 
+STREAM_VALIDATOR_NOMINATIONS_SQL = (
+    _with(_DISTINCT_RAW, _EDGES)
+    + "SELECT target AS validator, era, ts, count(*) AS nominatorcnt FROM edges GROUP BY target, era, ts"
+)
+
 REFERENCE_SQL = {
     "nomination_edges": NOMINATION_EDGES_SQL,
     "validator_nominations": VALIDATOR_NOMINATIONS_SQL,
@@ -563,4 +568,8 @@ REFERENCE_SQL = {
     "snapshot_quality_report": SNAPSHOT_QUALITY_REPORT_SQL,
     "pool_membership_by_snapshot": POOL_MEMBERSHIP_BY_SNAPSHOT_SQL,
     "pool_member_flows": POOL_MEMBER_FLOWS_SQL,
+    "stream_stakings_to_lake": LOAD_STAKINGS_LAKE_SQL,
+    "stream_era_rewards": ERA_REWARD_SUMMARY_SQL,
+    "stream_nomination_edges": NOMINATION_EDGES_SQL,
+    "stream_validator_nominations": STREAM_VALIDATOR_NOMINATIONS_SQL,
 }

@@ -411,3 +411,44 @@ def approx_stake_quantiles(spark, tables_dir):
 
 def approx_top_targets(spark, tables_dir):
     return approx.approx_top_targets(_edges(_raw(spark, tables_dir)), 20)
+
+
+# Streams --------------------------------------------------------------------
+
+def _run_stream(spark, tables_dir, start_fn, name):
+    from stakelake.runtime import fresh_dir as _fresh
+
+    work = _fresh(spark, name)
+    query = start_fn(spark, f"{tables_dir.rstrip('/')}/stakings_raw.parquet", work, f"{work}/_checkpoint")
+    query.awaitTermination()
+    return work
+
+
+def stream_stakings_to_lake(spark, tables_dir):
+    from stakelake.streaming import stream_stakings_to_lake as start
+
+    work = _run_stream(
+        spark, tables_dir, lambda s, src, w, ck: start(s, src, f"{w}/lake", ck), "stream-lake"
+    )
+    return lake_scan(spark, f"{work}/lake")
+
+
+def stream_era_rewards(spark, tables_dir):
+    from stakelake.streaming import stream_era_rewards as start
+    from stakelake.streaming.jobs import read_era_rewards
+
+    return read_era_rewards(spark, _run_stream(spark, tables_dir, start, "stream-era-rewards"))
+
+
+def stream_nomination_edges(spark, tables_dir):
+    from stakelake.streaming import stream_nomination_edges as start
+    from stakelake.streaming.jobs import read_edges
+
+    return read_edges(spark, _run_stream(spark, tables_dir, start, "stream-edges"))
+
+
+def stream_validator_nominations(spark, tables_dir):
+    from stakelake.streaming import stream_validator_nominations as start
+    from stakelake.streaming.jobs import read_nomination_counts
+
+    return read_nomination_counts(spark, _run_stream(spark, tables_dir, start, "stream-nominations"))
