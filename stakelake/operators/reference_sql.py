@@ -514,6 +514,23 @@ STREAM_VALIDATOR_NOMINATIONS_SQL = (
     + "SELECT target AS validator, era, ts, count(*) AS nominatorcnt FROM edges GROUP BY target, era, ts"
 )
 
+NOMINATION_COMPONENTS_SQL = """
+WITH RECURSIVE """ + ",\n".join(c.strip() for c in (_DISTINCT_RAW, _EDGES)) + """,
+links AS (SELECT DISTINCT era, ts, nominator AS a, target AS b FROM edges
+          WHERE target IS NOT NULL AND nominator <> target),
+sym AS (SELECT era, ts, a, b FROM links UNION SELECT era, ts, b, a FROM links),
+nodes AS (SELECT DISTINCT era, ts, nominator AS node FROM edges
+          UNION SELECT DISTINCT era, ts, target FROM edges WHERE target IS NOT NULL),
+reach(era, ts, node, other) AS (
+  SELECT era, ts, node, node FROM nodes
+  UNION
+  SELECT r.era, r.ts, r.node, s.b FROM reach r JOIN sym s
+    ON r.era = s.era AND r.ts = s.ts AND r.other = s.a),
+comp AS (SELECT era, ts, node, min(other) AS component FROM reach GROUP BY era, ts, node)
+SELECT node, era, ts, component, count(*) OVER (PARTITION BY era, ts, component) AS component_size
+FROM comp
+"""
+
 REFERENCE_SQL = {
     "nomination_edges": NOMINATION_EDGES_SQL,
     "validator_nominations": VALIDATOR_NOMINATIONS_SQL,
@@ -572,4 +589,5 @@ REFERENCE_SQL = {
     "stream_era_rewards": ERA_REWARD_SUMMARY_SQL,
     "stream_nomination_edges": NOMINATION_EDGES_SQL,
     "stream_validator_nominations": STREAM_VALIDATOR_NOMINATIONS_SQL,
+    "nomination_components": NOMINATION_COMPONENTS_SQL,
 }

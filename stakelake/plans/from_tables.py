@@ -452,3 +452,48 @@ def stream_validator_nominations(spark, tables_dir):
     from stakelake.streaming.jobs import read_nomination_counts
 
     return read_nomination_counts(spark, _run_stream(spark, tables_dir, start, "stream-nominations"))
+
+
+# Graph, forecast, clusters and dashboards -------------------------------------
+
+def nomination_components(spark, tables_dir):
+    from stakelake.operators.graph import nomination_components as _components
+    from stakelake.runtime import shared_root
+
+    shared_root(spark)
+    return _components(_edges(_raw(spark, tables_dir)))
+
+
+def next_era_apr_forecast(spark, tables_dir):
+    from stakelake.operators.forecast import next_era_apr_forecast as _forecast
+
+    return _forecast(_metrics_of(spark, tables_dir))
+
+
+def validator_behaviour_clusters(spark, tables_dir):
+    from stakelake.operators.clusters import validator_behaviour_clusters as _clusters
+
+    return _clusters(_metrics_of(spark, tables_dir))
+
+
+def _mart_dates(m):
+    bounds = reports.date_bounds(m).first()
+    return bounds["min_date"], bounds["max_date"]
+
+
+def refresh_leaderboard(spark, tables_dir):
+    """Leaderboard outputs for the last seven days of the mart, written as tables."""
+    from stakelake.plans.dashboards import refresh_leaderboard as _refresh
+
+    m = mart(spark, tables_dir)
+    _, last = _mart_dates(m)
+    return _refresh(spark, m, last - dt.timedelta(days=6), last, fresh_dir(spark, "leaderboard"))
+
+
+def refresh_validator_status(spark, tables_dir):
+    """Validator status outputs: bounds, the last day's average stake, the full-range trend."""
+    from stakelake.plans.dashboards import refresh_validator_status as _refresh
+
+    m = mart(spark, tables_dir)
+    first, last = _mart_dates(m)
+    return _refresh(spark, m, last, first, last, fresh_dir(spark, "validator-status"))
