@@ -103,7 +103,8 @@ def stream_stakings_to_lake(spark: SparkSession, source: str, lake: str, checkpo
 
 # Views kept current ----------------------------------------------------------
 
-_RECORD_HASH = row_hash(*RECORD_KEY)
+def _record_hash():
+    return row_hash(*RECORD_KEY)
 
 
 def _append_new_records(spark, rows: DataFrame, store: str, schema) -> list[tuple[int, int]]:
@@ -130,7 +131,7 @@ def _staker_batch(batch: DataFrame) -> DataFrame:
     rows = batch.where(F.col("storage") == ERAS_STAKERS).select(
         *RECORD_KEY, "address_ss58", "era", "ts", "validator_total", "validator_staking_rewards"
     ).distinct()
-    return add_calendar_columns(rows.withColumn("record_key", _RECORD_HASH)).drop("date")
+    return add_calendar_columns(rows.withColumn("record_key", _record_hash())).drop("date")
 
 
 def era_rewards_batch(spark: SparkSession, batch: DataFrame, work: str) -> None:
@@ -166,7 +167,7 @@ def _edge_batch(batch: DataFrame) -> DataFrame:
     rows = batch.where(F.col("storage") == NOMINATORS).select(
         *RECORD_KEY, "address_ss58", "era", "ts", "pv"
     ).distinct()
-    keyed = rows.withColumn("record_key", _RECORD_HASH)
+    keyed = rows.withColumn("record_key", _record_hash())
     return keyed
 
 

@@ -86,3 +86,8 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, rel=1e-9) -> None:
     for ra, rb in zip(a, b):
         ok = all(_close(x, y, rel) for x, y in zip(ra, rb))
         assert ok, f"row differs:\n  spark:  {ra}\n  duckdb: {rb}"
+
+
+def assert_same_spark_rows(got, expected, rel=1e-9) -> None:
+    """Two Spark DataFrames hold the same multiset of rows (floats within rel)."""
+    assert_same_rows(got, spark_pandas(expected), rel)
