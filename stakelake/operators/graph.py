@@ -3,10 +3,12 @@
 Min-label propagation on DataFrames: every node starts labelled with its own
 id; each round moves labels across edges (a join plus a partially
 aggregated min) and then short-cuts every label to its label's label
-(pointer jumping), which halves path lengths and makes the number of rounds
-logarithmic in the graph's diameter. Labels are checkpointed every round to
-cut the lineage. A popular validator is a skewed join key on the edge side,
-which adaptive execution splits; no component is ever collected in one task.
+(pointer jumping), which shortens label chains quickly so the number of
+rounds stays small. Each round's labels are written as a Parquet table in
+the shared checkpoint folder and read back, which cuts the lineage and lets
+a restarted executor read them instead of recomputing earlier rounds. A
+popular validator is a skewed join key on the edge side, which adaptive
+execution splits; no component is ever collected in one task.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakelake.runtime import HadoopFS, fresh_dir
+
 SNAPSHOT = ["era", "ts"]
 
 
@@ -23,15 +27,26 @@ def nomination_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     Nodes are the nominators of all edges (a nominator whose list is empty
     is a node alone) and the non-NULL targets.
     """
+    spark = edges.sparkSession
+    work = fresh_dir(spark, "components")
+    fs = HadoopFS(spark, work)
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    edges = saved(edges.select(*SNAPSHOT, "nominator", "target"), "edges")
     links = (
         edges.where(F.col("target").isNotNull())
         .select(*SNAPSHOT, F.col("nominator").alias("src"), F.col("target").alias("dst"))
         .where(F.col("src") != F.col("dst"))
         .distinct()
     )
-    both_ways = links.unionByName(
-        links.select(*SNAPSHOT, F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).checkpoint()
+    both_ways = saved(
+        links.unionByName(links.select(*SNAPSHOT, F.col("dst").alias("src"), F.col("src").alias("dst"))),
+        "links",
+    )
+    # Nodes: every nominator, and every target (each target is a link endpoint).
     nodes = (
         edges.select(*SNAPSHOT, F.col("nominator").alias("node"))
         .unionByName(
@@ -39,27 +54,37 @@ def nomination_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         )
         .distinct()
     )
-    labels = nodes.select(*SNAPSHOT, "node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        moved = both_ways.join(
-            labels.withColumnRenamed("node", "src"), [*SNAPSHOT, "src"]
-        ).select(*SNAPSHOT, F.col("dst").alias("node"), "label")
-        spread = labels.unionByName(moved).groupBy(*SNAPSHOT, "node").agg(
-            F.min("label").alias("label")
+    labels = saved(nodes.select(*SNAPSHOT, "node", F.col("node").alias("label")), "round-0")
+    previous = None
+    for i in range(1, max_rounds + 1):
+        best = (
+            both_ways.join(labels.withColumnRenamed("node", "src"), [*SNAPSHOT, "src"])
+            .groupBy(*SNAPSHOT, F.col("dst").alias("node"))
+            .agg(F.min("label").alias("cand"))
+        )
+        spread = labels.join(best, [*SNAPSHOT, "node"], "left").select(
+            *SNAPSHOT, "node", "label",
+            F.least("label", F.coalesce("cand", "label")).alias("label2"),
+        )
+        parent = spread.select(*SNAPSHOT, F.col("node").alias("label2"), F.col("label2").alias("grand"))
+        jumped = spread.join(parent, [*SNAPSHOT, "label2"], "left").select(
+            *SNAPSHOT,
+            "node",
+            F.least("label2", F.coalesce("grand", "label2")).alias("new_label"),
+            "label",
         )
-        parent = spread.select(*SNAPSHOT, F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = spread.join(parent, [*SNAPSHOT, "label"], "left").select(
-            *SNAPSHOT, "node", F.least("label", F.coalesce("grand", "label")).alias("label")
-        ).checkpoint()
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), [*SNAPSHOT, "node"])
-            .where(F.col("n.label") < F.col("o.label"))
-            .limit(1)
-            .count()
+        step = saved(
+            jumped.select(
+                *SNAPSHOT, "node", F.col("new_label").alias("label"),
+                (F.col("new_label") < F.col("label")).alias("changed"),
+            ),
+            f"round-{i}",
         )
-        labels = jumped
-        if changed == 0:
+        if previous is not None:
+            fs.delete(f"{work}/{previous}")
+        previous = f"round-{i - 1}"
+        labels = step.select(*SNAPSHOT, "node", "label")
+        if step.where("changed").limit(1).count() == 0:
             break
     sizes = labels.groupBy(*SNAPSHOT, "label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, [*SNAPSHOT, "label"]).select(

@@ -13,6 +13,7 @@ import datetime as dt
 import json
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +59,35 @@ def _fingerprint(df: DataFrame) -> tuple:
     return (row["max_ts"], row["min_ts"], int(row["num_records"]))
 
 
+def _profile(rows: DataFrame, with_keys: bool) -> tuple[tuple, set, int]:
+    """One job: fingerprint, the distinct (year, month) and, optionally, the most rows on one key."""
+    base = rows
+    if with_keys:
+        base = rows.groupBy("unique_hash").agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.max("ts").alias("ts"),
+            F.min("ts").alias("_min_ts"),
+            F.collect_set(F.col("year") * 100 + F.col("month")).alias("_ym"),
+        )
+        row = base.agg(
+            F.max("ts").alias("max_ts"),
+            F.min("_min_ts").alias("min_ts"),
+            F.sum("_n").alias("n"),
+            F.array_distinct(F.flatten(F.collect_list("_ym"))).alias("ym"),
+            F.max("_n").alias("most"),
+        ).first()
+    else:
+        row = base.agg(
+            F.max("ts").alias("max_ts"),
+            F.min("ts").alias("min_ts"),
+            F.count(F.lit(1)).alias("n"),
+            F.collect_set(F.col("year") * 100 + F.col("month")).alias("ym"),
+        ).first()
+    fingerprint = (row["max_ts"], row["min_ts"], int(row["n"] or 0))
+    months = {(c // 100, c % 100) for c in (row["ym"] or [])}
+    return fingerprint, months, int(row["most"] or 0) if with_keys else 0
+
+
 def _months(df: DataFrame) -> set[tuple[int, int]]:
     # The distinct months of a window: a handful of tiny rows.
     return {(r["year"], r["month"]) for r in df.select("year", "month").distinct().collect()}
@@ -103,28 +133,42 @@ def incremental_ingest(
     fs = HadoopFS(spark, lake)
 
     def finish(res: IngestResult) -> IngestResult:
-        if record_to:
+        # Published runs wrote their record together with their months.
+        if record_to and not fs.exists(record_to):
             fs.write_text(record_to, _record(res, record_fields))
         return res
 
     if start > end:
         return finish(IngestResult("rejected", 0, lake_scan(spark, lake).count(), (), ()))
     window = extract_date_window(conform_to_raw(source), start, end, ts_col)
-    incoming = to_lake_rows(window, key_cols, ts_col).checkpoint()
-    existing = lake_scan_window(spark, lake, start, end, ts_col)
-    src_fp = _fingerprint(incoming)
-    lake_fp = _fingerprint(existing)
+    # The source is immutable, so a lost cached block is simply recomputed from it.
+    incoming = to_lake_rows(window, key_cols, ts_col).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return finish(_ingest(spark, incoming, lake, start, end, ts_col, force,
+                              record_to, record_fields))
+    finally:
+        incoming.unpersist()
+
+
+def _ingest(spark, incoming, lake, start, end, ts_col, force, record_to, record_fields):
+    src_fp, incoming_months, most = _profile(incoming, with_keys=True)
     has_lake = lake_has_data(spark, lake)
-    lake_total = lake_scan(spark, lake).count() if has_lake else 0
+    if has_lake:
+        lake_fp, window_months, _ = _profile(
+            lake_scan_window(spark, lake, start, end, ts_col), with_keys=False
+        )
+        lake_total = lake_scan(spark, lake).count()
+    else:
+        lake_fp, window_months, lake_total = (None, None, 0), set(), 0
     if not force and src_fp == lake_fp:
-        return finish(IngestResult("skipped", 0, lake_total, src_fp, lake_fp))
-    check_unique_keys(incoming)
-    incoming_months = _months(incoming)
-    other_months = _months(existing) - incoming_months
+        return IngestResult("skipped", 0, lake_total, src_fp, lake_fp)
+    if most > 1:
+        check_unique_keys(incoming)
+    other_months = window_months - incoming_months
     action = "merged" if has_lake else "loaded"
     if not incoming_months:
         written = _count_months(spark, lake, other_months)
-        return finish(IngestResult(action, written, lake_total, src_fp, lake_fp))
+        return IngestResult(action, written, lake_total, src_fp, lake_fp)
     if has_lake:
         current = lake_scan_months(spark, lake, incoming_months)
         replaced = current.count()
