@@ -56,6 +56,35 @@ def window_fingerprint(df: DataFrame, ts_col: str = "ts") -> DataFrame:
     )
 
 
+def needs_refresh(incoming: DataFrame, existing: DataFrame | None, ts_col: str = "ts") -> DataFrame:
+    """One row: both fingerprints and whether the window must be reloaded.
+
+    True when there is no lake (`existing` is None or has no rows at all is
+    decided by the caller passing None) or any of max ts, min ts and count
+    differ, NULL counting as equal to NULL. The two sides are tagged and
+    aggregated in one pass instead of cross-joining two one-row results.
+    """
+    src = incoming.select(F.col(ts_col).alias("t"), F.lit(True).alias("is_src"))
+    both = src
+    if existing is not None:
+        both = src.unionByName(existing.select(F.col(ts_col).alias("t"), F.lit(False).alias("is_src")))
+    s, o = F.col("is_src"), ~F.col("is_src")
+    fp = both.agg(
+        F.max(F.when(s, F.col("t"))).alias("source_max_ts"),
+        F.min(F.when(s, F.col("t"))).alias("source_min_ts"),
+        F.count_if(s).cast("long").alias("source_count"),
+        F.max(F.when(o, F.col("t"))).alias("lake_max_ts"),
+        F.min(F.when(o, F.col("t"))).alias("lake_min_ts"),
+        F.count_if(o).cast("long").alias("lake_count"),
+    )
+    differ = (
+        ~F.col("source_max_ts").eqNullSafe(F.col("lake_max_ts"))
+        | ~F.col("source_min_ts").eqNullSafe(F.col("lake_min_ts"))
+        | (F.col("source_count") != F.col("lake_count"))
+    )
+    return fp.withColumn("needs_refresh", F.lit(existing is None) | differ)
+
+
 def fingerprints_differ(a, b) -> bool:
     """Compare two fingerprint rows (max_ts, min_ts, num_records); NULL equals NULL."""
     return tuple(a) != tuple(b)

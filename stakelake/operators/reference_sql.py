@@ -531,6 +531,51 @@ SELECT node, era, ts, component, count(*) OVER (PARTITION BY era, ts, component)
 FROM comp
 """
 
+def _lake_rows(table: str) -> str:
+    return (
+        "SELECT *, CAST(year(timezone('UTC', ts)) AS INTEGER) AS year, "
+        "CAST(month(timezone('UTC', ts)) AS INTEGER) AS month, "
+        "CAST(timezone('UTC', ts) AS DATE) AS date, "
+        f"{_ROW_HASH} AS unique_hash FROM (SELECT DISTINCT * FROM {table})"
+    )
+
+
+def _lake_column_list() -> list[str]:
+    from stakelake.schema import LAKE_COLUMNS
+
+    return list(LAKE_COLUMNS)
+
+
+_MERGED_LAKE = (
+    f"merged AS (SELECT "
+    + ", ".join(f"coalesce(n.{c}, o.{c}) AS {c}" for c in _lake_column_list())
+    + f" FROM ({_lake_rows('stakings_delta')}) n FULL OUTER JOIN ({_lake_rows('stakings_raw')}) o "
+    "ON n.unique_hash = o.unique_hash)"
+)
+
+MERGE_REVISIONS_INTO_LAKE_SQL = _with(_MERGED_LAKE) + "SELECT * FROM merged"
+
+INCREMENTAL_MART_REFRESH_SQL = (
+    _with(_MERGED_LAKE, "raw AS (SELECT * FROM merged)", _EDGES, _METRICS, _NOMINATIONS, _MART)
+    + "SELECT * FROM mart"
+)
+
+NEEDS_REFRESH_SQL = """
+WITH d AS (SELECT DISTINCT * FROM stakings_delta),
+w AS (SELECT min(CAST(timezone('UTC', ts) AS DATE)) AS lo,
+             max(CAST(timezone('UTC', ts) AS DATE)) AS hi FROM d),
+l AS (SELECT DISTINCT * FROM stakings_raw),
+s AS (SELECT max(ts) AS mx, min(ts) AS mn, count(*) AS c FROM d, w
+      WHERE CAST(timezone('UTC', d.ts) AS DATE) BETWEEN w.lo AND w.hi),
+k AS (SELECT max(ts) AS mx, min(ts) AS mn, count(*) AS c FROM l, w
+      WHERE CAST(timezone('UTC', l.ts) AS DATE) BETWEEN w.lo AND w.hi)
+SELECT s.mx AS source_max_ts, s.mn AS source_min_ts, s.c AS source_count,
+       k.mx AS lake_max_ts, k.mn AS lake_min_ts, k.c AS lake_count,
+       (SELECT count(*) FROM l) = 0 OR s.mx IS DISTINCT FROM k.mx OR s.mn IS DISTINCT FROM k.mn
+         OR s.c <> k.c AS needs_refresh
+FROM s, k
+"""
+
 REFERENCE_SQL = {
     "nomination_edges": NOMINATION_EDGES_SQL,
     "validator_nominations": VALIDATOR_NOMINATIONS_SQL,
@@ -590,4 +635,7 @@ REFERENCE_SQL = {
     "stream_nomination_edges": NOMINATION_EDGES_SQL,
     "stream_validator_nominations": STREAM_VALIDATOR_NOMINATIONS_SQL,
     "nomination_components": NOMINATION_COMPONENTS_SQL,
+    "merge_revisions_into_lake": MERGE_REVISIONS_INTO_LAKE_SQL,
+    "incremental_mart_refresh": INCREMENTAL_MART_REFRESH_SQL,
+    "needs_refresh": NEEDS_REFRESH_SQL,
 }

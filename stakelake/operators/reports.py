@@ -102,6 +102,24 @@ def bottom_commission(mart: DataFrame, k: int = 10) -> DataFrame:
     return _with_position(top, order).select("position", "validator", "validator_commission")
 
 
+def append_other_row(top: DataFrame, whole: DataFrame, value_col: str,
+                     label_col: str = "label", id_col: str = "validator") -> DataFrame:
+    """Append one row labelled `Other` holding the sum of `whole` minus the sum of `top`.
+
+    `top` must be a sub-multiset of `whole` on `whole`'s columns. The
+    remainder is summed over the multiset difference (`exceptAll`) rather
+    than subtracted, so it is exactly 0 when nothing remains and keeps full
+    precision when the remainder is small.
+    """
+    rest = whole.exceptAll(top.select(*whole.columns))
+    other = rest.agg(
+        F.lit(None).cast("string").alias(id_col),
+        F.lit("Other").alias(label_col),
+        F.coalesce(F.sum(value_col), F.lit(0.0)).alias(value_col),
+    )
+    return top.select(id_col, label_col, value_col).unionByName(other)
+
+
 def top_rewards_with_other(mart: DataFrame, k: int = 10) -> DataFrame:
     """The k validators with the largest total reward, labelled, plus an `Other` remainder row.
 
@@ -111,6 +129,8 @@ def top_rewards_with_other(mart: DataFrame, k: int = 10) -> DataFrame:
     """
     totals = rewards_by_validator(mart)
     top = totals.orderBy(F.desc("total_rewards"), "validator").limit(k)
+    # Validators are unique here, so the remainder is an anti-join against
+    # the k chosen ids (a broadcast of at most k rows).
     rest = totals.join(F.broadcast(top.select("validator")), "validator", "left_anti")
     other = rest.agg(
         F.lit(None).cast("string").alias("validator"),
@@ -147,14 +167,8 @@ def top_normalized_apr_with_other(mart: DataFrame, k: int = 10) -> DataFrame:
         "validator", "era", "ts", value
     )
     top = candidates.orderBy(F.desc(value), "validator", "era", "ts").limit(k)
-    rest = candidates.exceptAll(top)
-    other = rest.agg(
-        F.lit(None).cast("string").alias("validator"),
-        F.lit("Other").alias("label"),
-        F.coalesce(F.sum(value), F.lit(0.0)).alias(value),
-    )
-    labelled = top.select("validator", short_label("validator").alias("label"), value)
-    return labelled.unionByName(other)
+    labelled = top.withColumn("label", short_label("validator"))
+    return append_other_row(labelled, candidates, value)
 
 
 def apr_pivot(mart: DataFrame, eras=None, value_col: str = "validator_staking_apr") -> DataFrame:

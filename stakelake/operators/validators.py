@@ -38,17 +38,24 @@ def active_staker_rows(raw: DataFrame) -> DataFrame:
     return staker_rows(raw).where(F.col("validator_total").isNotNull())
 
 
-def validator_era_metrics(stakers: DataFrame, eras_per_year: int = ERAS_PER_YEAR) -> DataFrame:
-    """One row per distinct ErasStakers row: activity flag, measures, gross and effective yield.
-
-    Active means the stake is not NULL, so a zero stake is active.
-    """
+def validator_snapshots(stakers: DataFrame) -> DataFrame:
+    """Validator id, snapshot, activity flag (stake not NULL, so zero stake is active) and the six measures."""
     return stakers.select(
         "era",
         "ts",
         F.col("address_ss58").alias("validator"),
         F.col("validator_total").isNotNull().alias("validator_is_active"),
         *MEASURES,
+    )
+
+
+def validator_era_metrics(stakers: DataFrame, eras_per_year: int = ERAS_PER_YEAR) -> DataFrame:
+    """One row per distinct ErasStakers row: activity flag, measures, gross and effective yield.
+
+    Active means the stake is not NULL, so a zero stake is active.
+    """
+    return validator_snapshots(stakers).select(
+        "*",
         staking_apr(eras_per_year=eras_per_year).alias("validator_staking_apr"),
         effective_apr(eras_per_year=eras_per_year).alias("validator_effective_staking_apr"),
     )

@@ -48,7 +48,12 @@ from stakelake.plans.replay import replay_load_requests as _replay
 from stakelake.runtime import fresh_dir
 from stakelake.schema import LAKE_COLUMNS, RAW_COLUMNS
 from stakelake.sources.extract import extract_date_window as _extract
-from stakelake.sources.lake import lake_scan, lake_scan_window as _scan_window, materialize_table
+from stakelake.sources.lake import (
+    lake_has_data,
+    lake_scan,
+    lake_scan_window as _scan_window,
+    materialize_table,
+)
 from stakelake.sources.tables import read_stakings, read_table
 
 
@@ -118,25 +123,14 @@ def merge_revisions_into_lake(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def needs_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from stakelake.operators.ingest import needs_refresh as _needs_refresh
+
     lake = _loaded_lake(spark, tables_dir)
     delta = read_stakings(spark, tables_dir, "stakings_delta")
     start, end = source_window(delta)
-    src = _fingerprint(_extract(delta, start, end).select(*RAW_COLUMNS).distinct()).first()
-    old = _fingerprint(_scan_window(spark, lake, start, end)).first()
-    lake_empty = lake_scan(spark, lake).limit(1).count() == 0
-    differs = tuple(src) != tuple(old)
-    schema = T.StructType(
-        [
-            T.StructField("source_max_ts", T.TimestampType()),
-            T.StructField("source_min_ts", T.TimestampType()),
-            T.StructField("source_count", T.LongType()),
-            T.StructField("lake_max_ts", T.TimestampType()),
-            T.StructField("lake_min_ts", T.TimestampType()),
-            T.StructField("lake_count", T.LongType()),
-            T.StructField("needs_refresh", T.BooleanType()),
-        ]
-    )
-    return spark.createDataFrame([(*src, *old, lake_empty or differs)], schema)
+    incoming = _extract(delta, start, end).select(*RAW_COLUMNS).distinct()
+    existing = _scan_window(spark, lake, start, end) if lake_has_data(spark, lake) else None
+    return _needs_refresh(incoming, existing)
 
 
 def _replayed_lake(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:

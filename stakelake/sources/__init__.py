@@ -10,6 +10,7 @@ from stakelake.sources.lake import (
     lake_scan_merged_schema,
     lake_scan_glob,
     publish_months,
+    lake_write_partitioned,
     materialize_table,
     recover_lake,
 )
@@ -28,6 +29,7 @@ __all__ = [
     "lake_scan_merged_schema",
     "lake_scan_glob",
     "publish_months",
+    "lake_write_partitioned",
     "materialize_table",
     "recover_lake",
 ]

@@ -123,7 +123,10 @@ def stage_months(spark: SparkSession, df: DataFrame, table: str,
     """Write df, partitioned by month, to a new staged run of `table` (not yet ready)."""
     run = uuid.uuid4().hex
     staged = f"{table}/{STAGING}/{run}"
-    df.write.partitionBy(*partition_by).parquet(staged)
+    # Rows ordered by time inside each file give tight min/max statistics per
+    # row group, so later time-range scans skip most of a month.
+    order = [c for c in (*partition_by, "era", "ts") if c in df.columns]
+    df.sortWithinPartitions(*order).write.partitionBy(*partition_by).parquet(staged)
     return run
 
 
@@ -165,6 +168,15 @@ def publish_months(spark: SparkSession, df: DataFrame, table: str,
     return months
 
 
+def lake_write_partitioned(spark: SparkSession, df: DataFrame, path: str) -> list[tuple[int, int]]:
+    """Write lake rows partitioned by year and month, creating the lake on first load.
+
+    Only the months df holds are replaced, each published whole after the
+    complete result is staged; all other months are left as they are.
+    """
+    return publish_months(spark, df.select(*LAKE_COLUMNS), path)
+
+
 def materialize_table(spark: SparkSession, df: DataFrame, path: str, partition_by=()) -> None:
     """Fully replace a stored table with df's rows, publishing only a complete result."""
     fs = HadoopFS(spark, path)
