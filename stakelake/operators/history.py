@@ -18,8 +18,10 @@ def fail_on_repeated_ts(df: DataFrame, key: str, ts_col: str = "ts") -> DataFram
     n = F.count(F.lit(1)).over(Window.partitionBy(key, ts_col))
     return df.withColumn(
         "_n",
-        F.when(n > 1, F.raise_error(F.concat(F.lit("two rows with one ts for "), F.col(key))))
-        .otherwise(n),
+        F.when(
+            n > 1,
+            F.raise_error(F.concat(F.lit("two rows with one ts for "), F.col(key).cast("string"))),
+        ).otherwise(n),
     ).drop("_n")
 
 

@@ -576,6 +576,47 @@ SELECT s.mx AS source_max_ts, s.mn AS source_min_ts, s.c AS source_count,
 FROM s, k
 """
 
+TOTAL_STAKE_RECONCILIATION_SQL = _with(_DISTINCT_RAW) + """
+SELECT era, ts,
+       max(total_staked) FILTER (WHERE storage = 'ErasTotalStake') AS network_total_stake,
+       sum(validator_total) FILTER (WHERE storage = 'ErasStakers' AND validator_total IS NOT NULL)
+         AS exported_stake,
+       count(*) FILTER (WHERE storage = 'ErasStakers' AND validator_total IS NOT NULL) AS active_cnt,
+       sum(validator_total) FILTER (WHERE storage = 'ErasStakers' AND validator_total IS NOT NULL)
+         / NULLIF(max(total_staked) FILTER (WHERE storage = 'ErasTotalStake'), 0) AS coverage
+FROM raw WHERE storage IN ('ErasStakers', 'ErasTotalStake') GROUP BY era, ts
+"""
+
+EXPOSURE_VS_NOMINATIONS_SQL = (
+    "WITH b AS (" + EXPOSURE_BACKER_STAKES_SQL + "), "
+    + ",\n".join(c.strip() for c in (_DISTINCT_RAW, _EDGES))
+    + """,
+named AS (SELECT DISTINCT target, era, ts, nominator FROM edges WHERE target IS NOT NULL)
+SELECT b.validator, b.era, b.ts, count(*) AS backers,
+       count(*) FILTER (WHERE n.nominator IS NOT NULL) AS backers_nominating,
+       sum(CAST(b.value AS DECIMAL(38, 0))) AS backer_stake,
+       sum(CAST(b.value AS DECIMAL(38, 0))) FILTER (WHERE n.nominator IS NOT NULL)
+         AS backer_stake_nominating
+FROM b LEFT JOIN named n ON n.target = b.validator AND n.era = b.era AND n.ts = b.ts
+  AND n.nominator = b.who
+GROUP BY b.validator, b.era, b.ts
+"""
+)
+
+POOL_COMMISSION_HISTORY_SQL = _with(_DISTINCT_RAW) + """
+, p AS (SELECT nominationpools_id, era, ts, nominationpools_commission FROM raw
+        WHERE storage = 'BondedPools' AND nominationpools_id IS NOT NULL
+          AND nominationpools_commission IS NOT NULL),
+f AS (SELECT *, CASE WHEN lag(nominationpools_commission) OVER
+                          (PARTITION BY nominationpools_id ORDER BY ts) = nominationpools_commission
+                     THEN 0 ELSE 1 END AS s FROM p),
+g AS (SELECT *, sum(s) OVER (PARTITION BY nominationpools_id ORDER BY ts) AS k FROM f)
+SELECT nominationpools_id, any_value(nominationpools_commission) AS nominationpools_commission,
+       arg_min(era, ts) AS from_era, min(ts) AS from_ts, arg_max(era, ts) AS to_era,
+       max(ts) AS to_ts, count(*) AS row_cnt
+FROM g GROUP BY nominationpools_id, k
+"""
+
 REFERENCE_SQL = {
     "nomination_edges": NOMINATION_EDGES_SQL,
     "validator_nominations": VALIDATOR_NOMINATIONS_SQL,
@@ -638,4 +679,7 @@ REFERENCE_SQL = {
     "merge_revisions_into_lake": MERGE_REVISIONS_INTO_LAKE_SQL,
     "incremental_mart_refresh": INCREMENTAL_MART_REFRESH_SQL,
     "needs_refresh": NEEDS_REFRESH_SQL,
+    "total_stake_reconciliation": TOTAL_STAKE_RECONCILIATION_SQL,
+    "exposure_vs_nominations": EXPOSURE_VS_NOMINATIONS_SQL,
+    "pool_commission_history": POOL_COMMISSION_HISTORY_SQL,
 }

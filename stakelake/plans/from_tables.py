@@ -491,3 +491,24 @@ def refresh_validator_status(spark, tables_dir):
     m = mart(spark, tables_dir)
     first, last = _mart_dates(m)
     return _refresh(spark, m, last, first, last, fresh_dir(spark, "validator-status"))
+
+
+# Consistency across record kinds ----------------------------------------------
+
+def total_stake_reconciliation(spark, tables_dir):
+    from stakelake.operators.coverage import total_stake_reconciliation as _reconcile
+
+    return _reconcile(_raw(spark, tables_dir))
+
+
+def exposure_vs_nominations(spark, tables_dir):
+    from stakelake.operators.coverage import exposure_vs_nominations as _compare
+
+    raw = _raw(spark, tables_dir)
+    return _compare(raw, _edges(raw))
+
+
+def pool_commission_history(spark, tables_dir):
+    from stakelake.operators.coverage import pool_commission_history as _history
+
+    return _history(_raw(spark, tables_dir))

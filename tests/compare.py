@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 import os
 
@@ -29,6 +30,8 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
 def _norm_value(v):
     if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
         return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, float):
