@@ -165,23 +165,17 @@ def co_nominated_pairs(raw: DataFrame, k: int = 100) -> DataFrame:
 def distinct_backers_per_validator(edges: DataFrame) -> DataFrame:
     """Per non-NULL target: distinct nominators, edges and snapshots over the whole period.
 
-    Each distinct count is a two-level aggregation (dedupe on the pair, then
-    count), so a hot validator's work is spread over the dedupe shuffle.
+    Both distinct counts go in one aggregation: Spark expands each edge once
+    per distinct key, dedupes on (target, key) in a partially aggregated
+    shuffle, then counts per target. The edges are derived from the source
+    once, and a hot validator's distinct work is spread over the first
+    shuffle.
     """
     named = edges.where(F.col("target").isNotNull())
-    per_nominator = named.groupBy("target", "nominator").agg(F.count(F.lit(1)).alias("n"))
-    by_nominator = per_nominator.groupBy("target").agg(
-        F.count(F.lit(1)).alias("distinct_nominators"), F.sum("n").alias("edges")
-    )
-    by_snapshot = (
-        named.select("target", "era", "ts").distinct().groupBy("target")
-        .agg(F.count(F.lit(1)).alias("snapshots"))
-    )
-    return by_nominator.join(by_snapshot, "target").select(
-        F.col("target").alias("validator"),
-        F.col("distinct_nominators").cast("long"),
-        F.col("edges").cast("long"),
-        F.col("snapshots").cast("long"),
+    return named.groupBy(F.col("target").alias("validator")).agg(
+        F.countDistinct("nominator").alias("distinct_nominators"),
+        F.count(F.lit(1)).alias("edges"),
+        F.countDistinct("era", "ts").alias("snapshots"),
     )
 
 
