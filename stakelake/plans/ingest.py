@@ -25,6 +25,7 @@ from stakelake.operators.ingest import (
 )
 from stakelake.runtime import HadoopFS, shared_root
 from stakelake.schema import LAKE_COLUMNS, LAKE_SCHEMA, ROW_KEY_PARTS
+from stakelake.functions.time import window_instants
 from stakelake.sources.extract import extract_date_window
 from stakelake.sources.lake import (
     lake_has_data,
@@ -172,7 +173,13 @@ def _ingest(spark, incoming, lake, start, end, ts_col, force, record_to, record_
     if has_lake:
         current = lake_scan_months(spark, lake, incoming_months)
         replaced = current.count()
-        result_rows = upsert_coalesce(incoming, current).select(*LAKE_COLUMNS)
+        # The key includes ts, so only lake rows inside the window can match an
+        # incoming row; the rest of each month passes through without a shuffle.
+        lo, hi = window_instants(start, end)
+        inside = (F.col(ts_col) >= F.lit(lo)) & (F.col(ts_col) < F.lit(hi))
+        result_rows = upsert_coalesce(incoming, current.where(inside)).select(*LAKE_COLUMNS).unionByName(
+            current.where(~inside | F.col(ts_col).isNull())
+        )
     else:
         replaced = 0
         result_rows = incoming

@@ -49,6 +49,11 @@ def _months_of(df: DataFrame) -> list[tuple[int, int]]:
     return [(r["year"], r["month"]) for r in df.select("year", "month").distinct().collect()]
 
 
+def _dates_of(df: DataFrame) -> list:
+    # The distinct UTC dates of one micro-batch, to narrow the stored rows read.
+    return [r["date"] for r in df.select("date").distinct().collect()]
+
+
 def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
     if not lake_has_data(spark, path):
         return spark.createDataFrame([], schema)
@@ -73,7 +78,9 @@ def land_batch(spark: SparkSession, batch: DataFrame, lake: str) -> None:
         months = _months_of(rows)
         if not months:
             return
-        existing = lake_scan_months(spark, lake, months)
+        # Only stored rows of the batch's dates can share a key with it (the key
+        # includes ts); the date predicate skips row groups of the time-sorted files.
+        existing = lake_scan_months(spark, lake, months).where(F.col("date").isin(_dates_of(rows)))
         # Keys already stored with an identical row are repeats; with another row, a conflict.
         same = [F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in RAW_COLUMNS]
         differs = (
