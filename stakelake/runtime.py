@@ -8,6 +8,7 @@ gets a private temporary folder.
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
 
@@ -33,6 +34,25 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+@contextlib.contextmanager
+def parquet_micros(spark: SparkSession):
+    """Write Parquet timestamps as INT64 microseconds for the duration of a write.
+
+    Spark's default INT96 timestamps carry no usable min/max statistics, so
+    time-range filters could not skip row groups of the lake's files.
+    """
+    key = "spark.sql.parquet.outputTimestampType"
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder under the shared root for one run."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

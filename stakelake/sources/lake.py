@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakelake.functions.time import window_instants
-from stakelake.runtime import HadoopFS
+from stakelake.runtime import HadoopFS, parquet_micros
 from stakelake.schema import LAKE_COLUMNS, LAKE_SCHEMA, PARTITION_COLUMNS
 
 STAGING = "_staging"
@@ -126,7 +126,8 @@ def stage_months(spark: SparkSession, df: DataFrame, table: str,
     # Rows ordered by time inside each file give tight min/max statistics per
     # row group, so later time-range scans skip most of a month.
     order = [c for c in (*partition_by, "era", "ts") if c in df.columns]
-    df.sortWithinPartitions(*order).write.partitionBy(*partition_by).parquet(staged)
+    with parquet_micros(spark):
+        df.sortWithinPartitions(*order).write.partitionBy(*partition_by).parquet(staged)
     return run
 
 
@@ -188,7 +189,8 @@ def materialize_table(spark: SparkSession, df: DataFrame, path: str, partition_b
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(staged)
+    with parquet_micros(spark):
+        writer.parquet(staged)
     if fs.exists(path):
         fs.rename(path, old)
     fs.rename(staged, path)

@@ -20,6 +20,7 @@ from stakelake.schema import (
     RAW_SCHEMA,
     RECORD_KEY,
 )
+from stakelake.runtime import parquet_micros
 from stakelake.sources.lake import lake_has_data, lake_scan_months, publish_months
 from stakelake.sources.tables import conform_to_raw
 
@@ -91,7 +92,10 @@ def land_batch(spark: SparkSession, batch: DataFrame, lake: str) -> None:
         if differs:
             raise RuntimeError(f"a stored row with unique_hash {differs[0]['unique_hash']} differs")
         new = rows.join(existing.select("unique_hash"), "unique_hash", "left_anti")
-        new.select(*LAKE_COLUMNS).write.mode("append").partitionBy("year", "month").parquet(lake)
+        with parquet_micros(spark):
+            new.select(*LAKE_COLUMNS).sortWithinPartitions("year", "month", "era", "ts").write.mode(
+                "append"
+            ).partitionBy("year", "month").parquet(lake)
     finally:
         rows.unpersist()
 
@@ -120,9 +124,10 @@ def _append_new_records(spark, rows: DataFrame, store: str, schema) -> list[tupl
     if not months:
         return months
     seen = _months_of_table(spark, store, schema, months).select("record_key").distinct()
-    rows.join(seen, "record_key", "left_anti").write.mode("append").partitionBy(
-        "year", "month"
-    ).parquet(store)
+    with parquet_micros(spark):
+        rows.join(seen, "record_key", "left_anti").write.mode("append").partitionBy(
+            "year", "month"
+        ).parquet(store)
     return months
 
 
@@ -192,9 +197,10 @@ def edges_batch(spark: SparkSession, batch: DataFrame, work: str) -> list[tuple[
             new.select(*RECORD_KEY, "address_ss58", "era", "ts", "pv", "record_key"),
             keep=["record_key"],
         )
-        add_calendar_columns(edges.drop("date")).select(
-            *EDGE_STORE_SCHEMA.fieldNames()
-        ).write.mode("append").partitionBy("year", "month").parquet(store)
+        with parquet_micros(spark):
+            add_calendar_columns(edges.drop("date")).select(
+                *EDGE_STORE_SCHEMA.fieldNames()
+            ).write.mode("append").partitionBy("year", "month").parquet(store)
         return months
     finally:
         rows.unpersist()

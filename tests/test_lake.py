@@ -215,3 +215,19 @@ def test_replay_stops_on_key_conflict(spark, scratch_dir):
     with pytest.raises(KeyConflictError):
         replay_load_requests(spark, reqs, sources.__getitem__, lake)
     assert set(state(spark, lake)) == {"a", "b", "c", "d"}
+
+
+def test_lake_files_keep_time_statistics(spark, scratch_dir):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    lake = f"{scratch_dir}/lake"
+    incremental_ingest(spark, raw_df(spark, SOURCE), lake, START, END)
+    files = glob.glob(f"{lake}/year=*/month=*/*.parquet")
+    assert files
+    for path in files:
+        meta = pq.ParquetFile(path).metadata
+        col = [meta.schema.column(i).name for i in range(meta.num_columns)].index("ts")
+        assert meta.schema.column(col).physical_type == "INT64"
+        assert meta.row_group(0).column(col).statistics.has_min_max
