@@ -120,11 +120,14 @@ def incremental_ingest(
     force: bool = False,
     record_to: str | None = None,
     record_fields: dict | None = None,
+    lake_rows: int | None = None,
 ) -> IngestResult:
     """Load or merge one inclusive date window of `source` into the lake at `lake`.
 
     action is 'rejected' (start after end), 'skipped' (fingerprints equal and
-    not forced), 'loaded' (the lake held no rows) or 'merged'. When
+    not forced), 'loaded' (the lake held no rows) or 'merged'. `lake_rows`,
+    when known (e.g. from the previous run's result), saves counting the
+    whole lake. When
     `record_to` is given, the result is written there as JSON exactly when
     the months are published, so a restart never sees data without its
     result or a result without its data.
@@ -140,25 +143,27 @@ def incremental_ingest(
         return res
 
     if start > end:
-        return finish(IngestResult("rejected", 0, lake_scan(spark, lake).count(), (), ()))
+        total = lake_rows if lake_rows is not None else lake_scan(spark, lake).count()
+        return finish(IngestResult("rejected", 0, total, (), ()))
     window = extract_date_window(conform_to_raw(source), start, end, ts_col)
     # The source is immutable, so a lost cached block is simply recomputed from it.
     incoming = to_lake_rows(window, key_cols, ts_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return finish(_ingest(spark, incoming, lake, start, end, ts_col, force,
-                              record_to, record_fields))
+                              record_to, record_fields, lake_rows))
     finally:
         incoming.unpersist()
 
 
-def _ingest(spark, incoming, lake, start, end, ts_col, force, record_to, record_fields):
+def _ingest(spark, incoming, lake, start, end, ts_col, force, record_to, record_fields,
+            lake_rows=None):
     src_fp, incoming_months, most = _profile(incoming, with_keys=True)
     has_lake = lake_has_data(spark, lake)
     if has_lake:
         lake_fp, window_months, _ = _profile(
             lake_scan_window(spark, lake, start, end, ts_col), with_keys=False
         )
-        lake_total = lake_scan(spark, lake).count()
+        lake_total = lake_rows if lake_rows is not None else lake_scan(spark, lake).count()
     else:
         lake_fp, window_months, lake_total = (None, None, 0), set(), 0
     if not force and src_fp == lake_fp:

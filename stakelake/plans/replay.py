@@ -52,6 +52,7 @@ def replay_load_requests(
     ordered = requests.orderBy("requested_at", "request_id").collect()
     rows = []
     executed = 0
+    lake_rows = None
     for req in ordered:
         rid = int(req["request_id"])
         record = f"{log}/{rid}.json"
@@ -67,8 +68,10 @@ def replay_load_requests(
                 force=bool(req["force"]),
                 record_to=record,
                 record_fields={"request_id": rid},
+                lake_rows=lake_rows,
             )
             executed += 1
         done = json.loads(fs.read_text(record))
         rows.append((rid, done["action"], int(done["rows_written"]), int(done["lake_rows"])))
+        lake_rows = int(done["lake_rows"])
     return spark.createDataFrame(rows, RESULT_SCHEMA)

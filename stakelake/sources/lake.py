@@ -47,25 +47,41 @@ def lake_scan_window(spark: SparkSession, path: str, start: dt.date, end: dt.dat
                      ts_col: str = "ts") -> DataFrame:
     """Lake rows whose UTC date of ts lies in [start, end].
 
-    The year-month range prunes partitions; the instant range is pushed into
-    the Parquet scan for row-group skipping.
+    Only the month folders the window spans are listed and read; the
+    instant range is pushed into the Parquet scan for row-group skipping.
     """
-    df = lake_scan(spark, path)
+    months = []
+    y, m = start.year, start.month
+    while (y, m) <= (end.year, end.month):
+        months.append((y, m))
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
     lo, hi = window_instants(start, end)
-    return df.where(
-        month_code().between(start.year * 100 + start.month, end.year * 100 + end.month)
-        & (F.col(ts_col) >= F.lit(lo))
-        & (F.col(ts_col) < F.lit(hi))
+    return lake_scan_months(spark, path, months).where(
+        (F.col(ts_col) >= F.lit(lo)) & (F.col(ts_col) < F.lit(hi))
     )
 
 
 def lake_scan_months(spark: SparkSession, path: str, months) -> DataFrame:
-    """Lake rows of the given (year, month) partitions only."""
-    df = lake_scan(spark, path)
-    codes = sorted({int(y) * 100 + int(m) for y, m in months})
-    if not codes:
-        return df.where(F.lit(False))
-    return df.where(month_code().isin(codes))
+    """Lake rows of the given (year, month) partitions only.
+
+    The month folders are opened directly (with the lake as base path), so
+    neither listing nor reading touches the rest of the lake.
+    """
+    fs = HadoopFS(spark, path)
+    root = path.rstrip("/")
+    folders = [
+        f"{root}/year={y}/month={m}"
+        for y, m in sorted({(int(y), int(m)) for y, m in months})
+        if fs.has_data_files(f"{root}/year={y}/month={m}")
+    ]
+    if not folders:
+        return spark.createDataFrame([], LAKE_SCHEMA)
+    return (
+        spark.read.schema(LAKE_SCHEMA)
+        .option("basePath", root)
+        .parquet(*folders)
+        .select(*LAKE_SCHEMA.fieldNames())
+    )
 
 
 def lake_scan_merged_schema(spark: SparkSession, path: str) -> DataFrame:
