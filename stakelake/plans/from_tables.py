@@ -13,7 +13,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stakelake.functions.time import utc_date
 from stakelake.operators import approx, distribution, history, pools, reports
@@ -46,7 +45,7 @@ from stakelake.plans.ingest import first_load, incremental_ingest, source_window
 from stakelake.plans.mart import refresh_mart_months, store_mart
 from stakelake.plans.replay import replay_load_requests as _replay
 from stakelake.runtime import fresh_dir
-from stakelake.schema import LAKE_COLUMNS, RAW_COLUMNS
+from stakelake.schema import RAW_COLUMNS
 from stakelake.sources.extract import extract_date_window as _extract
 from stakelake.sources.lake import (
     lake_has_data,

@@ -12,7 +12,6 @@ import json
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stakelake.plans.ingest import incremental_ingest
