@@ -475,12 +475,12 @@ def _mart_dates(m):
 
 
 def refresh_leaderboard(spark, tables_dir):
-    """Leaderboard outputs for the last seven days of the mart, written as tables."""
+    """Leaderboard outputs over every date the mart holds, written as tables."""
     from stakelake.plans.dashboards import refresh_leaderboard as _refresh
 
     m = mart(spark, tables_dir)
-    _, last = _mart_dates(m)
-    return _refresh(spark, m, last - dt.timedelta(days=6), last, fresh_dir(spark, "leaderboard"))
+    first, last = _mart_dates(m)
+    return _refresh(spark, m, first, last, fresh_dir(spark, "leaderboard"))
 
 
 def refresh_validator_status(spark, tables_dir):
