@@ -1,9 +1,10 @@
 """Refresh the leaderboard and validator-status outputs as stored tables.
 
-The mart slice for the requested dates is checkpointed once (a written copy
-in the shared checkpoint folder), so the outputs read it instead of
-rebuilding the mart each; every output then replaces its own table. The
-returned frame lists each output with its location and row count.
+The mart slice for the requested dates is written once as a Parquet table
+next to the outputs, so the outputs read it instead of rebuilding the mart
+each (and a lost executor re-reads it rather than recomputing the mart);
+every output then replaces its own table. The returned frame lists each
+output with its location and row count.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stakelake.operators import reports
-from stakelake.runtime import shared_root
 from stakelake.sources.lake import materialize_table
 
 SUMMARY_SCHEMA = T.StructType(
@@ -36,16 +36,24 @@ def _write_all(spark: SparkSession, outputs: dict[str, DataFrame], out_dir: str)
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
-def refresh_leaderboard(spark: SparkSession, mart: DataFrame, start: dt.date, end: dt.date,
-                        out_dir: str, k: int = 10) -> DataFrame:
+def _slice(spark: SparkSession, rows: DataFrame, out_dir: str) -> DataFrame:
+    path = f"{out_dir.rstrip('/')}/_mart_slice"
+    materialize_table(spark, rows, path)
+    return spark.read.parquet(path)
+
+
+def refresh_leaderboard(spark: SparkSession, mart: DataFrame, start: dt.date | None,
+                        end: dt.date | None, out_dir: str, k: int = 10) -> DataFrame:
     """Commission tables, stake scatter, yield matrix, activity counts, reward shares and
-    the normalized-yield ranking for mart rows dated start..end.
+    the normalized-yield ranking for mart rows dated start..end (None: every date).
 
     The yield matrix uses each era's latest snapshot, since an era read twice
     would repeat a (validator, era) cell.
     """
-    shared_root(spark)
-    rows = reports.mart_date_range(mart, start, end).checkpoint()
+    chosen = mart if start is None and end is None else reports.mart_date_range(
+        mart, start or dt.date.min, end or dt.date.max
+    )
+    rows = _slice(spark, chosen, out_dir)
     outputs = {
         "top_commission": reports.top_commission(rows, k),
         "bottom_commission": reports.bottom_commission(rows, k),
@@ -61,8 +69,7 @@ def refresh_leaderboard(spark: SparkSession, mart: DataFrame, start: dt.date, en
 def refresh_validator_status(spark: SparkSession, mart: DataFrame, day: dt.date,
                              start: dt.date, end: dt.date, out_dir: str) -> DataFrame:
     """Date bounds, the average stake of `day`, and the average stake trend over start..end."""
-    shared_root(spark)
-    rows = mart.select("era", "date", "validator_total").checkpoint()
+    rows = _slice(spark, mart.select("era", "date", "validator_total"), out_dir)
     outputs = {
         "mart_date_bounds": reports.date_bounds(rows),
         "avg_stake_snapshot": reports.avg_stake_snapshot(rows, F.lit(day)),

@@ -478,9 +478,7 @@ def refresh_leaderboard(spark, tables_dir):
     """Leaderboard outputs over every date the mart holds, written as tables."""
     from stakelake.plans.dashboards import refresh_leaderboard as _refresh
 
-    m = mart(spark, tables_dir)
-    first, last = _mart_dates(m)
-    return _refresh(spark, m, first, last, fresh_dir(spark, "leaderboard"))
+    return _refresh(spark, mart(spark, tables_dir), None, None, fresh_dir(spark, "leaderboard"))
 
 
 def refresh_validator_status(spark, tables_dir):
