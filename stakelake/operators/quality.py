@@ -16,10 +16,14 @@ def snapshot_quality_report(raw: DataFrame) -> DataFrame:
     columns the counts need; a second, tiny aggregation rolls them up per
     snapshot, so the raw table is scanned and shuffled once.
     """
-    cols = list(RECORD_KEY) + ["era", "ts", "validator_total", "validator_staking_rewards", "pv"]
-    distinct = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     is_nom = F.col("storage") == F.lit(NOMINATORS)
-    nom_json = with_checked_json(distinct.withColumn("_pv", F.when(is_nom, F.col("pv"))), "_pv")
+    # Only nominator lists are needed; exposure values (tens of kilobytes) stay
+    # out of the shuffle. The record key still tells distinct rows apart.
+    cols = list(RECORD_KEY) + ["era", "ts", "validator_total", "validator_staking_rewards"]
+    distinct = raw.groupBy(*cols, F.when(is_nom, F.col("pv")).alias("_pv")).agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    nom_json = with_checked_json(distinct, "_pv")
     first = F.try_element_at(cut_at_null(targets_array("pv_json")), F.lit(1))
     no_target = is_nom & first.isNull()
     stakers = F.col("storage") == F.lit(ERAS_STAKERS)
