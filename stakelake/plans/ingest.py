@@ -127,10 +127,9 @@ def incremental_ingest(
     action is 'rejected' (start after end), 'skipped' (fingerprints equal and
     not forced), 'loaded' (the lake held no rows) or 'merged'. `lake_rows`,
     when known (e.g. from the previous run's result), saves counting the
-    whole lake. When
-    `record_to` is given, the result is written there as JSON exactly when
-    the months are published, so a restart never sees data without its
-    result or a result without its data.
+    whole lake. When `record_to` is given, the result is written there as
+    JSON exactly when the months are published, so a restart never sees
+    data without its result or a result without its data.
     """
     shared_root(spark)
     recover_lake(spark, lake)
@@ -229,6 +228,6 @@ def source_window(source: DataFrame, ts_col: str = "ts") -> tuple[dt.date, dt.da
 
 def _utc_day(ts: dt.datetime) -> dt.date:
     if ts.tzinfo is None:
-        # Spark hands back session-local naive datetimes; interpret them as local time.
+        # PySpark returns naive datetimes in this process's local time zone.
         ts = ts.astimezone()
     return ts.astimezone(dt.timezone.utc).date()
