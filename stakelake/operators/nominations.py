@@ -138,12 +138,22 @@ def nominator_target_churn(raw: DataFrame) -> DataFrame:
 def co_nominated_pairs(raw: DataFrame, k: int = 100) -> DataFrame:
     """The k validator pairs named together in the most nomination rows.
 
-    Pairs are formed inside each row's own target set, whose size is bounded
-    by the chain's per-nominator maximum; they are then counted with a
+    Nominators rarely change their lists, so rows are first counted per
+    distinct target set (partially aggregated before any shuffle); pairs are
+    then formed once per distinct set, weighted by its row count. A set's
+    pairs come only from its own members, whose number is bounded by the
+    chain's per-nominator maximum. The weighted pair counts are summed with a
     partially aggregated groupBy and ranked by a distributed top-k.
     """
-    sets = _target_sets(raw).select(F.array_sort("target_set").alias("s"))
+    sets = (
+        _target_sets(raw)
+        .select(F.array_sort("target_set").alias("s"))
+        .where(F.size("s") > 1)
+        .groupBy("s")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
     pairs = sets.select(
+        "rows",
         F.explode(
             F.flatten(
                 F.transform(
@@ -154,10 +164,10 @@ def co_nominated_pairs(raw: DataFrame, k: int = 100) -> DataFrame:
                     ),
                 )
             )
-        ).alias("p")
-    ).select("p.validator_a", "p.validator_b")
+        ).alias("p"),
+    ).select("p.validator_a", "p.validator_b", "rows")
     counts = pairs.groupBy("validator_a", "validator_b").agg(
-        F.count(F.lit(1)).alias("shared_rows")
+        F.sum("rows").cast("long").alias("shared_rows")
     )
     return counts.orderBy(F.desc("shared_rows"), "validator_a", "validator_b").limit(k)
 

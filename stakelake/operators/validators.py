@@ -116,10 +116,28 @@ def validator_mart(nominations: DataFrame, augmented: DataFrame) -> DataFrame:
     return joined.select(*MART_COLUMNS)
 
 
-def build_mart(raw: DataFrame, eras_per_year: int = ERAS_PER_YEAR) -> DataFrame:
-    """Raw snapshot rows to the 16-column validator mart, as one lazy plan."""
-    from stakelake.operators.nominations import nomination_edges, validator_nominations
+def build_mart(raw: DataFrame, eras_per_year: int = ERAS_PER_YEAR,
+               nominator_lists: bool = True) -> DataFrame:
+    """Raw snapshot rows to the 16-column validator mart, as one lazy plan.
 
-    nominations = validator_nominations(nomination_edges(raw))
+    With `nominator_lists=False` the `nominators` column is NULL and the
+    nominations are only counted (one partially aggregated groupBy instead
+    of the two-level list build), for outputs that never show the lists.
+    """
+    from stakelake.functions.time import utc_date
+    from stakelake.operators.nominations import (
+        nomination_counts,
+        nomination_edges,
+        validator_nominations,
+    )
+
+    edges = nomination_edges(raw)
+    if nominator_lists:
+        nominations = validator_nominations(edges)
+    else:
+        nominations = nomination_counts(edges).select(
+            "validator", "era", "ts", utc_date("ts").alias("date"),
+            F.lit(None).cast("string").alias("nominators"), "nominatorcnt",
+        )
     augmented = validator_metrics_normalized(staker_rows(raw), eras_per_year)
     return validator_mart(nominations, augmented)

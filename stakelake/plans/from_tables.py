@@ -98,6 +98,11 @@ def mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_mart(_raw(spark, tables_dir))
 
 
+def _counted_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mart without nominator lists, for outputs that show only counts or metrics."""
+    return build_mart(_raw(spark, tables_dir), nominator_lists=False)
+
+
 # Lake ingest ----------------------------------------------------------------
 
 def load_stakings_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,7 +215,7 @@ def quarantine_invalid_records(spark: SparkSession, tables_dir: str) -> DataFram
 # Dashboards over the mart -----------------------------------------------------
 
 def mart_date_bounds(spark, tables_dir):
-    return reports.date_bounds(mart(spark, tables_dir))
+    return reports.date_bounds(_counted_mart(spark, tables_dir))
 
 
 def mart_date_range(spark, tables_dir):
@@ -218,49 +223,49 @@ def mart_date_range(spark, tables_dir):
 
 
 def avg_stake_snapshot(spark, tables_dir):
-    m = mart(spark, tables_dir)
+    m = _counted_mart(spark, tables_dir)
     return reports.avg_stake_snapshot(m, m.select(F.max("date")).scalar())
 
 
 def avg_stake_trend(spark, tables_dir):
-    return reports.avg_stake_trend(mart(spark, tables_dir))
+    return reports.avg_stake_trend(_counted_mart(spark, tables_dir))
 
 
 def active_inactive_by_date(spark, tables_dir):
-    return reports.active_inactive_by_date(mart(spark, tables_dir))
+    return reports.active_inactive_by_date(_counted_mart(spark, tables_dir))
 
 
 def rewards_by_validator(spark, tables_dir):
-    return reports.rewards_by_validator(mart(spark, tables_dir))
+    return reports.rewards_by_validator(_counted_mart(spark, tables_dir))
 
 
 def apr_pivot(spark, tables_dir):
     """Yield matrix over each era's latest snapshot (a later re-read of an era supersedes)."""
-    return reports.apr_pivot(reports.latest_snapshot_per_era(mart(spark, tables_dir)))
+    return reports.apr_pivot(reports.latest_snapshot_per_era(_counted_mart(spark, tables_dir)))
 
 
 def top_commission(spark, tables_dir):
-    return reports.top_commission(mart(spark, tables_dir), 10)
+    return reports.top_commission(_counted_mart(spark, tables_dir), 10)
 
 
 def bottom_commission(spark, tables_dir):
-    return reports.bottom_commission(mart(spark, tables_dir), 10)
+    return reports.bottom_commission(_counted_mart(spark, tables_dir), 10)
 
 
 def top_rewards_with_other(spark, tables_dir):
-    return reports.top_rewards_with_other(mart(spark, tables_dir), 10)
+    return reports.top_rewards_with_other(_counted_mart(spark, tables_dir), 10)
 
 
 def reward_share_pct(spark, tables_dir):
-    return reports.reward_share_pct(mart(spark, tables_dir), 10)
+    return reports.reward_share_pct(_counted_mart(spark, tables_dir), 10)
 
 
 def top_normalized_apr_with_other(spark, tables_dir):
-    return reports.top_normalized_apr_with_other(mart(spark, tables_dir), 10)
+    return reports.top_normalized_apr_with_other(_counted_mart(spark, tables_dir), 10)
 
 
 def nominators_vs_stake(spark, tables_dir):
-    return reports.nominators_vs_stake(mart(spark, tables_dir))
+    return reports.nominators_vs_stake(_counted_mart(spark, tables_dir))
 
 
 def commission_rows(spark, tables_dir):
