@@ -69,22 +69,27 @@ def _probe_window(raw: DataFrame) -> tuple[dt.date, dt.date]:
 # Snapshot model -------------------------------------------------------------
 
 def nomination_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nominator-to-validator edges from every distinct nominator row's target list."""
     return _edges(_raw(spark, tables_dir))
 
 
 def validator_nominations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per validator and snapshot: the sorted nominator list and the number of nominations."""
     return _nominations(_edges(_raw(spark, tables_dir)))
 
 
 def era_reward_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot: total and mean validator reward and the active validator count."""
     return _era_rewards(staker_rows(_raw(spark, tables_dir)))
 
 
 def validator_era_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per validator snapshot row: activity, stake measures, gross and after-commission yield."""
     return _metrics(staker_rows(_raw(spark, tables_dir)))
 
 
 def validator_metrics_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validator metrics plus the era's mean reward and the yield at that mean."""
     return _normalized(staker_rows(_raw(spark, tables_dir)))
 
 
@@ -106,6 +111,7 @@ def _counted_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Lake ingest ----------------------------------------------------------------
 
 def load_stakings_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First load of the current export into a new month-partitioned lake; return the lake."""
     lake = fresh_dir(spark, "lake")
     first_load(spark, _raw(spark, tables_dir), lake)
     return lake_scan(spark, lake)
@@ -118,6 +124,7 @@ def _loaded_lake(spark: SparkSession, tables_dir: str) -> str:
 
 
 def merge_revisions_into_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the current export, then merge the later re-extract over its date window; return the lake."""
     lake = _loaded_lake(spark, tables_dir)
     delta = read_stakings(spark, tables_dir, "stakings_delta")
     window = source_window(delta)
@@ -127,6 +134,7 @@ def merge_revisions_into_lake(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def needs_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the re-extract's fingerprint with the freshly loaded lake's for the same dates."""
     from stakelake.operators.ingest import needs_refresh as _needs_refresh
 
     lake = _loaded_lake(spark, tables_dir)
@@ -149,15 +157,18 @@ def _replayed_lake(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame
 
 
 def replay_load_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every scheduled load request in order against a new lake; one outcome row per request."""
     return _replayed_lake(spark, tables_dir)[1]
 
 
 def build_mart_from_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the load requests, then build and store the mart from the resulting lake."""
     lake, _ = _replayed_lake(spark, tables_dir)
     return store_mart(spark, lake_scan(spark, lake), fresh_dir(spark, "mart"))
 
 
 def incremental_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a mart, merge the re-extract, and rebuild only the merged months of the stored mart."""
     lake = _loaded_lake(spark, tables_dir)
     target = fresh_dir(spark, "mart")
     store_mart(spark, lake_scan(spark, lake), target)
@@ -168,18 +179,21 @@ def incremental_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_date_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source rows dated 3 to 9 days after the first event date (a sample ingest window)."""
     raw = _raw(spark, tables_dir)
     start, end = _probe_window(raw)
     return _extract(raw, start, end)
 
 
 def window_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change probe of that sample window: latest and earliest event time and row count."""
     raw = _raw(spark, tables_dir)
     start, end = _probe_window(raw)
     return _fingerprint(_extract(raw.select("ts"), start, end))
 
 
 def lake_scan_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the export into a new lake and read back the sample window's rows."""
     raw = _raw(spark, tables_dir)
     lake = _loaded_lake(spark, tables_dir)
     start, end = _probe_window(raw)
@@ -187,15 +201,18 @@ def lake_scan_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def row_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar columns and row key of every source row, repeats kept."""
     return _row_keys(_raw(spark, tables_dir))
 
 
 def unified_stake_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The older narrow export and the current export as one distinct table."""
     legacy = read_stakings(spark, tables_dir, "stakings_legacy")
     return legacy.unionByName(_raw(spark, tables_dir)).distinct()
 
 
 def dedupe_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct source rows with the number of copies of each."""
     return _dedupe(_raw(spark, tables_dir))
 
 
@@ -215,27 +232,33 @@ def quarantine_invalid_records(spark: SparkSession, tables_dir: str) -> DataFram
 # Dashboards over the mart -----------------------------------------------------
 
 def mart_date_bounds(spark, tables_dir):
+    """Earliest and latest date of the mart."""
     return reports.date_bounds(_counted_mart(spark, tables_dir))
 
 
 def mart_date_range(spark, tables_dir):
+    """Mart rows of the last seven days present."""
     return reports.last_days(mart(spark, tables_dir), 7)
 
 
 def avg_stake_snapshot(spark, tables_dir):
+    """Average validator stake per era on the mart's last day."""
     m = _counted_mart(spark, tables_dir)
     return reports.avg_stake_snapshot(m, m.select(F.max("date")).scalar())
 
 
 def avg_stake_trend(spark, tables_dir):
+    """Average validator stake per era and date over all dates."""
     return reports.avg_stake_trend(_counted_mart(spark, tables_dir))
 
 
 def active_inactive_by_date(spark, tables_dir):
+    """Per date: active and other mart rows."""
     return reports.active_inactive_by_date(_counted_mart(spark, tables_dir))
 
 
 def rewards_by_validator(spark, tables_dir):
+    """Total reward per validator over all dates."""
     return reports.rewards_by_validator(_counted_mart(spark, tables_dir))
 
 
@@ -245,30 +268,37 @@ def apr_pivot(spark, tables_dir):
 
 
 def top_commission(spark, tables_dir):
+    """The ten mart rows with the highest commission."""
     return reports.top_commission(_counted_mart(spark, tables_dir), 10)
 
 
 def bottom_commission(spark, tables_dir):
+    """The ten mart rows with the lowest commission."""
     return reports.bottom_commission(_counted_mart(spark, tables_dir), 10)
 
 
 def top_rewards_with_other(spark, tables_dir):
+    """The ten validators with the largest total reward, plus an Other row."""
     return reports.top_rewards_with_other(_counted_mart(spark, tables_dir), 10)
 
 
 def reward_share_pct(spark, tables_dir):
+    """Those ten validators' and Other's percentage of all rewards."""
     return reports.reward_share_pct(_counted_mart(spark, tables_dir), 10)
 
 
 def top_normalized_apr_with_other(spark, tables_dir):
+    """The ten mart rows with the highest normalized yield, plus an Other row."""
     return reports.top_normalized_apr_with_other(_counted_mart(spark, tables_dir), 10)
 
 
 def nominators_vs_stake(spark, tables_dir):
+    """One (nominations, stake) point per mart row."""
     return reports.nominators_vs_stake(_counted_mart(spark, tables_dir))
 
 
 def commission_rows(spark, tables_dir):
+    """Mart rows with both a validator and a commission."""
     return reports.commission_rows(mart(spark, tables_dir))
 
 
@@ -283,98 +313,121 @@ def _active_of(spark, tables_dir):
 
 
 def validator_stake_changes(spark, tables_dir):
+    """Change in each validator's stake since its previous snapshot."""
     return history.validator_stake_changes(_metrics_of(spark, tables_dir))
 
 
 def commission_change_events(spark, tables_dir):
+    """Snapshots at which a validator's commission differs from the previous one."""
     return history.commission_change_events(_metrics_of(spark, tables_dir))
 
 
 def commission_periods(spark, tables_dir):
+    """Stretches of unchanged commission per validator."""
     return history.commission_periods(_metrics_of(spark, tables_dir))
 
 
 def validator_active_streaks(spark, tables_dir):
+    """Longest run of consecutive active eras per validator."""
     return history.validator_active_streaks(_active_of(spark, tables_dir))
 
 
 def rolling_effective_apr(spark, tables_dir):
+    """Trailing seven-era mean of each validator's after-commission yield."""
     return history.rolling_effective_apr(_metrics_of(spark, tables_dir))
 
 
 def validator_lifetime_summary(spark, tables_dir):
+    """Per validator over all snapshots: span, activity, rewards, yield, commission range."""
     return history.validator_lifetime_summary(_metrics_of(spark, tables_dir))
 
 
 def daily_staking_totals(spark, tables_dir):
+    """Per calendar day: eras, snapshots, active rows, stake and rewards."""
     return history.daily_staking_totals(_active_of(spark, tables_dir))
 
 
 def active_set_changes(spark, tables_dir):
+    """Per era: active set size and validators entering and leaving it."""
     return history.active_set_changes(_active_of(spark, tables_dir))
 
 
 def stake_rank_per_snapshot(spark, tables_dir):
+    """Each active validator's stake rank within its snapshot."""
     return distribution.stake_rank_per_snapshot(_active_of(spark, tables_dir))
 
 
 def nakamoto_coefficient(spark, tables_dir):
+    """Per snapshot: fewest validators holding more than a third of the stake."""
     return distribution.nakamoto_coefficient(_active_of(spark, tables_dir))
 
 
 def stake_gini_by_snapshot(spark, tables_dir):
+    """Per snapshot: Gini coefficient of active stake."""
     return distribution.stake_gini_by_snapshot(_active_of(spark, tables_dir))
 
 
 def network_yield_by_snapshot(spark, tables_dir):
+    """Per snapshot: simple and stake-weighted mean gross yield."""
     return distribution.network_yield_by_snapshot(_metrics_of(spark, tables_dir))
 
 
 def yield_by_commission(spark, tables_dir):
+    """Mean gross and after-commission yield per commission level."""
     return distribution.yield_by_commission(_metrics_of(spark, tables_dir))
 
 
 def reward_rate_by_snapshot(spark, tables_dir):
+    """Per snapshot: reward per era point and its per-validator range."""
     return distribution.reward_rate_by_snapshot(_active_of(spark, tables_dir))
 
 
 def yield_outliers(spark, tables_dir):
+    """Validator snapshots whose yield is more than three MADs from the snapshot median."""
     return distribution.yield_outliers(_metrics_of(spark, tables_dir))
 
 
 def top_validators_by_recent_yield(spark, tables_dir):
+    """The ten best validators by mean after-commission yield over the last seven eras."""
     return history.top_by_recent_yield(_metrics_of(spark, tables_dir))
 
 
 # Nomination graph -----------------------------------------------------------
 
 def orphan_nomination_targets(spark, tables_dir):
+    """Nominations naming accounts without a validator row in that snapshot."""
     raw = _raw(spark, tables_dir)
     return _orphans(raw, _edges(raw))
 
 
 def unnominated_validators(spark, tables_dir):
+    """Validator rows no nomination reaches (absent from the mart)."""
     raw = _raw(spark, tables_dir)
     return _unnominated(raw, _edges(raw))
 
 
 def nominator_target_counts(spark, tables_dir):
+    """Per snapshot: how many nominators name how many validators."""
     return _target_counts(_raw(spark, tables_dir))
 
 
 def nominator_target_churn(spark, tables_dir):
+    """Validators each nominator added, dropped and kept between its snapshots."""
     return _churn(_raw(spark, tables_dir))
 
 
 def co_nominated_pairs(spark, tables_dir):
+    """The hundred validator pairs most often named together."""
     return _pairs(_raw(spark, tables_dir), 100)
 
 
 def distinct_backers_per_validator(spark, tables_dir):
+    """Per validator: distinct nominators, nominations and snapshots over the period."""
     return _backers(_edges(_raw(spark, tables_dir)))
 
 
 def nominator_yield_estimate(spark, tables_dir):
+    """Per nomination list: mean after-commission yield of the validators it names."""
     from stakelake.operators.nominations import nominator_yield_estimate as _yield_estimate
 
     raw = _raw(spark, tables_dir)
@@ -382,32 +435,39 @@ def nominator_yield_estimate(spark, tables_dir):
 
 
 def exposure_backer_stakes(spark, tables_dir):
+    """One row per backer and stake of each validator's exposure record."""
     return _exposure(_raw(spark, tables_dir))
 
 
 def snapshot_quality_report(spark, tables_dir):
+    """Per snapshot: row counts by kind, repeats, inactive and unpaid validators, empty lists."""
     return _quality(_raw(spark, tables_dir))
 
 
 def pool_membership_by_snapshot(spark, tables_dir):
+    """Per pool and snapshot: members and bonded and unbonding balances."""
     return pools.pool_membership_by_snapshot(pools.pool_member_rows(_raw(spark, tables_dir)))
 
 
 def pool_member_flows(spark, tables_dir):
+    """Members joining and leaving each pool between its snapshots."""
     return pools.pool_member_flows(pools.pool_member_rows(_raw(spark, tables_dir)))
 
 
 # Approximate aggregates -----------------------------------------------------
 
 def approx_distinct_backers(spark, tables_dir):
+    """Sketch estimate of each validator's distinct nominators."""
     return approx.approx_distinct_backers(_edges(_raw(spark, tables_dir)))
 
 
 def approx_stake_quantiles(spark, tables_dir):
+    """Approximate median, 90th and 99th percentile stake per snapshot."""
     return approx.approx_stake_quantiles(_active_of(spark, tables_dir))
 
 
 def approx_top_targets(spark, tables_dir):
+    """The twenty most-nominated validators with their nomination counts."""
     return approx.approx_top_targets(_edges(_raw(spark, tables_dir)), 20)
 
 
@@ -423,6 +483,7 @@ def _run_stream(spark, tables_dir, start_fn, name):
 
 
 def stream_stakings_to_lake(spark, tables_dir):
+    """Stream the export into a new lake exactly once per row; return the lake."""
     from stakelake.streaming import stream_stakings_to_lake as start
 
     work = _run_stream(
@@ -432,6 +493,7 @@ def stream_stakings_to_lake(spark, tables_dir):
 
 
 def stream_era_rewards(spark, tables_dir):
+    """Stream the export and keep the per-snapshot reward summary current."""
     from stakelake.streaming import stream_era_rewards as start
     from stakelake.streaming.jobs import read_era_rewards
 
@@ -439,6 +501,7 @@ def stream_era_rewards(spark, tables_dir):
 
 
 def stream_nomination_edges(spark, tables_dir):
+    """Stream the export and append nomination edges as rows arrive."""
     from stakelake.streaming import stream_nomination_edges as start
     from stakelake.streaming.jobs import read_edges
 
@@ -446,6 +509,7 @@ def stream_nomination_edges(spark, tables_dir):
 
 
 def stream_validator_nominations(spark, tables_dir):
+    """Stream the export and keep per-snapshot nomination counts current."""
     from stakelake.streaming import stream_validator_nominations as start
     from stakelake.streaming.jobs import read_nomination_counts
 
@@ -455,6 +519,7 @@ def stream_validator_nominations(spark, tables_dir):
 # Graph, forecast, clusters and dashboards -------------------------------------
 
 def nomination_components(spark, tables_dir):
+    """Connected groups of nominators and validators per snapshot."""
     from stakelake.operators.graph import nomination_components as _components
     from stakelake.runtime import shared_root
 
@@ -463,12 +528,14 @@ def nomination_components(spark, tables_dir):
 
 
 def next_era_apr_forecast(spark, tables_dir):
+    """Backtested forecasts of the last five eras and the next era's after-commission yield."""
     from stakelake.operators.forecast import next_era_apr_forecast as _forecast
 
     return _forecast(_metrics_of(spark, tables_dir))
 
 
 def validator_behaviour_clusters(spark, tables_dir):
+    """Behaviour clusters of validators by commission, stake, activity and yield."""
     from stakelake.operators.clusters import validator_behaviour_clusters as _clusters
 
     return _clusters(_metrics_of(spark, tables_dir))
@@ -498,12 +565,14 @@ def refresh_validator_status(spark, tables_dir):
 # Consistency across record kinds ----------------------------------------------
 
 def total_stake_reconciliation(spark, tables_dir):
+    """Per snapshot: network total stake against the exported active stake."""
     from stakelake.operators.coverage import total_stake_reconciliation as _reconcile
 
     return _reconcile(_raw(spark, tables_dir))
 
 
 def exposure_vs_nominations(spark, tables_dir):
+    """Per validator snapshot: exposure backers and how many of them nominated it."""
     from stakelake.operators.coverage import exposure_vs_nominations as _compare
 
     raw = _raw(spark, tables_dir)
@@ -511,6 +580,7 @@ def exposure_vs_nominations(spark, tables_dir):
 
 
 def pool_commission_history(spark, tables_dir):
+    """Stretches of unchanged commission per nomination pool."""
     from stakelake.operators.coverage import pool_commission_history as _history
 
     return _history(_raw(spark, tables_dir))
