@@ -153,6 +153,7 @@ def share_of_total(slices: DataFrame, value_col: str) -> DataFrame:
 
 
 def reward_share_pct(mart: DataFrame, k: int = 10) -> DataFrame:
+    """The top-k reward rows with `Other`, each with its percentage of all rewards."""
     return share_of_total(top_rewards_with_other(mart, k), "total_rewards")
 
 

@@ -47,6 +47,8 @@ class KeyConflictError(RuntimeError):
 
 @dataclass
 class IngestResult:
+    """Outcome of one window: action, rows in the touched months, lake size, both fingerprints."""
+
     action: str
     rows_written: int
     lake_rows: int

@@ -31,6 +31,7 @@ def store_mart(spark: SparkSession, raw: DataFrame, target: str,
 
 
 def read_mart(spark: SparkSession, target: str) -> DataFrame:
+    """The stored mart's 16 columns."""
     return spark.read.parquet(target).select(*MART_COLUMNS)
 
 

@@ -40,6 +40,7 @@ def lake_scan(spark: SparkSession, path: str, schema=LAKE_SCHEMA) -> DataFrame:
 
 
 def month_code(year="year", month="month"):
+    """year * 100 + month, the partition predicate's key."""
     return F.col(year) * 100 + F.col(month)
 
 
@@ -148,6 +149,7 @@ def stage_months(spark: SparkSession, df: DataFrame, table: str,
 
 
 def staged_path(table: str, run: str) -> str:
+    """Folder of one staged run of `table`."""
     return f"{table}/{STAGING}/{run}"
 
 
@@ -214,4 +216,5 @@ def materialize_table(spark: SparkSession, df: DataFrame, path: str, partition_b
 
 
 def lake_columns(df: DataFrame) -> DataFrame:
+    """The 34 lake columns in lake order."""
     return df.select(*LAKE_COLUMNS)

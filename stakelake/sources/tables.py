@@ -9,6 +9,7 @@ from stakelake.schema import RAW_FIELDS
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The Parquet table `<tables_dir>/<name>.parquet`."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -147,6 +147,7 @@ def _staker_batch(batch: DataFrame) -> DataFrame:
 
 
 def era_rewards_batch(spark: SparkSession, batch: DataFrame, work: str) -> None:
+    """Store the batch's new staker rows, then recompute the summaries of the batch's snapshots."""
     store, table = f"{work}/stakers", f"{work}/era_rewards"
     rows = _staker_batch(batch).persist()
     try:
@@ -219,6 +220,7 @@ def stream_nomination_edges(spark: SparkSession, source: str, work: str, checkpo
 
 
 def validator_nominations_batch(spark: SparkSession, batch: DataFrame, work: str) -> None:
+    """Append the batch's new edges, then recount the batch's snapshots from the stored edges."""
     months = edges_batch(spark, batch, work)
     if not months:
         return
@@ -247,18 +249,21 @@ def stream_validator_nominations(spark: SparkSession, source: str, work: str, ch
 
 
 def read_edges(spark: SparkSession, work: str) -> DataFrame:
+    """The edges a nomination-edge stream has stored."""
     return _stored(spark, f"{work}/edges", EDGE_STORE_SCHEMA).select(
         "nominator", "era", "ts", "date", "target"
     )
 
 
 def read_era_rewards(spark: SparkSession, work: str) -> DataFrame:
+    """The current per-snapshot reward summary of a reward stream."""
     return _stored(spark, f"{work}/era_rewards", ERA_REWARDS_SCHEMA).select(
         "era", "ts", "avg_validator_staking_rewards", "total_era_rewards", "active_validator_cnt"
     )
 
 
 def read_nomination_counts(spark: SparkSession, work: str) -> DataFrame:
+    """The current per-snapshot nomination counts of a nomination stream."""
     return _stored(spark, f"{work}/nomination_counts", COUNT_SCHEMA).select(
         "validator", "era", "ts", "nominatorcnt"
     )
