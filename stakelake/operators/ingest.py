@@ -108,3 +108,33 @@ def upsert_coalesce(new: DataFrame, old: DataFrame, key: str = "unique_hash",
 def order_by_era_ts(df: DataFrame, ts_col: str = "ts") -> DataFrame:
     """Rows ordered by era, then event time, ascending."""
     return df.orderBy("era", ts_col)
+
+
+def revision_audit(new: DataFrame, old: DataFrame, key: str = "unique_hash",
+                   columns=tuple(RAW_COLUMNS)) -> DataFrame:
+    """For keys in both extracts: which columns a re-extract changes, and which it sends as NULL.
+
+    `changed_columns` lists columns whose new value is set and differs from
+    the old one (what a merge will overwrite); `cleared_columns` lists
+    columns set before but NULL now, which the merge keeps. Both are sorted;
+    rows with neither are left out. One equi-join on the row key.
+    """
+    n, o = new.alias("n"), old.alias("o")
+    joined = n.join(o, F.col(f"n.{key}") == F.col(f"o.{key}"))
+    changed = [
+        F.when(F.col(f"n.{c}").isNotNull() & ~F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")), F.lit(c))
+        for c in columns
+    ]
+    cleared = [
+        F.when(F.col(f"n.{c}").isNull() & F.col(f"o.{c}").isNotNull(), F.lit(c)) for c in columns
+    ]
+    audit = joined.select(
+        F.col(f"n.{key}").alias(key),
+        F.col("n.storage").alias("storage"),
+        F.col("n.address_ss58").alias("address_ss58"),
+        F.col("n.era").alias("era"),
+        F.col("n.ts").alias("ts"),
+        F.array_sort(F.filter(F.array(*changed), lambda x: x.isNotNull())).alias("changed_columns"),
+        F.array_sort(F.filter(F.array(*cleared), lambda x: x.isNotNull())).alias("cleared_columns"),
+    )
+    return audit.where((F.size("changed_columns") > 0) | (F.size("cleared_columns") > 0))

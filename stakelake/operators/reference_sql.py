@@ -617,6 +617,28 @@ SELECT nominationpools_id, any_value(nominationpools_commission) AS nominationpo
 FROM g GROUP BY nominationpools_id, k
 """
 
+def _revision_audit_sql() -> str:
+    from stakelake.schema import RAW_COLUMNS
+
+    changed = ", ".join(
+        f"CASE WHEN n.{c} IS NOT NULL AND n.{c} IS DISTINCT FROM o.{c} THEN '{c}' END"
+        for c in RAW_COLUMNS
+    )
+    cleared = ", ".join(
+        f"CASE WHEN n.{c} IS NULL AND o.{c} IS NOT NULL THEN '{c}' END" for c in RAW_COLUMNS
+    )
+    return (
+        f"WITH n AS ({_lake_rows('stakings_delta')}), o AS ({_lake_rows('stakings_raw')}), "
+        "a AS (SELECT n.unique_hash, n.storage, n.address_ss58, n.era, n.ts, "
+        f"list_sort(list_filter([{changed}], lambda x: x IS NOT NULL)) AS changed_columns, "
+        f"list_sort(list_filter([{cleared}], lambda x: x IS NOT NULL)) AS cleared_columns "
+        "FROM n JOIN o ON n.unique_hash = o.unique_hash) "
+        "SELECT * FROM a WHERE len(changed_columns) > 0 OR len(cleared_columns) > 0"
+    )
+
+
+REVISION_AUDIT_SQL = _revision_audit_sql()
+
 REFERENCE_SQL = {
     "nomination_edges": NOMINATION_EDGES_SQL,
     "validator_nominations": VALIDATOR_NOMINATIONS_SQL,
@@ -682,4 +704,5 @@ REFERENCE_SQL = {
     "total_stake_reconciliation": TOTAL_STAKE_RECONCILIATION_SQL,
     "exposure_vs_nominations": EXPOSURE_VS_NOMINATIONS_SQL,
     "pool_commission_history": POOL_COMMISSION_HISTORY_SQL,
+    "revision_audit": REVISION_AUDIT_SQL,
 }

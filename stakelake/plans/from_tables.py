@@ -584,3 +584,13 @@ def pool_commission_history(spark, tables_dir):
     from stakelake.operators.coverage import pool_commission_history as _history
 
     return _history(_raw(spark, tables_dir))
+
+
+def revision_audit(spark, tables_dir):
+    """What the later re-extract changes in the current export, column by column, per row key."""
+    from stakelake.operators.ingest import revision_audit as _audit, to_lake_rows
+
+    return _audit(
+        to_lake_rows(read_stakings(spark, tables_dir, "stakings_delta")),
+        to_lake_rows(_raw(spark, tables_dir)),
+    )

@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("stakings_raw", "stakings_delta", "stakings_legacy", "load_requests")
@@ -28,6 +29,8 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm_value(v):
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm_value(x) for x in v)
     if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, decimal.Decimal):
