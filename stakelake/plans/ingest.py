@@ -56,6 +56,13 @@ class IngestResult:
     lake_fingerprint: tuple
     months: tuple = ()
 
+    def as_dataframe(self, spark: SparkSession) -> DataFrame:
+        """One row: action, rows_written, lake_rows."""
+        return spark.createDataFrame(
+            [(self.action, int(self.rows_written), int(self.lake_rows))],
+            "action string, rows_written bigint, lake_rows bigint",
+        )
+
 
 def _fingerprint(df: DataFrame) -> tuple:
     row = window_fingerprint(df).first()

@@ -89,6 +89,7 @@ def test_merge_keeps_history_outside_window(spark, scratch_dir):
     }
     assert files_under(f"{lake}/year=2024/month=3") == march
     assert res.rows_written == 4 and res.lake_rows == 5
+    assert [tuple(r) for r in res.as_dataframe(spark).collect()] == [("merged", 4, 5)]
     again = incremental_ingest(spark, raw_df(spark, SOURCE), lake, START, END, force=True)
     assert state(spark, lake)["b"] == (20.0, 2.0) and again.lake_rows == 5
 
