@@ -31,6 +31,26 @@ def to_lake_rows(source: DataFrame, key_cols=ROW_KEY_PARTS, ts_col: str = "ts")
     )
 
 
+def keyed_lake_rows(source: DataFrame, key_cols=ROW_KEY_PARTS, ts_col: str = "ts") -> DataFrame:
+    """Distinct source rows with the lake columns plus `key_variants`, grouped by row key.
+
+    One grouping by `unique_hash` collects the set of distinct whole rows per
+    key. Sets are built map-side first, so copies collapse before the shuffle;
+    a key with more than one variant is a conflict. The output is partitioned
+    by `unique_hash`, which is what the merge joins on.
+    """
+    keyed = add_row_hash(source.select(*RAW_COLUMNS), key_cols, ts_col)
+    grouped = keyed.groupBy("unique_hash").agg(
+        F.collect_set(F.struct(*RAW_COLUMNS)).alias("_rows")
+    )
+    rows = grouped.select(
+        "unique_hash",
+        F.size("_rows").alias("key_variants"),
+        F.explode("_rows").alias("_r"),
+    ).select("_r.*", "unique_hash", "key_variants")
+    return add_calendar_columns(rows, ts_col).select(*LAKE_COLUMNS, "key_variants")
+
+
 def row_keys(raw: DataFrame, key_cols=ROW_KEY_PARTS, ts_col: str = "ts") -> DataFrame:
     """Per source row (repeats kept): key parts, storage, calendar columns and unique_hash."""
     keyed = add_row_hash(add_calendar_columns(raw, ts_col), key_cols, ts_col)

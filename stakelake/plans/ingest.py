@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stakelake.operators.ingest import (
     key_conflicts,
-    to_lake_rows,
+    keyed_lake_rows,
     upsert_coalesce,
     window_fingerprint,
 )
@@ -70,29 +70,16 @@ def _fingerprint(df: DataFrame) -> tuple:
 
 
 def _profile(rows: DataFrame, with_keys: bool) -> tuple[tuple, set, int]:
-    """One job: fingerprint, the distinct (year, month) and, optionally, the most rows on one key."""
-    base = rows
+    """One job: fingerprint, the distinct (year, month) and, optionally, the most variants of a key."""
+    aggs = [
+        F.max("ts").alias("max_ts"),
+        F.min("ts").alias("min_ts"),
+        F.count(F.lit(1)).alias("n"),
+        F.collect_set(F.col("year") * 100 + F.col("month")).alias("ym"),
+    ]
     if with_keys:
-        base = rows.groupBy("unique_hash").agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.max("ts").alias("ts"),
-            F.min("ts").alias("_min_ts"),
-            F.collect_set(F.col("year") * 100 + F.col("month")).alias("_ym"),
-        )
-        row = base.agg(
-            F.max("ts").alias("max_ts"),
-            F.min("_min_ts").alias("min_ts"),
-            F.sum("_n").alias("n"),
-            F.array_distinct(F.flatten(F.collect_list("_ym"))).alias("ym"),
-            F.max("_n").alias("most"),
-        ).first()
-    else:
-        row = base.agg(
-            F.max("ts").alias("max_ts"),
-            F.min("ts").alias("min_ts"),
-            F.count(F.lit(1)).alias("n"),
-            F.collect_set(F.col("year") * 100 + F.col("month")).alias("ym"),
-        ).first()
+        aggs.append(F.max("key_variants").alias("most"))
+    row = rows.agg(*aggs).first()
     fingerprint = (row["max_ts"], row["min_ts"], int(row["n"] or 0))
     months = {(c // 100, c % 100) for c in (row["ym"] or [])}
     return fingerprint, months, int(row["most"] or 0) if with_keys else 0
@@ -155,7 +142,7 @@ def incremental_ingest(
         return finish(IngestResult("rejected", 0, total, (), ()))
     window = extract_date_window(conform_to_raw(source), start, end, ts_col)
     # The source is immutable, so a lost cached block is simply recomputed from it.
-    incoming = to_lake_rows(window, key_cols, ts_col).persist(StorageLevel.MEMORY_AND_DISK)
+    incoming = keyed_lake_rows(window, key_cols, ts_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return finish(_ingest(spark, incoming, lake, start, end, ts_col, force,
                               record_to, record_fields, lake_rows))
@@ -177,7 +164,8 @@ def _ingest(spark, incoming, lake, start, end, ts_col, force, record_to, record_
     if not force and src_fp == lake_fp:
         return IngestResult("skipped", 0, lake_total, src_fp, lake_fp)
     if most > 1:
-        check_unique_keys(incoming)
+        bad = incoming.where(F.col("key_variants") > 1).select("unique_hash").limit(1).collect()
+        raise KeyConflictError(f"two different rows share unique_hash {bad[0]['unique_hash']}")
     other_months = window_months - incoming_months
     action = "merged" if has_lake else "loaded"
     if not incoming_months:
@@ -195,7 +183,7 @@ def _ingest(spark, incoming, lake, start, end, ts_col, force, record_to, record_
         )
     else:
         replaced = 0
-        result_rows = incoming
+        result_rows = incoming.select(*LAKE_COLUMNS)
     run = stage_months(spark, result_rows, lake)
     staged = spark.read.schema(LAKE_SCHEMA).parquet(staged_path(lake, run)).count()
     res = IngestResult(

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from pyspark.sql.types import StructField, StructType
 
 from stakelake.functions.keys import row_hash
-from stakelake.operators.ingest import add_calendar_columns, key_conflicts, to_lake_rows
+from stakelake.operators.ingest import add_calendar_columns, keyed_lake_rows
 from stakelake.operators.nominations import nomination_edges
 from stakelake.operators.validators import era_reward_summary
 from stakelake.schema import (
@@ -71,9 +71,9 @@ def _months_of_table(spark, path, schema, months) -> DataFrame:
 
 def land_batch(spark: SparkSession, batch: DataFrame, lake: str) -> None:
     """Append a batch's rows that the lake does not hold yet; fail on a key held by a different row."""
-    rows = to_lake_rows(batch).persist()
+    rows = keyed_lake_rows(batch).persist()
     try:
-        conflict = key_conflicts(rows).limit(1).collect()
+        conflict = rows.where(F.col("key_variants") > 1).select("unique_hash").limit(1).collect()
         if conflict:
             raise RuntimeError(f"two different rows share unique_hash {conflict[0]['unique_hash']}")
         months = _months_of(rows)
