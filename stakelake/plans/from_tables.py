@@ -588,9 +588,11 @@ def pool_commission_history(spark, tables_dir):
 
 def revision_audit(spark, tables_dir):
     """What the later re-extract changes in the current export, column by column, per row key."""
-    from stakelake.operators.ingest import revision_audit as _audit, to_lake_rows
+    from stakelake.operators.ingest import keyed_lake_rows, revision_audit as _audit
 
+    # Both sides come out of their key grouping partitioned by unique_hash, so
+    # the audit join needs no further shuffle.
     return _audit(
-        to_lake_rows(read_stakings(spark, tables_dir, "stakings_delta")),
-        to_lake_rows(_raw(spark, tables_dir)),
+        keyed_lake_rows(read_stakings(spark, tables_dir, "stakings_delta")),
+        keyed_lake_rows(_raw(spark, tables_dir)),
     )
