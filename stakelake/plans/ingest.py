@@ -31,7 +31,6 @@ from stakelake.sources.lake import (
     lake_has_data,
     lake_scan,
     lake_scan_months,
-    lake_scan_window,
     mark_ready,
     publish_staged,
     recover_lake,
@@ -85,6 +84,28 @@ def _profile(rows: DataFrame, with_keys: bool) -> tuple[tuple, set, int]:
     return fingerprint, months, int(row["most"] or 0) if with_keys else 0
 
 
+def _lake_profile(spark, lake, start, end, incoming_months, inside, ts_col):
+    """One job over the window's and the incoming months: window fingerprint, window months,
+    and the number of rows in the incoming months (the rows a merge will replace)."""
+    span = []
+    y, m = start.year, start.month
+    while (y, m) <= (end.year, end.month):
+        span.append((y, m))
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    codes = sorted(yy * 100 + mm for yy, mm in incoming_months) or [-1]
+    code = F.col("year") * 100 + F.col("month")
+    row = lake_scan_months(spark, lake, set(span) | set(incoming_months)).agg(
+        F.max(F.when(inside, F.col(ts_col))).alias("max_ts"),
+        F.min(F.when(inside, F.col(ts_col))).alias("min_ts"),
+        F.count_if(inside).alias("n"),
+        F.collect_set(F.when(inside, code)).alias("ym"),
+        F.count_if(code.isin(codes)).alias("replaced"),
+    ).first()
+    fingerprint = (row["max_ts"], row["min_ts"], int(row["n"] or 0))
+    months = {(c // 100, c % 100) for c in (row["ym"] or [])}
+    return fingerprint, months, int(row["replaced"] or 0)
+
+
 def _months(df: DataFrame) -> set[tuple[int, int]]:
     # The distinct months of a window: a handful of tiny rows.
     return {(r["year"], r["month"]) for r in df.select("year", "month").distinct().collect()}
@@ -154,13 +175,15 @@ def _ingest(spark, incoming, lake, start, end, ts_col, force, record_to, record_
             lake_rows=None):
     src_fp, incoming_months, most = _profile(incoming, with_keys=True)
     has_lake = lake_has_data(spark, lake)
+    lo, hi = window_instants(start, end)
+    inside = (F.col(ts_col) >= F.lit(lo)) & (F.col(ts_col) < F.lit(hi))
     if has_lake:
-        lake_fp, window_months, _ = _profile(
-            lake_scan_window(spark, lake, start, end, ts_col), with_keys=False
+        lake_fp, window_months, replaced = _lake_profile(
+            spark, lake, start, end, incoming_months, inside, ts_col
         )
         lake_total = lake_rows if lake_rows is not None else lake_scan(spark, lake).count()
     else:
-        lake_fp, window_months, lake_total = (None, None, 0), set(), 0
+        lake_fp, window_months, replaced, lake_total = (None, None, 0), set(), 0, 0
     if not force and src_fp == lake_fp:
         return IngestResult("skipped", 0, lake_total, src_fp, lake_fp)
     if most > 1:
@@ -173,16 +196,12 @@ def _ingest(spark, incoming, lake, start, end, ts_col, force, record_to, record_
         return IngestResult(action, written, lake_total, src_fp, lake_fp)
     if has_lake:
         current = lake_scan_months(spark, lake, incoming_months)
-        replaced = current.count()
         # The key includes ts, so only lake rows inside the window can match an
         # incoming row; the rest of each month passes through without a shuffle.
-        lo, hi = window_instants(start, end)
-        inside = (F.col(ts_col) >= F.lit(lo)) & (F.col(ts_col) < F.lit(hi))
         result_rows = upsert_coalesce(incoming, current.where(inside)).select(*LAKE_COLUMNS).unionByName(
             current.where(~inside | F.col(ts_col).isNull())
         )
     else:
-        replaced = 0
         result_rows = incoming.select(*LAKE_COLUMNS)
     run = stage_months(spark, result_rows, lake)
     staged = spark.read.schema(LAKE_SCHEMA).parquet(staged_path(lake, run)).count()
