@@ -34,3 +34,36 @@ def test_mart_runs_without_python(raw):
     text = plan_of(build_mart(raw))
     for op in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert op not in text
+
+
+def test_merge_joins_key_grouped_rows_without_reshuffling(spark):
+    from stakelake.operators.ingest import keyed_lake_rows, upsert_coalesce
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tables = f"{data_root()}/sf0.001"
+        incoming = keyed_lake_rows(read_stakings(spark, tables, "stakings_delta")).persist()
+        old = keyed_lake_rows(read_stakings(spark, tables)).drop("key_variants")
+        text = plan_of(upsert_coalesce(incoming, old))
+        incoming.unpersist()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    join_side = text.split("SortMergeJoin", 1)[1]
+    first_child = join_side.split("InMemoryTableScan", 1)[0]
+    assert "Exchange" not in first_child
+
+
+def test_month_scan_opens_only_that_month(spark, tmp_path):
+    import datetime as dt
+
+    from stakelake.plans.ingest import incremental_ingest
+    from stakelake.sources.lake import lake_scan_months
+
+    lake = str(tmp_path / "lake")
+    raw = read_stakings(spark, f"{data_root()}/sf0.001")
+    incremental_ingest(spark, raw, lake, dt.date(2020, 1, 1), dt.date(2030, 12, 31))
+    months = sorted({(r["year"], r["month"]) for r in spark.read.parquet(lake).select("year", "month").distinct().collect()})
+    assert len(months) >= 2
+    y, m = months[0]
+    files = lake_scan_months(spark, lake, [(y, m)]).inputFiles()
+    assert files and all(f"/year={y}/month={m}/" in f for f in files)
