@@ -1,13 +1,11 @@
-"""Connected components of the per-snapshot nomination graph.
+"""Connected components of large graphs, and of the per-snapshot nomination graph.
 
-Min-label propagation on DataFrames: every node starts labelled with its own
-id; each round moves labels across edges (a join plus a partially
-aggregated min) and then short-cuts every label to its label's label
-(pointer jumping), which shortens label chains quickly so the number of
-rounds stays small. Each round's labels are written as a Parquet table in
-the shared checkpoint folder and read back, which cuts the lineage and lets
-a restarted executor read them instead of recomputing earlier rounds. A
-popular validator is a skewed join key on the edge side, which adaptive
+Components are found by contraction. In each round every node points to its smallest neighbour,
+if that is smaller than itself, and the graph is redrawn between the nodes pointed to. A part
+whose nodes have all met leaves the graph, so later rounds only carry what is unfinished, and the
+work ends when no edge is left, however long the longest chain was. Each round's tables are
+written to the shared checkpoint folder and read back, which cuts the lineage and lets a restarted
+executor read them instead of repeating earlier rounds. A hub is a skewed join key, which adaptive
 execution splits; no component is ever collected in one task.
 """
 
@@ -16,77 +14,85 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakelake.runtime import HadoopFS, fresh_dir
+from stakelake.runtime import fresh_dir
 
 SNAPSHOT = ["era", "ts"]
 
 
-def nomination_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Per (node, era, ts): the smallest id of its connected component and the component's size.
+def connected_components(links: DataFrame, within: list[str] | None = None) -> DataFrame:
+    """Per node that `links` (columns a and b) joins to another: the smallest node of its component.
 
-    Nodes are the nominators of all edges (a nominator whose list is empty
-    is a node alone) and the non-NULL targets.
+    `within` names columns that keep graphs apart. Returns them with `node` and `component`.
+    Links with a NULL end or from a node to itself join nothing.
     """
-    spark = edges.sparkSession
+    keys = within or []
+    spark = links.sparkSession
     work = fresh_dir(spark, "components")
-    fs = HadoopFS(spark, work)
 
     def saved(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{work}/{name}")
-        return spark.read.parquet(f"{work}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{work}/{name}")
 
-    edges = saved(edges.select(*SNAPSHOT, "nominator", "target"), "edges")
-    links = (
-        edges.where(F.col("target").isNotNull())
-        .select(*SNAPSHOT, F.col("nominator").alias("src"), F.col("target").alias("dst"))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-    )
-    both_ways = saved(
-        links.unionByName(links.select(*SNAPSHOT, F.col("dst").alias("src"), F.col("src").alias("dst"))),
-        "links",
-    )
-    # Nodes: every nominator, and every target (each target is a link endpoint).
-    nodes = (
-        edges.select(*SNAPSHOT, F.col("nominator").alias("node"))
-        .unionByName(
-            edges.where(F.col("target").isNotNull()).select(*SNAPSHOT, F.col("target").alias("node"))
-        )
-        .distinct()
-    )
-    labels = saved(nodes.select(*SNAPSHOT, "node", F.col("node").alias("label")), "round-0")
-    previous = None
-    for i in range(1, max_rounds + 1):
-        best = (
-            both_ways.join(labels.withColumnRenamed("node", "src"), [*SNAPSHOT, "src"])
-            .groupBy(*SNAPSHOT, F.col("dst").alias("node"))
-            .agg(F.min("label").alias("cand"))
-        )
-        spread = labels.join(best, [*SNAPSHOT, "node"], "left").select(
-            *SNAPSHOT, "node", "label",
-            F.least("label", F.coalesce("cand", "label")).alias("label2"),
-        )
-        parent = spread.select(*SNAPSHOT, F.col("node").alias("label2"), F.col("label2").alias("grand"))
-        jumped = spread.join(parent, [*SNAPSHOT, "label2"], "left").select(
-            *SNAPSHOT,
-            "node",
-            F.least("label2", F.coalesce("grand", "label2")).alias("new_label"),
-            "label",
+    def between(df: DataFrame) -> DataFrame:
+        return df.where(F.col("a") != F.col("b")).select(
+            *keys, F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
+        ).distinct()
+
+    edges = saved(between(links), "edges-0")
+    labels, rounds = None, 0
+    while not edges.isEmpty():
+        rounds += 1
+        ends = edges.unionByName(edges.select(*keys, F.col("b").alias("a"), F.col("a").alias("b")))
+        near = saved(
+            ends.groupBy(*keys, F.col("a").alias("node")).agg(F.min("b").alias("low")).select(
+                *keys, "node", F.least("node", "low").alias("up")
+            ),
+            f"near-{rounds}",
         )
-        step = saved(
-            jumped.select(
-                *SNAPSHOT, "node", F.col("new_label").alias("label"),
-                (F.col("new_label") < F.col("label")).alias("changed"),
+        # Follow the pointer of the node pointed to as well: chains halve faster.
+        over = near.select(*keys, F.col("node").alias("up"), F.col("up").alias("top"))
+        step = saved(near.join(over, [*keys, "up"]).select(*keys, "node", "top"), f"step-{rounds}")
+        ends_of = lambda end: step.select(*keys, F.col("node").alias(end), F.col("top").alias(f"top_{end}"))
+        edges = saved(
+            between(
+                edges.join(ends_of("a"), [*keys, "a"]).join(ends_of("b"), [*keys, "b"]).select(
+                    *keys, F.col("top_a").alias("a"), F.col("top_b").alias("b")
+                )
             ),
-            f"round-{i}",
+            f"edges-{rounds}",
         )
-        if previous is not None:
-            fs.delete(f"{work}/{previous}")
-        previous = f"round-{i - 1}"
-        labels = step.select(*SNAPSHOT, "node", "label")
-        if step.where("changed").limit(1).count() == 0:
-            break
-    sizes = labels.groupBy(*SNAPSHOT, "label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, [*SNAPSHOT, "label"]).select(
-        "node", *SNAPSHOT, F.col("label").alias("component"), "component_size"
+        if labels is None:
+            labels = step.withColumnRenamed("top", "component")
+        else:
+            moved = step.select(*keys, F.col("node").alias("component"), "top")
+            labels = saved(
+                labels.join(moved, [*keys, "component"], "left").select(
+                    *keys, "node", F.coalesce("top", "component").alias("component")
+                ),
+                f"labels-{rounds}",
+            )
+    if labels is None:
+        return edges.select(*keys, F.col("a").alias("node"), F.col("b").alias("component"))
+    return labels.select(*keys, "node", "component")
+
+
+def nomination_components(edges: DataFrame) -> DataFrame:
+    """Per (node, era, ts): the smallest id of its connected component and the component's size.
+
+    Nodes are the nominators of all edges (a nominator whose list is empty
+    is a node alone) and the non-NULL targets.
+    """
+    pairs = edges.select(*SNAPSHOT, F.col("nominator").alias("a"), F.col("target").alias("b"))
+    found = connected_components(pairs, SNAPSHOT)
+    nodes = (
+        pairs.select(*SNAPSHOT, F.explode(F.array("a", "b")).alias("node"))
+        .where(F.col("node").isNotNull())
+        .distinct()
+    )
+    labels = nodes.join(found, [*SNAPSHOT, "node"], "left").select(
+        *SNAPSHOT, "node", F.coalesce("component", "node").alias("component")
+    )
+    sizes = labels.groupBy(*SNAPSHOT, "component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, [*SNAPSHOT, "component"]).select(
+        "node", *SNAPSHOT, "component", "component_size"
     )
