@@ -7,11 +7,14 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from stakelake.runtime import fresh_dir
 
 #: Bytes of text that the vectorised helpers handle at once; longer texts go in slices.
 SLICE_BYTES = 1 << 20
+#: Bytes of a batch that a step gets at once, about.
+PORTION_BYTES = 2 << 20
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -24,15 +27,21 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `PORTION_BYTES`, so that a step's arrays stay small."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * PORTION_BYTES // max(1, batch.nbytes))
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def map_arrow(
-    df: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+    df: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType
 ) -> DataFrame:
-    """Apply a function of one Arrow batch to every batch of a DataFrame."""
+    """Apply a function of one small Arrow batch to all rows of a DataFrame."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield step(batch)
+        return map(step, portions(batches))
 
     return df.mapInArrow(run, schema)
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from stakelake.llm.common import shingle_hashes, utf8, word_hashes
+from stakelake.llm.common import portions, shingle_hashes, utf8, word_hashes
 
 #: Items searched for in one pass over the documents, and characters of their text.
 BLOCK_ITEMS, BLOCK_CHARS = 20_000, 16 << 20
@@ -127,7 +127,7 @@ def find_benchmark_items(
 
         def search(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             block = sent.value
-            for batch in batches:
+            for batch in portions(batches):
                 rows = [
                     (doc_id, *match)
                     for doc_id, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True)

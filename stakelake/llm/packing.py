@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stakelake.llm.common import saved
+from stakelake.llm.common import portions, saved
 
 #: Distinct words, and distinct chunks of text, whose ids a task remembers.
-REMEMBERED = 3 << 18
+REMEMBERED = 1 << 19
 #: Texts whose new words are encoded in one call.
 TOGETHER = 128
 #: Tokens of output that a task gathers before it hands them on.
@@ -161,7 +161,7 @@ def _pack_partitions(docs: DataFrame, definition: str, end_id: int, length: int,
                 [pa.array(x, t) for x, t in zip(zip(*out, strict=True), kinds, strict=True)], names
             )
 
-        for batch in batches:
+        for batch in portions(batches):
             doc_ids = batch.column(0).to_pylist()
             kinds = [batch.schema.types[0], *[pa.int64()] * 5, pa.bool_(), pa.binary()]
             texts = [t or "" for t in batch.column(1).to_pylist()]
