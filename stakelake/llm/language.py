@@ -65,7 +65,7 @@ def _automaton(text: bytes) -> list[dict[int, int]]:
     return moves
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _tables(samples: tuple[tuple[str, bytes], ...]) -> tuple[np.ndarray, int, list[np.ndarray]]:
     """Symbol of each byte, number of symbols, and each language's table.
 
@@ -119,7 +119,7 @@ def phrases(texts: list[str], samples: tuple[tuple[str, bytes], ...]) -> np.ndar
 
 
 def labelled_samples(
-    docs: DataFrame, id_col="doc_id", text_col="text", lang_col="lang", docs_per_lang=150, chars_per_lang=60_000
+    docs: DataFrame, id_col="doc_id", text_col="text", lang_col="lang", docs_per_lang=150, chars_per_lang=40_000
 ) -> tuple[tuple[str, bytes], ...]:
     """Labelled text per language: a bounded sample, spread over `docs_per_lang` random documents.
 

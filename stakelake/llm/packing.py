@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from stakelake.llm.common import portions, saved
 
 #: Distinct words, and distinct chunks of text, whose ids a task remembers.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 #: Texts whose new words are encoded in one call.
 TOGETHER = 128
 #: Tokens of output that a task gathers before it hands them on.
