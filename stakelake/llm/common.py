@@ -98,6 +98,13 @@ def word_hashes(text: bytes, symbols: np.ndarray) -> np.ndarray:
     return np.concatenate(parts) if parts else np.empty(0, np.uint64)
 
 
+def range_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of a sequence of at most `SLICE_BYTES` word hashes."""
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * _tables["up"][: len(words)], out=sums[1:])
+    return _mix((sums[ends] - sums[starts]) * _tables["down"][starts])
+
+
 def shingle_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash per run of `length` consecutive words."""
     n = len(words) - length + 1

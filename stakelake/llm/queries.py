@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakelake.llm import decontamination, html_text, language, packing, secrets, sharding, simhash, topk, warc
+from stakelake.llm import decontamination, html_text, language, packing, secrets, sharding, simhash, substrings, topk, warc
 from stakelake.llm.common import saved
 from stakelake.runtime import fresh_dir
 
@@ -69,6 +69,12 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 35 words and more that occur elsewhere."""
+    found = substrings.remove_repeated_sequences(table(spark, tables_dir, "documents"), window=35)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = table(spark, tables_dir, "pages").select("page_id", "url", "html")
