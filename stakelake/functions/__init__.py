@@ -2,7 +2,7 @@
 
 from stakelake.functions.keys import row_hash, strip_quotes, short_label
 from stakelake.functions.time import utc_date, utc_timestamp_text, day_start, window_instants
-from stakelake.functions.json import checked_json, nomination_targets, with_checked_json, targets_array, cut_at_null
+from stakelake.functions.json import cut_at_null, targets_array, valid_json, with_checked_json
 from stakelake.functions.yields import (
     ERAS_PER_YEAR,
     staking_apr,
@@ -18,8 +18,7 @@ __all__ = [
     "utc_timestamp_text",
     "day_start",
     "window_instants",
-    "checked_json",
-    "nomination_targets",
+    "valid_json",
     "with_checked_json",
     "targets_array",
     "cut_at_null",

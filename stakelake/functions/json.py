@@ -1,9 +1,4 @@
-"""JSON record values (`pv`): strict parsing and the nomination target list.
-
-Parsing is done once per row into a VARIANT column in its own projection;
-Catalyst keeps an expensive expression that is used several times in a
-separate projection instead of inlining (and re-evaluating) it.
-"""
+"""JSON record values (`pv`): strict validity and the nomination target list."""
 
 from __future__ import annotations
 
@@ -15,39 +10,33 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def with_checked_json(df: DataFrame, text_col: str = "pv", out_col: str = "pv_json") -> DataFrame:
-    """Add `out_col`, the VARIANT parse of `text_col`; a non-NULL text that is not valid JSON fails the job.
+def valid_json(df: DataFrame, text_col: str = "pv") -> Column:
+    """True where a text is one JSON value and nothing else; NULL for a NULL text.
 
-    `from_json` accepts single quotes and turns broken text into a NULL
-    struct, which would hide bad input as an empty list, so validity is
-    decided by the strict variant parser.
+    The parser stops after the first value, so the text must also parse as an
+    array's only element and as an object's only value, which nothing but a
+    single value does. Repeated keys in an object are valid JSON.
     """
-    parsed = df.withColumn("_parsed", F.try_parse_json(F.col(text_col)))
-    checked = F.when(
-        F.col(text_col).isNotNull() & F.col("_parsed").isNull(),
-        F.raise_error(
-            F.concat(F.lit("malformed JSON record value: "), F.substring(F.col(text_col), 1, 120))
-        ),
-    ).otherwise(F.col("_parsed"))
-    return parsed.withColumn(out_col, checked).drop("_parsed")
-
-
-def checked_json(pv="pv") -> Column:
-    """Column form of the strict parse, for single use inside one expression."""
-    text = _col(pv)
-    parsed = F.try_parse_json(text)
-    return F.when(
-        text.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit("malformed JSON record value: "), F.substring(text, 1, 120))),
-    ).otherwise(parsed)
-
-
-def targets_array(variant="pv_json") -> Column:
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = F.col(text_col)
+    wrapped = [F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit('{"v":'), text, F.lit("}"))]
+    both = F.try_parse_json(wrapped[0]).isNotNull() & F.try_parse_json(wrapped[1]).isNotNull()
+    return F.when(text.isNotNull(), both)
+
+
+def with_checked_json(df: DataFrame, text_col: str = "pv", out_col: str = "pv_json") -> DataFrame:
+    """Add `out_col`, the same text; reading one that is not valid JSON fails the job."""
+    text = F.col(text_col)
+    error = F.raise_error(F.concat(F.lit("malformed JSON record value: "), F.substring(text, 1, 120)))
+    return df.withColumn(out_col, F.when(~valid_json(df, text_col), error).otherwise(text))
+
+
+def targets_array(text="pv_json") -> Column:
     """The array<string> under `targets`; NULL when absent or not an array.
 
-    Strings give their content, other values their compact JSON text.
+    Strings give their content, other values their compact JSON text, keys in their own order.
     """
-    return F.try_variant_get(_col(variant), "$.targets", "array<string>")
+    return F.from_json(_col(text), "targets array<string>", {"allowSingleQuotes": "false"})["targets"]
 
 
 def cut_at_null(arr="targets_all") -> Column:
@@ -55,8 +44,3 @@ def cut_at_null(arr="targets_all") -> Column:
     a = _col(arr)
     stop = F.array_position(F.transform(a, lambda x, i: (i > 0) & x.isNull()), True)
     return F.when(stop > 0, F.slice(a, 1, stop - 1)).otherwise(a)
-
-
-def nomination_targets(pv="pv") -> Column:
-    """Single-expression form of targets_array(checked_json(pv)) then cut_at_null."""
-    return cut_at_null(targets_array(checked_json(pv)))

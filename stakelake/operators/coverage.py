@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakelake.operators.exposure import exposure_backer_stakes
-from stakelake.operators.history import fail_on_repeated_ts
+from stakelake.operators.history import in_order
 from stakelake.operators.records import distinct_records
 
 ERAS_TOTAL_STAKE = "ErasTotalStake"
@@ -75,10 +75,10 @@ def pool_commission_history(raw: DataFrame) -> DataFrame:
         raw.where(F.col("storage") == BONDED_POOLS),
         ["nominationpools_id", "era", "ts", "nominationpools_commission"],
     ).where(F.col("nominationpools_id").isNotNull() & F.col("nominationpools_commission").isNotNull())
-    rows = fail_on_repeated_ts(rows, "nominationpools_id")
     w = Window.partitionBy("nominationpools_id").orderBy("ts")
     c = "nominationpools_commission"
-    flagged = rows.withColumn("_new", F.when(F.lag(c).over(w) == F.col(c), 0).otherwise(1))
+    same = F.when(F.lag(c).over(w) == F.col(c), 0).otherwise(1)
+    flagged = rows.withColumn("_new", in_order(same, w, "nominationpools_id"))
     grouped = flagged.withColumn("_p", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return grouped.groupBy("nominationpools_id", "_p").agg(
         F.first(c).alias(c),

@@ -22,7 +22,7 @@ def exposure_backer_stakes(raw: DataFrame) -> DataFrame:
         F.col("address_ss58").alias("validator"),
         "era",
         "ts",
-        F.try_variant_get("pv_json", "$.others", "array<variant>").alias("others"),
+        F.try_variant_get(F.try_parse_json("pv_json"), "$.others", "array<variant>").alias("others"),
     )
     backers = parsed.select(
         "validator", "era", "ts", F.posexplode("others").alias("position", "e")

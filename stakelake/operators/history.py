@@ -13,27 +13,23 @@ from pyspark.sql import functions as F
 from stakelake.functions.time import utc_date
 
 
-def fail_on_repeated_ts(df: DataFrame, key: str, ts_col: str = "ts") -> DataFrame:
-    """Fail the job when one account has two rows with the same ts (its order would be ambiguous)."""
-    n = F.count(F.lit(1)).over(Window.partitionBy(key, ts_col))
-    return df.withColumn(
-        "_n",
-        F.when(
-            n > 1,
-            F.raise_error(F.concat(F.lit("two rows with one ts for "), F.col(key).cast("string"))),
-        ).otherwise(n),
-    ).drop("_n")
+def in_order(value, window, what, ts_col: str = "ts"):
+    """`value`, but two rows of the ordered window with one ts fail the job: their order is unknown.
+
+    Use it for a column or condition that the result needs, or the check is optimized away.
+    """
+    error = F.raise_error(F.concat(F.lit("two rows with one ts for "), F.col(what).cast("string")))
+    return F.when(F.lag(ts_col).over(window) == F.col(ts_col), error).otherwise(value)
 
 
 def validator_stake_changes(metrics: DataFrame) -> DataFrame:
     """Per validator row: the previous row's ts and stake, and the change in stake."""
-    rows = fail_on_repeated_ts(metrics, "validator")
     w = Window.partitionBy("validator").orderBy("ts")
-    return rows.select(
+    return metrics.select(
         "validator",
         "era",
         "ts",
-        F.lag("ts").over(w).alias("prev_ts"),
+        in_order(F.lag("ts").over(w), w, "validator").alias("prev_ts"),
         "validator_total",
         F.lag("validator_total").over(w).alias("prev_total"),
     ).withColumn("stake_change", F.col("validator_total") - F.col("prev_total"))
@@ -41,29 +37,29 @@ def validator_stake_changes(metrics: DataFrame) -> DataFrame:
 
 def commission_change_events(metrics: DataFrame) -> DataFrame:
     """Rows whose commission and the previous row's commission are both set and differ."""
-    rows = fail_on_repeated_ts(metrics, "validator")
     w = Window.partitionBy("validator").orderBy("ts")
-    with_prev = rows.select(
-        "validator", "era", "ts",
-        F.lag("validator_commission").over(w).alias("prev_commission"),
-        "validator_commission",
-    )
-    return with_prev.where(
-        F.col("prev_commission").isNotNull()
-        & F.col("validator_commission").isNotNull()
-        & (F.col("prev_commission") != F.col("validator_commission"))
+    previous = F.lag("validator_commission").over(w)
+    changed = F.coalesce(previous != F.col("validator_commission"), F.lit(False))
+    return (
+        metrics.select(
+            "validator", "era", "ts", previous.alias("prev_commission"), "validator_commission",
+            in_order(changed, w, "validator").alias("_changed"),
+        )
+        .where("_changed")
+        .drop("_changed")
     )
 
 
 def commission_periods(metrics: DataFrame) -> DataFrame:
     """Maximal runs of consecutive rows (non-NULL commission, by ts) at one commission."""
-    rows = fail_on_repeated_ts(
-        metrics.where(F.col("validator_commission").isNotNull()), "validator"
-    )
+    rows = metrics.where(F.col("validator_commission").isNotNull())
     w = Window.partitionBy("validator").orderBy("ts")
     starts = rows.withColumn(
         "_new",
-        F.when(F.lag("validator_commission").over(w) == F.col("validator_commission"), 0).otherwise(1),
+        in_order(
+            F.when(F.lag("validator_commission").over(w) == F.col("validator_commission"), 0).otherwise(1),
+            w, "validator",
+        ),
     )
     grouped = starts.withColumn(
         "_period", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stakelake.functions.json import cut_at_null, targets_array, with_checked_json
 from stakelake.functions.keys import strip_quotes
 from stakelake.functions.time import utc_date
+from stakelake.operators.history import in_order
 from stakelake.operators.records import distinct_records, select_record_kind
 from stakelake.schema import NOMINATORS, ERAS_STAKERS
 
@@ -110,19 +111,12 @@ def _target_sets(raw: DataFrame) -> DataFrame:
     return rows.select("nominator", "era", "ts", s.alias("target_set"))
 
 
-def _fail_on_repeated(df: DataFrame, keys, what: str) -> DataFrame:
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    return df.withColumn(
-        "_dup", F.when(n > 1, F.raise_error(F.lit(f"two rows with one ts for a {what}")))
-    ).drop("_dup")
-
-
 def nominator_target_churn(raw: DataFrame) -> DataFrame:
     """Targets added, dropped and kept between a nominator's consecutive snapshots."""
-    sets = _fail_on_repeated(_target_sets(raw), ["nominator", "ts"], "nominator")
+    sets = _target_sets(raw)
     w = Window.partitionBy("nominator").orderBy("ts")
     prev = sets.select(
-        "*", F.lag("ts").over(w).alias("prev_ts"), F.lag("target_set").over(w).alias("prev_set")
+        "*", in_order(F.lag("ts").over(w), w, "nominator").alias("prev_ts"), F.lag("target_set").over(w).alias("prev_set")
     ).where(F.col("prev_ts").isNotNull())
     return prev.select(
         "nominator",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stakelake.functions.json import valid_json
 from stakelake.functions.keys import row_hash
 from stakelake.schema import RAW_COLUMNS, RECORD_KEY, ROW_KEY_PARTS, NOMINATORS
 
@@ -52,8 +53,7 @@ def quarantine_invalid_records(raw: DataFrame, key_parts=ROW_KEY_PARTS) -> DataF
     )
     malformed = (
         (F.col("storage") == F.lit(NOMINATORS))
-        & F.col("pv").isNotNull()
-        & F.try_parse_json(F.col("pv")).isNull()
+        & ~valid_json(raw, "pv")
     )
     reason = (
         F.when(malformed, F.lit("malformed_pv"))

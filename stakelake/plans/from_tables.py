@@ -139,9 +139,10 @@ def needs_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     lake = _loaded_lake(spark, tables_dir)
     delta = read_stakings(spark, tables_dir, "stakings_delta")
-    start, end = source_window(delta)
-    incoming = _extract(delta, start, end).select(*RAW_COLUMNS).distinct()
-    existing = _scan_window(spark, lake, start, end) if lake_has_data(spark, lake) else None
+    window = source_window(delta)
+    # Without rows there are no dates to compare: both fingerprints are empty.
+    incoming = (_extract(delta, *window) if window else delta).select(*RAW_COLUMNS).distinct()
+    existing = _scan_window(spark, lake, *window) if window and lake_has_data(spark, lake) else None
     return _needs_refresh(incoming, existing)
 
 
@@ -171,10 +172,12 @@ def incremental_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store a mart, merge the re-extract, and rebuild only the merged months of the stored mart."""
     lake = _loaded_lake(spark, tables_dir)
     target = fresh_dir(spark, "mart")
-    store_mart(spark, lake_scan(spark, lake), target)
+    mart = store_mart(spark, lake_scan(spark, lake), target)
     delta = read_stakings(spark, tables_dir, "stakings_delta")
-    start, end = source_window(delta)
-    res = incremental_ingest(spark, delta, lake, start, end, force=True)
+    window = source_window(delta)
+    if window is None:
+        return mart
+    res = incremental_ingest(spark, delta, lake, *window, force=True)
     return refresh_mart_months(spark, lake, target, res.months)
 
 

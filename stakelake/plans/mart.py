@@ -10,6 +10,7 @@ the merged months and swapping them in equals a full rebuild.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stakelake.functions.yields import ERAS_PER_YEAR
 from stakelake.operators.ingest import add_calendar_columns
@@ -25,14 +26,14 @@ def _with_partitions(mart: DataFrame) -> DataFrame:
 def store_mart(spark: SparkSession, raw: DataFrame, target: str,
                eras_per_year: int = ERAS_PER_YEAR) -> DataFrame:
     """Build the mart from raw rows and fully replace the stored table; return it read back."""
-    materialize_table(spark, _with_partitions(build_mart(raw, eras_per_year)), target,
-                      partition_by=PARTITION_COLUMNS)
-    return read_mart(spark, target)
+    mart = _with_partitions(build_mart(raw, eras_per_year))
+    materialize_table(spark, mart, target, partition_by=PARTITION_COLUMNS)
+    return read_mart(spark, target, mart.schema)
 
 
-def read_mart(spark: SparkSession, target: str) -> DataFrame:
-    """The stored mart's 16 columns."""
-    return spark.read.parquet(target).select(*MART_COLUMNS)
+def read_mart(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The stored mart's 16 columns; a mart without rows has no files to tell its schema from."""
+    return spark.read.schema(schema).parquet(target).select(*MART_COLUMNS)
 
 
 def refresh_mart_months(spark: SparkSession, lake: str, target: str, months,
@@ -43,5 +44,6 @@ def refresh_mart_months(spark: SparkSession, lake: str, target: str, months,
     recomputed months are completely written.
     """
     rows = lake_scan_months(spark, lake, months)
-    publish_months(spark, _with_partitions(build_mart(rows, eras_per_year)), target)
-    return read_mart(spark, target)
+    mart = _with_partitions(build_mart(rows, eras_per_year))
+    publish_months(spark, mart, target)
+    return read_mart(spark, target, mart.schema)

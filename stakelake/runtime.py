@@ -109,11 +109,18 @@ class HadoopFS:
         return False
 
     def write_text(self, p: str, text: str) -> None:
-        out = self.fs.create(self._Path(p), True)
+        """Write a small file that readers see whole or not at all, also if the job stops midway."""
+        folder, _, name = p.rpartition("/")
+        unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}"
+        out = self.fs.create(self._Path(unfinished), True)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        if not self.fs.rename(self._Path(unfinished), self._Path(p)):
+            self.fs.delete(self._Path(unfinished), False)
+            if self.read_text(p) != text:
+                raise IOError(f"{p} exists with another content")
 
     def read_text(self, p: str) -> str:
         stream = self.fs.open(self._Path(p))

@@ -135,16 +135,23 @@ def recover_lake(spark: SparkSession, table: str) -> None:
             fs.delete(f"{table}/{TRASH}/{run}")
 
 
+def in_time_order(df: DataFrame, partition_by=PARTITION_COLUMNS) -> DataFrame:
+    """Rows dealt to tasks by time and sorted.
+
+    Each month then gets a few files however many shuffle partitions there are, and each file and
+    row group covers a short time, so later time-range scans skip most of a month.
+    """
+    order = [c for c in (*partition_by, "era", "ts") if c in df.columns]
+    return df.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def stage_months(spark: SparkSession, df: DataFrame, table: str,
                  partition_by=PARTITION_COLUMNS) -> str:
     """Write df, partitioned by month, to a new staged run of `table` (not yet ready)."""
     run = uuid.uuid4().hex
     staged = f"{table}/{STAGING}/{run}"
-    # Rows ordered by time inside each file give tight min/max statistics per
-    # row group, so later time-range scans skip most of a month.
-    order = [c for c in (*partition_by, "era", "ts") if c in df.columns]
     with parquet_micros(spark):
-        df.sortWithinPartitions(*order).write.partitionBy(*partition_by).parquet(staged)
+        in_time_order(df, partition_by).write.partitionBy(*partition_by).parquet(staged)
     return run
 
 

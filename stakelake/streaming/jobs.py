@@ -21,7 +21,7 @@ from stakelake.schema import (
     RECORD_KEY,
 )
 from stakelake.runtime import parquet_micros
-from stakelake.sources.lake import lake_has_data, lake_scan_months, publish_months
+from stakelake.sources.lake import in_time_order, lake_has_data, lake_scan_months, publish_months
 from stakelake.sources.tables import conform_to_raw
 
 SNAPSHOT = ["era", "ts"]
@@ -92,8 +92,9 @@ def land_batch(spark: SparkSession, batch: DataFrame, lake: str) -> None:
         if differs:
             raise RuntimeError(f"a stored row with unique_hash {differs[0]['unique_hash']} differs")
         new = rows.join(existing.select("unique_hash"), "unique_hash", "left_anti")
-        with parquet_micros(spark):
-            new.select(*LAKE_COLUMNS).sortWithinPartitions("year", "month", "era", "ts").write.mode(
+        # A batch writes with its own session's settings.
+        with parquet_micros(batch.sparkSession):
+            in_time_order(new.select(*LAKE_COLUMNS)).write.mode(
                 "append"
             ).partitionBy("year", "month").parquet(lake)
     finally:
