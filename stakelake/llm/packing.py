@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from stakelake.llm.common import portions, saved
 
@@ -43,32 +44,35 @@ _DELICATE = re.compile("['\u0130\u03a3\x1c-\x1f]|<\\|")
 _RUNS = re.compile(r"[^\W\d_]+|(?:[^\w\s]|[\d_])+")
 
 
+#: Byte-level models write printable Latin-1 bytes as themselves and the others from U+0100 on.
+_PLAIN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if b not in _PLAIN)}
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers each word's ids.
 
-    This gives the ids of the whole text for tokenizers that put text in lower case, drop white
+    This gives the ids of the whole text for byte-level BPE tokenizers that put text in lower case, drop white
     space and never join what white space parts or letters with other characters.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        suffix = json.loads(definition)["model"]["end_of_word_suffix"]
-        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        model = json.loads(definition)["model"]
+        merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+        # The words are remembered here, so the model need not remember them as well.
+        self.tokenizer.model = BPE(model["vocab"], merges, cache_capacity=0, end_of_word_suffix=model["end_of_word_suffix"])
         self.known: dict[str, bytes] = {}
         self.chunks: dict[str, bytes] = {}  # what white space parts
 
     def _learn(self, words: set[str]) -> None:
-        letters = [w for w in words if w.isalpha() and w.islower() and max(w) < "\u0250"]  # Latin letters
-        others = list(words.difference(letters))
-        if letters:  # each is one word to the tokenizer, so its last id is the first that ends a word
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
-            stops = (np.flatnonzero(self.ends[ids]) + 1) * 4
-            data, at = ids.tobytes(), 0
-            for word, stop in zip(letters, stops.tolist(), strict=True):
-                self.known[word] = data[at:stop]
-                at = stop
+        merge, others = self.tokenizer.model.tokenize, []
+        for word in words:
+            if word.isalpha() and word.islower() and max(word) < "\u0250":  # a word of Latin letters
+                letters = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+                self.known[word] = np.array([token.id for token in merge(letters)], "<u4").tobytes()
+            else:
+                others.append(word)
         for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
 
@@ -263,8 +267,8 @@ def pack_documents(
     the document, with the end id after its text), sequence_id, offset (in the sequence) and ids
     (the piece's tokens, little-endian unsigned 32-bit). A null or empty text is the end id alone,
     repeated rows are packed once each, other columns are ignored, and no rows give no pieces.
-    `tokenizer_file` is a `tokenizers` JSON file, by default word_bpe_49k.json in TOKENIZER_DIR; it
-    must part words at white space and drop it.
+    `tokenizer_file` is a `tokenizers` JSON file, by default word_bpe_49k.json in TOKENIZER_DIR, of
+    the kind that `WordEncoder` describes.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
