@@ -62,6 +62,7 @@ class WordEncoder:
         merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
         # The words are remembered here, so the model need not remember them as well.
         self.tokenizer.model = BPE(model["vocab"], merges, cache_capacity=0, end_of_word_suffix=model["end_of_word_suffix"])
+        self.bytes = [i.to_bytes(4, "little") for i in range(max(model["vocab"].values()) + 1)]
         self.known: dict[str, bytes] = {}
         self.chunks: dict[str, bytes] = {}  # what white space parts
 
@@ -70,7 +71,7 @@ class WordEncoder:
         for word in words:
             if word.isalpha() and word.islower() and max(word) < "\u0250":  # a word of Latin letters
                 letters = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
-                self.known[word] = np.array([token.id for token in merge(letters)], "<u4").tobytes()
+                self.known[word] = b"".join([self.bytes[token.id] for token in merge(letters)])
             else:
                 others.append(word)
         for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
