@@ -60,13 +60,6 @@ def row_keys(raw: DataFrame, key_cols=ROW_KEY_PARTS, ts_col: str = "ts") -> Data
     )
 
 
-def key_conflicts(lake_rows: DataFrame, key: str = "unique_hash") -> DataFrame:
-    """Keys held by more than one distinct row, with how many."""
-    return (
-        lake_rows.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
-    )
-
-
 def window_fingerprint(df: DataFrame, ts_col: str = "ts") -> DataFrame:
     """One row: max_ts, min_ts, num_records (NULL, NULL, 0 when empty)."""
     return df.agg(
@@ -105,11 +98,6 @@ def needs_refresh(incoming: DataFrame, existing: DataFrame | None, ts_col: str =
     return fp.withColumn("needs_refresh", F.lit(existing is None) | differ)
 
 
-def fingerprints_differ(a, b) -> bool:
-    """Compare two fingerprint rows (max_ts, min_ts, num_records); NULL equals NULL."""
-    return tuple(a) != tuple(b)
-
-
 def upsert_coalesce(new: DataFrame, old: DataFrame, key: str = "unique_hash",
                     columns=LAKE_COLUMNS) -> DataFrame:
     """Full outer equi-join on key; per column the new value wins unless it is NULL.

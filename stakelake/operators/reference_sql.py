@@ -639,7 +639,80 @@ def _revision_audit_sql() -> str:
 
 REVISION_AUDIT_SQL = _revision_audit_sql()
 
+VALIDATOR_PAYOUT_DELAY_SQL = """
+WITH snapshots AS (
+  SELECT address_ss58 AS validator, era, ts FROM stakings_raw WHERE storage = 'ErasStakers'
+  GROUP BY ALL HAVING count(validator_total) > 0 AND count(validator_staking_rewards) = 0),
+delays AS (
+  SELECT validator, CASE WHEN EXISTS (
+           SELECT 1 FROM stakings_delta d
+           WHERE d.storage = 'ErasStakers' AND d.address_ss58 = s.validator AND d.era = s.era
+             AND d.ts = s.ts AND d.validator_staking_rewards IS NOT NULL)
+         THEN (SELECT max(era) FROM stakings_delta) - era END AS delay
+  FROM snapshots s)
+SELECT validator, count(*) AS unpaid_snapshots, count(delay) AS paid_later, min(delay) AS min_delay,
+       max(delay) AS max_delay, avg(delay) AS mean_delay
+FROM delays GROUP BY validator
+"""
+
+NOMINATOR_PAYOUT_STATEMENT_SQL = _with(_MERGED_LAKE) + """
+SELECT who AS backer, year, month, count(DISTINCT era) AS eras, count(DISTINCT v) AS validators,
+       sum(earned) AS reward
+FROM (
+  SELECT address_ss58 AS v, era, year, month, json_extract_string(o, '$.who') AS who,
+         (1 - validator_commission) * validator_staking_rewards
+           * TRY_CAST(json_extract_string(o, '$.value') AS BIGINT)
+           / NULLIF(TRY_CAST(json_extract_string(pv, '$.total') AS BIGINT), 0) AS earned
+  FROM (SELECT *, max(ts) OVER (PARTITION BY address_ss58, era) AS last_ts FROM merged
+        WHERE storage = 'ErasStakers' AND validator_staking_rewards IS NOT NULL
+          AND validator_commission IS NOT NULL) paid,
+       UNNEST(CAST(json_extract(pv, '$.others[*]') AS JSON[])) AS u(o)
+  WHERE ts = last_ts)
+WHERE who IS NOT NULL AND earned IS NOT NULL GROUP BY ALL
+"""
+
+COMMISSION_RAISED_AFTER_NOMINATION_SQL = _with(_DISTINCT_RAW, _EDGES) + """
+, c AS (
+  SELECT address_ss58 AS v, era, last(validator_commission ORDER BY ts, validator_commission) AS c
+  FROM (SELECT address_ss58, era, ts, validator_commission, storage FROM stakings_raw UNION ALL
+        SELECT address_ss58, era, ts, validator_commission, storage FROM stakings_legacy)
+  WHERE storage = 'ErasStakers' AND validator_commission IS NOT NULL GROUP BY ALL),
+n AS (
+  SELECT e.nominator, e.target, r.submitted_in, max(e.era) AS last_era
+  FROM edges e JOIN nom r ON r.address_ss58 = e.nominator AND r.era = e.era AND r.ts = e.ts
+  WHERE e.target IS NOT NULL AND r.submitted_in IS NOT NULL GROUP BY ALL),
+b AS (
+  SELECT *, coalesce((SELECT max(era) FROM c WHERE v = target AND era <= submitted_in),
+                     (SELECT min(era) FROM c WHERE v = target)) AS base FROM n),
+r AS (
+  SELECT b.*, o.c AS old_commission, min(x.era) AS raised_era
+  FROM b JOIN c o ON o.v = target AND o.era = base
+  JOIN c x ON x.v = target AND x.era > base AND x.era <= last_era AND x.c > o.c GROUP BY ALL)
+SELECT nominator, target AS validator, submitted_in, last_era, old_commission, raised_era, c.c AS new_commission
+FROM r JOIN c ON c.v = target AND c.era = raised_era
+"""
+
+BACKTEST_TOP_YIELD_PICKS_SQL = _with(_DISTINCT_RAW, _METRICS) + """
+, y AS (
+  SELECT validator, era, avg(validator_effective_staking_apr) AS y FROM metrics
+  WHERE validator_effective_staking_apr IS NOT NULL GROUP BY ALL),
+t AS (SELECT era, avg(y) AS network_yield FROM y GROUP BY era),
+scores AS (
+  SELECT t.era, y.validator, avg(y.y) AS score FROM t JOIN y ON y.era BETWEEN t.era - 7 AND t.era - 1
+  GROUP BY ALL),
+picks AS (
+  SELECT * FROM scores QUALIFY row_number() OVER (PARTITION BY era ORDER BY score DESC, validator) <= 10)
+SELECT p.era, count(*) AS picks, count(y.y) AS picks_with_yield, avg(y.y) AS picked_yield,
+       any_value(network_yield) AS network_yield
+FROM picks p JOIN t ON t.era = p.era LEFT JOIN y ON y.validator = p.validator AND y.era = p.era
+GROUP BY p.era
+"""
+
 REFERENCE_SQL = {
+    "validator_payout_delay": VALIDATOR_PAYOUT_DELAY_SQL,
+    "nominator_payout_statement": NOMINATOR_PAYOUT_STATEMENT_SQL,
+    "commission_raised_after_nomination": COMMISSION_RAISED_AFTER_NOMINATION_SQL,
+    "backtest_top_yield_picks": BACKTEST_TOP_YIELD_PICKS_SQL,
     "nomination_edges": NOMINATION_EDGES_SQL,
     "validator_nominations": VALIDATOR_NOMINATIONS_SQL,
     "era_reward_summary": ERA_REWARD_SUMMARY_SQL,

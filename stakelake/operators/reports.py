@@ -175,27 +175,19 @@ def top_normalized_apr_with_other(mart: DataFrame, k: int = 10) -> DataFrame:
 def apr_pivot(mart: DataFrame, eras=None, value_col: str = "validator_staking_apr") -> DataFrame:
     """Gross yield matrix: one row per validator (NULL included), one column per era, gaps NULL.
 
-    A repeated (validator, era) fails the job rather than being silently
-    aggregated. Pass `eras` to fix the columns (and keep the matrix narrow);
-    otherwise they are the distinct eras present, found by one small job.
+    An era read twice has two snapshots; the validator's latest mart row counts. Two rows at that
+    time fail the job. Pass `eras` to fix the columns (and keep the matrix narrow); otherwise they
+    are the distinct eras present, found by one small job.
     """
     if eras is None:
         eras = sorted(r["era"] for r in mart.select("era").distinct().collect())
-    cells = mart.groupBy("validator", "era").agg(
-        F.count(F.lit(1)).alias("_n"), F.first(value_col).alias("_v")
+    snapshots = mart.groupBy("validator", "era", "ts").agg(
+        F.count(F.lit(1)).alias("n"), F.first(value_col).alias("value")
     )
-    checked = cells.withColumn(
-        "_v",
-        F.when(
-            F.col("_n") > 1,
-            F.raise_error(F.lit("repeated validator and era in the yield matrix")),
-        ).otherwise(F.col("_v")),
+    last = F.max(F.struct("ts", "n", "value"))
+    error = F.raise_error(F.lit("repeated validator and time in the yield matrix"))
+    cells = snapshots.groupBy("validator", "era").agg(last.alias("last")).select(
+        "validator", "era", F.when(F.col("last.n") > 1, error).otherwise(F.col("last.value")).alias("value")
     )
-    pivot = checked.groupBy("validator").pivot("era", list(eras)).agg(F.first("_v"))
+    pivot = cells.groupBy("validator").pivot("era", list(eras)).agg(F.first("value"))
     return pivot.select("validator", *[F.col(f"`{e}`").alias(str(e)) for e in eras])
-
-
-def latest_snapshot_per_era(mart: DataFrame) -> DataFrame:
-    """Mart rows of each era's latest snapshot: a later re-read of an era supersedes the earlier."""
-    latest = mart.groupBy("era").agg(F.max("ts").alias("ts"))
-    return mart.join(F.broadcast(latest), ["era", "ts"], "left_semi")

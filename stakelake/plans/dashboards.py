@@ -45,11 +45,7 @@ def _slice(spark: SparkSession, rows: DataFrame, out_dir: str) -> DataFrame:
 def refresh_leaderboard(spark: SparkSession, mart: DataFrame, start: dt.date | None,
                         end: dt.date | None, out_dir: str, k: int = 10) -> DataFrame:
     """Commission tables, stake scatter, yield matrix, activity counts, reward shares and
-    the normalized-yield ranking for mart rows dated start..end (None: every date).
-
-    The yield matrix uses each era's latest snapshot, since an era read twice
-    would repeat a (validator, era) cell.
-    """
+    the normalized-yield ranking for mart rows dated start..end (None: every date)."""
     chosen = mart if start is None and end is None else reports.mart_date_range(
         mart, start or dt.date.min, end or dt.date.max
     )
@@ -58,7 +54,7 @@ def refresh_leaderboard(spark: SparkSession, mart: DataFrame, start: dt.date | N
         "top_commission": reports.top_commission(rows, k),
         "bottom_commission": reports.bottom_commission(rows, k),
         "nominators_vs_stake": reports.nominators_vs_stake(rows),
-        "apr_pivot": reports.apr_pivot(reports.latest_snapshot_per_era(rows)),
+        "apr_pivot": reports.apr_pivot(rows),
         "active_inactive_by_date": reports.active_inactive_by_date(rows),
         "reward_share_pct": reports.reward_share_pct(rows, k),
         "top_normalized_apr_with_other": reports.top_normalized_apr_with_other(rows, k),

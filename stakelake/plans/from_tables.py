@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakelake.functions.time import utc_date
-from stakelake.operators import approx, distribution, history, pools, reports
+from stakelake.operators import advice, approx, distribution, history, payouts, pools, reports
 from stakelake.operators.exposure import exposure_backer_stakes as _exposure
 from stakelake.operators.ingest import row_keys as _row_keys, window_fingerprint as _fingerprint
 from stakelake.operators.nominations import (
@@ -266,8 +266,8 @@ def rewards_by_validator(spark, tables_dir):
 
 
 def apr_pivot(spark, tables_dir):
-    """Yield matrix over each era's latest snapshot (a later re-read of an era supersedes)."""
-    return reports.apr_pivot(reports.latest_snapshot_per_era(_counted_mart(spark, tables_dir)))
+    """Yield matrix: validators by eras, each validator's latest row of an era."""
+    return reports.apr_pivot(_counted_mart(spark, tables_dir))
 
 
 def top_commission(spark, tables_dir):
@@ -565,6 +565,33 @@ def refresh_validator_status(spark, tables_dir):
     return _refresh(spark, m, last, first, last, fresh_dir(spark, "validator-status"))
 
 
+# Payouts and advice for nominators ------------------------------------------
+
+def validator_payout_delay(spark, tables_dir):
+    """Per validator: snapshots without a reward and how many eras later the re-extract shows them paid."""
+    return payouts.validator_payout_delay(
+        _raw(spark, tables_dir), read_stakings(spark, tables_dir, "stakings_delta")
+    )
+
+
+def nominator_payout_statement(spark, tables_dir):
+    """Monthly statement per backer over the lake with late payments merged in."""
+    return payouts.nominator_payouts(merge_revisions_into_lake(spark, tables_dir))
+
+
+def commission_raised_after_nomination(spark, tables_dir):
+    """Nominations whose validator has raised its commission since."""
+    raw = _raw(spark, tables_dir)
+    columns = ["storage", "address_ss58", "era", "ts", "validator_commission"]
+    both = raw.select(*columns).unionByName(read_stakings(spark, tables_dir, "stakings_legacy").select(*columns))
+    return advice.commission_raised_after_nomination(_edges(raw, keep=["submitted_in"]), both)
+
+
+def backtest_top_yield_picks(spark, tables_dir):
+    """Era by era: next-era yield of the ten validators with the best recent yield, against all."""
+    return advice.backtest_top_yield_picks(_metrics_of(spark, tables_dir))
+
+
 # Consistency across record kinds ----------------------------------------------
 
 def total_stake_reconciliation(spark, tables_dir):

@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakelake.operators.ingest import (
-    key_conflicts,
     keyed_lake_rows,
     upsert_coalesce,
     window_fingerprint,
 )
+from stakelake.operators.records import distinct_records
 from stakelake.runtime import HadoopFS, shared_root
 from stakelake.schema import LAKE_COLUMNS, LAKE_SCHEMA, ROW_KEY_PARTS
 from stakelake.functions.time import window_instants
@@ -31,6 +31,7 @@ from stakelake.sources.lake import (
     lake_has_data,
     lake_scan,
     lake_scan_months,
+    lake_scan_window,
     mark_ready,
     publish_staged,
     recover_lake,
@@ -106,26 +107,12 @@ def _lake_profile(spark, lake, start, end, incoming_months, inside, ts_col):
     return fingerprint, months, int(row["replaced"] or 0)
 
 
-def _months(df: DataFrame) -> set[tuple[int, int]]:
-    # The distinct months of a window: a handful of tiny rows.
-    return {(r["year"], r["month"]) for r in df.select("year", "month").distinct().collect()}
-
-
 def _count_months(spark: SparkSession, lake: str, months) -> int:
     if not months:
         return 0
     return lake_scan_months(spark, lake, months).count()
 
 
-def check_unique_keys(rows: DataFrame) -> None:
-    """Fail, before anything is written, when two different rows share a key."""
-    bad = key_conflicts(rows).limit(1).collect()
-    if bad:
-        raise KeyConflictError(
-            f"two different rows share unique_hash {bad[0]['unique_hash']}"
-        )
-
-
 def incremental_ingest(
     spark: SparkSession,
     source: DataFrame,
@@ -162,6 +149,13 @@ def incremental_ingest(
         total = lake_rows if lake_rows is not None else lake_scan(spark, lake).count()
         return finish(IngestResult("rejected", 0, total, (), ()))
     window = extract_date_window(conform_to_raw(source), start, end, ts_col)
+    if not force and lake_has_data(spark, lake):
+        # Most scheduled runs find nothing new; they read only the record keys and times.
+        found = _fingerprint(distinct_records(window, [ts_col]))
+        known = _fingerprint(lake_scan_window(spark, lake, start, end, ts_col))
+        if found == known:
+            total = lake_rows if lake_rows is not None else lake_scan(spark, lake).count()
+            return finish(IngestResult("skipped", 0, total, found, known))
     # The source is immutable, so a lost cached block is simply recomputed from it.
     incoming = keyed_lake_rows(window, key_cols, ts_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from stakelake.functions import targets_array, valid_json, with_checked_json
 from stakelake.operators.graph import connected_components, nomination_components
 from stakelake.operators.history import commission_change_events, commission_periods, validator_stake_changes
+from stakelake.plans.ingest import first_load
+from tests.fixtures import raw_df, two_eras_rows
 
 T0 = dt.datetime(2024, 5, 1)
 DAY = dt.timedelta(days=1)
@@ -78,3 +80,11 @@ def test_nominators_without_targets_are_components_of_their_own(spark):
     assert {(r.node, r.era, r.component, r.component_size) for r in nomination_components(edges).collect()} == {
         ("n1", 1, "n1", 3), ("n2", 1, "n1", 3), ("v1", 1, "n1", 3), ("n3", 1, "n3", 1), ("n1", 2, "n1", 2), ("v2", 2, "n1", 2),
     }
+
+
+def test_unchanged_window_is_skipped_without_reading_record_values(spark, scratch_dir):
+    raw = raw_df(spark, two_eras_rows())
+    loaded = first_load(spark, raw, f"{scratch_dir}/lake")
+    unreadable = raw.withColumn("pv", F.raise_error(F.lit("pv was read")).cast("string"))
+    again = first_load(spark, unreadable, f"{scratch_dir}/lake")
+    assert (loaded.action, again.action) == ("loaded", "skipped") and again.lake_rows == loaded.lake_rows

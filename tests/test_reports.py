@@ -87,11 +87,13 @@ def test_empty_and_nan_inputs(spark):
     assert "V13" not in [r["validator"] for r in reports.top_rewards_with_other(m).collect()]
 
 
-def test_pivot_rejects_repeated_cell(spark):
-    second = dict(ranking_rows()[0], ts=ranking_rows()[0]["ts"] + dt.timedelta(hours=6))
-    m = mart_df(spark, ranking_rows() + [second])
-    with pytest.raises(Exception, match="repeated validator and era"):
-        reports.apr_pivot(m).collect()
+def test_pivot_takes_the_latest_row_of_an_era(spark):
+    first = ranking_rows()[0]
+    second = dict(first, ts=first["ts"] + dt.timedelta(hours=6), validator_staking_apr=0.75)
+    cells = {r["validator"]: r["500"] for r in reports.apr_pivot(mart_df(spark, ranking_rows() + [second])).collect()}
+    assert len(cells) == 12 and cells["V01"] == 0.75 and cells["V02"] == 0.02
+    with pytest.raises(Exception, match="repeated validator and time"):
+        reports.apr_pivot(mart_df(spark, ranking_rows() + [first])).collect()
 
 
 def test_top_k_plans_are_distributed(spark):
