@@ -63,10 +63,12 @@ class FMIndex:
     def matches(self, stream: np.ndarray, ends: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
         """Matching statistics: for the words of `stream` before each end, how many of them, up to
         `longest`, the texts hold in a row, and how often they hold these."""
+        length, times = np.zeros(len(ends), np.int64), np.zeros(len(ends), np.int64)
+        if not self.words.size:
+            return length, times
         codes = np.searchsorted(self.words, stream)
         known = self.words[np.minimum(codes, len(self.words) - 1)] == stream
         codes = np.where(known, codes + 1, 0)
-        length, times = np.zeros(len(ends), np.int64), np.zeros(len(ends), np.int64)
         alive = np.arange(len(ends))
         low, high = np.zeros(len(ends), np.int64), np.full(len(ends), self.size)
         for step in range(1, longest + 1):

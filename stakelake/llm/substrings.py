@@ -122,18 +122,19 @@ def _count_windows(texts: DataFrame, window: int) -> DataFrame:
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size, last = [], 0, None
         for batch in portions(batches):
-            groups = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            if held and size > INDEX_WORDS:
-                before = held[-1].slice(held[-1].num_rows - 1)
-                here = (groups[0] == before.column(0)[0].as_py()) & (groups[1] == before.column(1)[0].as_py())
-                cut = int(here.sum()) if here[0] else 0
-                if cut < batch.num_rows:  # the last group is complete
-                    yield search([*held, batch.slice(0, cut)])
-                    held, size, batch = [], 0, batch.slice(cut)
-            held.append(batch)
-            size += batch.nbytes // 8
+            keys, parts = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            starts = np.flatnonzero((np.diff(keys) != 0) | (np.diff(parts) != 0)) + 1
+            for start, stop in zip([0, *starts], [*starts, len(keys)], strict=True):
+                group = keys[start], parts[start]
+                # Parts of one hash search for the same stretches, so none may see another's texts.
+                if held and group != last and (size > INDEX_WORDS or group[0] == last[0]):
+                    yield search(held)
+                    held, size = [], 0
+                held.append(batch.slice(start, stop - start))
+                size += held[-1].nbytes // 8
+                last = group
         if held:
             yield search(held)
 

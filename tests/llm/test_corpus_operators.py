@@ -60,16 +60,31 @@ def test_packing_places_every_token_once(spark, docs):
     assert packing.pack_documents(docs.where("false")).count() == 0
 
 
-def test_repeated_sequences_match_brute_force(docs):
-    window, rows = 12, corpus()
+def without_repeats(rows, window):
+    """By brute force: id, words, removed words and kept text of each row."""
     words = [(r[0], (r[1] or "").encode().split()) for r in rows]
     seen = Counter(tuple(w[k : k + window]) for _, w in words for k in range(len(w) - window + 1))
     expected = []
     for doc_id, w in words:
         gone = [any(seen[tuple(w[k : k + window])] > 1 for k in range(max(0, i - window + 1), min(i, len(w) - window) + 1)) for i in range(len(w))]
         expected.append((doc_id, len(w), sum(gone), b" ".join(x for x, g in zip(w, gone, strict=True) if not g).decode()))
-    found = substrings.remove_repeated_sequences(docs, window).collect()
-    assert sorted(map(tuple, found)) == sorted(expected)
+    return sorted(expected)
+
+
+def test_repeated_sequences_match_brute_force(docs):
+    found = substrings.remove_repeated_sequences(docs, 12).collect()
+    assert sorted(map(tuple, found)) == without_repeats(corpus(), 12)
+
+
+def test_crowded_line_keeps_its_clean_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "SHARED", 3)
+    rng = random.Random(5)
+    line, long = prose(rng, 17), prose(rng, 40)
+    texts = [f"{prose(rng, 25)} {line} {prose(rng, 25)}" for _ in range(30)]
+    texts += [f"{prose(rng, 9)} {long} {prose(rng, 9)}" for _ in range(20)] + [texts[0], f"{texts[1]} {texts[1]}"]
+    rows = [(i, t, "xx", None, None) for i, t in enumerate(texts)]
+    found = substrings.remove_repeated_sequences(spark.createDataFrame(rows, DOCS), 20).collect()
+    assert sorted(map(tuple, found)) == without_repeats(rows, 20)
 
 
 def test_fm_index_counts_patterns():
