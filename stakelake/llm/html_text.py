@@ -25,6 +25,8 @@ INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark meter output progress "
     "q ruby rt rp s samp small span strike strong sub sup time tt u var wbr br input link meta source track".split()
 )
+#: What a head can hold. Any other tag ends it, as its own end tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Open elements that a start tag closes first, if they are the innermost of their kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -74,9 +76,19 @@ class PageTree(HTMLParser):
             )
         self.run, self.link_chars = [], 0
 
+    def _leave_head(self, tag: str) -> None:
+        """End an open head before a tag of the body. Its own end tag and <body> also end what is left
+        open in it, except templates, which may hold whole pages."""
+        if self.hidden == ["head"] and tag not in IN_HEAD:
+            self.hidden = []
+        elif tag in ("head", "body") and self.hidden[:1] == ["head"] and "template" not in self.hidden:
+            self.hidden = []
+
     def handle_starttag(self, tag, attrs):
+        if tag != "head":
+            self._leave_head(tag)
         if self.hidden:
-            if tag == self.hidden[-1] and tag not in VOID:
+            if tag != "head" and (tag == self.hidden[-1] or self.hidden == ["head"] and tag in HIDDEN):
                 self.hidden.append(tag)
             return
         if tag in HIDDEN:
@@ -87,8 +99,6 @@ class PageTree(HTMLParser):
             if tag == "br":
                 self.run.append(" ")
             return
-        if tag == "body" and self.hidden:
-            self.hidden = []
         self._end_run()
         if self.stack[-1][0] == "p":
             self.stack.pop()
@@ -112,6 +122,8 @@ class PageTree(HTMLParser):
         if tag in INLINE or tag in VOID:
             self.handle_starttag(tag, attrs)
             self.links -= tag == "a"
+        elif tag in ("svg", "math"):  # not HTML themselves: the slash closes them
+            self._leave_head(tag)
         else:  # HTML has no such elements: the slash means nothing
             self.handle_starttag(tag, attrs)
 
@@ -119,6 +131,8 @@ class PageTree(HTMLParser):
         if self.hidden:
             if tag == self.hidden[-1]:
                 self.hidden.pop()
+            elif tag == "head":
+                self._leave_head(tag)
             return
         if tag in INLINE:
             self.links = max(0, self.links - (tag == "a"))
@@ -131,6 +145,8 @@ class PageTree(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if self.hidden == ["head"] and data.strip():
+            self.hidden = []
         if not self.hidden:
             self.run.append(data)
             if self.links:

@@ -211,6 +211,17 @@ def test_archives_round_trip_and_salvage(spark, scratch_dir):
     broken = zipped[0] + zipped[1][:-6] + b"??????" + zipped[2]
     assert [r["kind"] for r in warc.salvage(broken)] == ["record", "gap", "record"]
 
+def test_open_heads_and_self_closed_drawings_hide_no_text():
+    texts = lambda html: [t for t in html_text.PageTree(html).texts if t]
+    for start in ("<head><title>T</title><body>", "<head><title>T</title>", "<head><meta charset=utf-8><noscript>n<body>", "<head><head><style>s</style></head>", "<head><noscript>n</head>"):
+        assert texts(f"<html>{start}<p>One two.</p><div>Three</div>") == ["One two.", "Three"]
+    assert texts("<head><title>T</title>Plain text") == ["Plain text"]
+    assert texts("<head><template><body><p>no</template></head><p>yes") == ["yes"]
+    for drawing in ("<svg/>", '<svg width="1" />', "<math/>", "<svg><svg/><text>no</text></svg>"):
+        assert texts(f"<body><p>One</p>{drawing}<p>Two</p>") == ["One", "Two"]
+        assert texts(f"<head>{drawing}<p>Two</p>") == ["Two"]
+
+
 
 def test_shards_are_even_and_random(spark):
     rows = spark.range(1000).selectExpr("id", "NULL AS shard", "1 AS same").repartition(7)
