@@ -57,14 +57,13 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A uniform shuffle of all documents into eight shards of equal row counts."""
-    rows = table(spark, tables_dir, "documents").select(
+    """Write all documents, uniformly shuffled, in eight shards of equal row counts, and list their places."""
+    shards = saved(sharding.shuffle_into_shards(table(spark, tables_dir, "documents"), 8), "shards")
+    return shards.select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-    )
-    return sharding.shuffle_into_shards(rows, 8).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+        F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
     )
 

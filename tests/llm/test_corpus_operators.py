@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from stakelake.llm import decontamination, html_text, language, packing, secrets, sharding, simhash, substrings, topk, warc
+from stakelake.llm import common, decontamination, html_text, language, packing, queries, secrets, sharding, simhash, substrings, topk, warc
 from stakelake.llm.fm_index import FMIndex
 from stakelake.llm.html_examples import labelled_pages
 from stakelake.llm.secret_examples import labelled_findings
@@ -250,3 +250,13 @@ def test_top_k_matches_brute_force(spark):
         best = [i for i in np.lexsort((np.arange(400), -scores)) if i != q][:5]
         expected |= {(q, rank, int(i), int(scores[i])) for rank, i in enumerate(best, 1)}
     assert {tuple(r) for r in found} == expected
+def test_shards_hold_whole_documents(spark, docs, scratch_dir):
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    places = queries.sharded_documents(spark, scratch_dir)
+    shards = spark.read.parquet(*places.inputFiles())
+    assert Counter(map(tuple, shards.select(docs.columns).collect())) == Counter(map(tuple, docs.collect()))
+    listed = Counter((r.doc_id, r.size, r.text_crc32, r.shard, r.slot) for r in places.collect())
+    text = lambda r: (r.text or "").encode()
+    assert listed == Counter((r.doc_id, len(text(r)) + 1, zlib.crc32(text(r)), r.shard, r.slot) for r in shards.collect())
+
+
