@@ -79,6 +79,7 @@ def word_hashes(text: bytes, symbols: np.ndarray) -> np.ndarray:
     if not _tables:
         _tables.update(up=_powers(_BASE), down=_powers(_INVERSE))
     parts, at = [], 0
+    begun, scale = np.zeros(1, np.uint64), np.ones(1, np.uint64)  # of a word longer than a slice
     while at < len(text):
         stop = min(len(text), at + SLICE_BYTES)
         codes = symbols[np.frombuffer(text, np.uint8, stop - at, at)]
@@ -87,13 +88,25 @@ def word_hashes(text: bytes, symbols: np.ndarray) -> np.ndarray:
             if gaps.size:
                 stop = at + int(gaps[-1]) + 1
                 codes = codes[: stop - at]
+            else:
+                begun = begun + scale * np.sum(codes * _tables["up"][: len(codes)], dtype=np.uint64)
+                scale = scale * _tables["up"][len(codes)]
+                at = stop
+                continue
         inside = np.zeros(len(codes) + 2, np.int8)
         inside[1:-1] = codes != 0
         edges = np.flatnonzero(np.diff(inside))
         starts, ends = edges[::2], edges[1::2]
         sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum(codes * _tables["up"][: len(codes)], out=sums[1:])
-        parts.append(_mix((sums[ends] - sums[starts]) * _tables["down"][starts]))
+        words = (sums[ends] - sums[starts]) * _tables["down"][starts]
+        if scale[0] != 1:
+            if codes[0]:
+                words[:1] = begun + scale * words[:1]
+            else:
+                words = np.concatenate((begun, words))
+            begun, scale = np.zeros(1, np.uint64), np.ones(1, np.uint64)
+        parts.append(_mix(words))
         at = stop
     return np.concatenate(parts) if parts else np.empty(0, np.uint64)
 

@@ -87,6 +87,21 @@ def test_crowded_line_keeps_its_clean_neighbours(spark, monkeypatch):
     assert sorted(map(tuple, found)) == without_repeats(rows, 20)
 
 
+def test_words_longer_than_a_slice_count_once(spark, monkeypatch):
+    long = "漢字" * 200_000  # 1.2 MB without white space
+    texts = [f"{prose(random.Random(8), 30)} {long} {prose(random.Random(9), 40)}"] * 2
+    rows = [(i, t, "xx", None, None) for i, t in enumerate([*texts, f"{long} clean"])]
+    found = substrings.remove_repeated_sequences(spark.createDataFrame(rows, DOCS), 35).collect()
+    assert sorted(map(tuple, found)) == without_repeats(rows, 35)
+
+    samples = [b"a bc defghijklmnopqrstuvwxyz  12345678 123456789 x", b"abcdefgh", b"abcdefgh ", b" abcdefghijklmnop q", b"a" * 17]
+    whole = [common.word_hashes(s, substrings.SYMBOLS).tolist() for s in samples]
+    monkeypatch.setattr(common, "_tables", {})
+    monkeypatch.setattr(common, "SLICE_BYTES", 8)
+    assert [common.word_hashes(s, substrings.SYMBOLS).tolist() for s in samples] == whole
+    assert [len(w) for w in whole] == [len(s.split()) for s in samples]
+
+
 def test_fm_index_counts_patterns():
     rng = np.random.default_rng(0)
     texts = [rng.integers(0, 4, n).astype(np.int64) for n in (50, 1, 80, 20)]
@@ -196,6 +211,17 @@ def test_main_text_of_held_out_pages(spark):
     assert [r.text for r in html_text.extract_main_text(rows).orderBy("page_id").collect()] == ["A & B\n\nOne two. Three, four.\n\nFive", "", ""]
 
 
+def test_open_heads_and_self_closed_drawings_hide_no_text():
+    texts = lambda html: [t for t in html_text.PageTree(html).texts if t]
+    for start in ("<head><title>T</title><body>", "<head><title>T</title>", "<head><meta charset=utf-8><noscript>n<body>", "<head><head><style>s</style></head>", "<head><noscript>n</head>"):
+        assert texts(f"<html>{start}<p>One two.</p><div>Three</div>") == ["One two.", "Three"]
+    assert texts("<head><title>T</title>Plain text") == ["Plain text"]
+    assert texts("<head><template><body><p>no</template></head><p>yes") == ["yes"]
+    for drawing in ("<svg/>", '<svg width="1" />', "<math/>", "<svg><svg/><text>no</text></svg>"):
+        assert texts(f"<body><p>One</p>{drawing}<p>Two</p>") == ["One", "Two"]
+        assert texts(f"<head>{drawing}<p>Two</p>") == ["Two"]
+
+
 def test_archives_round_trip_and_salvage(spark, scratch_dir):
     payloads = [b"x" * 500, b"", "é WARC/1.1\r\n\r\n".encode(), bytes(range(256))]
     rows = [(f"urn:x:{i}", "http://a/ b", p, hashlib.sha256(p).hexdigest(), "urn:x:0" if i == 9 else None) for i, p in enumerate(payloads)]
@@ -211,17 +237,6 @@ def test_archives_round_trip_and_salvage(spark, scratch_dir):
     broken = zipped[0] + zipped[1][:-6] + b"??????" + zipped[2]
     assert [r["kind"] for r in warc.salvage(broken)] == ["record", "gap", "record"]
 
-def test_open_heads_and_self_closed_drawings_hide_no_text():
-    texts = lambda html: [t for t in html_text.PageTree(html).texts if t]
-    for start in ("<head><title>T</title><body>", "<head><title>T</title>", "<head><meta charset=utf-8><noscript>n<body>", "<head><head><style>s</style></head>", "<head><noscript>n</head>"):
-        assert texts(f"<html>{start}<p>One two.</p><div>Three</div>") == ["One two.", "Three"]
-    assert texts("<head><title>T</title>Plain text") == ["Plain text"]
-    assert texts("<head><template><body><p>no</template></head><p>yes") == ["yes"]
-    for drawing in ("<svg/>", '<svg width="1" />', "<math/>", "<svg><svg/><text>no</text></svg>"):
-        assert texts(f"<body><p>One</p>{drawing}<p>Two</p>") == ["One", "Two"]
-        assert texts(f"<head>{drawing}<p>Two</p>") == ["Two"]
-
-
 
 def test_shards_are_even_and_random(spark):
     rows = spark.range(1000).selectExpr("id", "NULL AS shard", "1 AS same").repartition(7)
@@ -236,6 +251,16 @@ def test_shards_are_even_and_random(spark):
     assert abs(np.mean(draws) - 4 * 6 / 11) < 0.06 and set(draws) == {0, 1, 2, 3, 4}
 
 
+def test_shards_hold_whole_documents(spark, docs, scratch_dir):
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    places = queries.sharded_documents(spark, scratch_dir)
+    shards = spark.read.parquet(*places.inputFiles())
+    assert Counter(map(tuple, shards.select(docs.columns).collect())) == Counter(map(tuple, docs.collect()))
+    listed = Counter((r.doc_id, r.size, r.text_crc32, r.shard, r.slot) for r in places.collect())
+    text = lambda r: (r.text or "").encode()
+    assert listed == Counter((r.doc_id, len(text(r)) + 1, zlib.crc32(text(r)), r.shard, r.slot) for r in shards.collect())
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = np.round(rng.normal(size=(400, 40)), 2)
@@ -250,13 +275,3 @@ def test_top_k_matches_brute_force(spark):
         best = [i for i in np.lexsort((np.arange(400), -scores)) if i != q][:5]
         expected |= {(q, rank, int(i), int(scores[i])) for rank, i in enumerate(best, 1)}
     assert {tuple(r) for r in found} == expected
-def test_shards_hold_whole_documents(spark, docs, scratch_dir):
-    docs.write.parquet(f"{scratch_dir}/documents.parquet")
-    places = queries.sharded_documents(spark, scratch_dir)
-    shards = spark.read.parquet(*places.inputFiles())
-    assert Counter(map(tuple, shards.select(docs.columns).collect())) == Counter(map(tuple, docs.collect()))
-    listed = Counter((r.doc_id, r.size, r.text_crc32, r.shard, r.slot) for r in places.collect())
-    text = lambda r: (r.text or "").encode()
-    assert listed == Counter((r.doc_id, len(text(r)) + 1, zlib.crc32(text(r)), r.shard, r.slot) for r in shards.collect())
-
-
