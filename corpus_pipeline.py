@@ -16,9 +16,13 @@ from stakelake.llm.common import saved
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a recognisable language: null and empty texts and those without letters.
 
-    The languages are learned from the labelled documents themselves.
+    The languages are learned from the labelled documents themselves. If no document with letters has
+    a label, there is none to learn, and every document with letters stays.
     """
-    judged = language.identify_language(docs, language.labelled_samples(docs))
+    samples = language.labelled_samples(docs)
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = language.identify_language(docs, samples)
     return judged.where(F.col("lang_pred") != language.UNKNOWN).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 

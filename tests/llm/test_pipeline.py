@@ -24,3 +24,12 @@ def test_stages(spark, scratch_dir, rows):
     assert left == ([[3, 4, 5, 6], [3, 5, 6], [3, 6], [3, 6]] if rows == "odd" else [[], [], [], []])
     packed = corpus_pipeline.run(spark, scratch_dir)
     assert sorted({r.doc_id for r in packed.collect()}) == left[-1]
+
+
+def test_documents_without_any_label_stay(spark, scratch_dir):
+    texts = [None, "", "42", "a short text", "Été"]
+    for lang in (None, "en"):  # the label of the text without letters
+        rows = [(i, t, lang if t == "42" else None) for i, t in enumerate(texts)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+        kept = corpus_pipeline.keep_known_languages(spark, docs, scratch_dir)
+        assert sorted(map(tuple, kept.collect())) == rows[3:]
