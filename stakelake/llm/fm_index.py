@@ -28,14 +28,16 @@ class FMIndex:
     """The Burrows-Wheeler transform of some texts in a wavelet matrix of packed bits.
 
     `texts` is one array of 64-bit words, `sizes` the length of each text. Patterns of up to `depth`
-    words can be counted.
+    words can be counted. A text counts as often as its weight says, by default once.
     """
 
-    def __init__(self, texts: np.ndarray, sizes: np.ndarray, depth: int):
+    def __init__(self, texts: np.ndarray, sizes: np.ndarray, depth: int, weights: np.ndarray | None = None):
         self.words, codes = np.unique(texts, return_inverse=True)
         ends = np.cumsum(sizes)
         codes = np.insert(codes + 1, ends, 0)  # 0 parts texts
         order = sorted_suffixes(codes, depth)
+        weights = np.ones(len(sizes), np.int64) if weights is None else weights
+        self.weight = np.concatenate(([0], np.cumsum(np.repeat(weights, sizes + 1)[order])))
         last = codes[order - 1]
         count = np.bincount(codes, minlength=len(self.words) + 1)
         self.levels = []
@@ -78,7 +80,7 @@ class FMIndex:
             low, high = both[: len(code)], both[len(code) :]
             keep = (code > 0) & (high > low)
             alive, low, high = alive[keep], low[keep], high[keep]
-            length[alive], times[alive] = step, high - low
+            length[alive], times[alive] = step, self.weight[high] - self.weight[low]
             if not alive.size:
                 break
         return length, times

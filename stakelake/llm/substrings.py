@@ -3,7 +3,8 @@
 A window is a run of `window` consecutive words. Each window belongs to its smallest `GRAM`-word
 hash, so equal windows belong together wherever they stand, and neighbouring windows mostly share
 one and form a stretch. Stretches whose hash occurs once in the corpus are done: none of their
-windows is repeated. Of the others, each different stretch goes once to the shard of its hash.
+windows is repeated. Of the others, each different stretch goes once to the shard of its hash, with
+its number of occurrences as weight.
 There a compressed FM-index is built over the shard's stretches, and a backward search gives the
 matching statistics of each stretch. Windows matched in full more than once are repeated.
 
@@ -70,35 +71,35 @@ def _list_stretches(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _read_stretches(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
-    """The words of the wanted stretches, as hashes; `wanted` names one place where each occurs."""
+    """The words of the wanted stretches, as hashes; `wanted` names one place and the weight of each."""
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         out = []
         for text, refs in zip(utf8(batch.column(0)), batch.column(1).to_pylist(), strict=True):
             words = word_hashes(text, SYMBOLS).view(np.int64)
             for r in refs:
-                out.append((r["key"], r["content"], words[r["first"] : r["first"] + r["windows"] + window - 1]))
+                out.append((r["key"], r["content"], r["weight"], words[r["first"] : r["first"] + r["windows"] + window - 1]))
         return pa.RecordBatch.from_arrays(
-            [pa.array(x, t) for x, t in zip(zip(*out, strict=True), kinds, strict=True)], ["key", "content", "words"]
+            [pa.array(x, t) for x, t in zip(zip(*out, strict=True), kinds, strict=True)], ["key", "content", "weight", "words"]
         )
 
-    kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64())]
-    by_row = wanted.groupBy("row", "row2").agg(F.collect_list(F.struct("key", "content", "first", "windows")).alias("refs"))
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
+    by_row = wanted.groupBy("row", "row2").agg(F.collect_list(F.struct("key", "content", "weight", "first", "windows")).alias("refs"))
     return map_arrow(
         docs.join(by_row, ["row", "row2"]).dropDuplicates(["row", "row2"]).select("text", "refs"),
         step,
-        "key long, content long, words array<long>",
+        "key long, content long, weight long, words array<long>",
     )
 
 
 def _count_windows(texts: DataFrame, window: int) -> DataFrame:
-    """Per stretch: how often the corpus's different stretches hold each of its windows."""
+    """Per stretch: how often the corpus holds each of its windows, up to 2."""
     crowd = texts.groupBy("key").agg(F.ceil(F.count("*") / SHARED).cast("int").alias("parts"))
     dealt = (
         texts.join(crowd, "key")
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumn("indexed", F.pmod("content", "parts") == F.col("part"))
-        .select("key", "part", "content", "indexed", "words")
+        .select("key", "part", "content", "indexed", "weight", "words")
     )
 
     def search(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -107,7 +108,7 @@ def _count_windows(texts: DataFrame, window: int) -> DataFrame:
         words = words.chunk(0) if isinstance(words, pa.ChunkedArray) else words
         flat, sizes = words.flatten().to_numpy(), np.diff(words.offsets.to_numpy())
         indexed = table["indexed"].to_numpy()
-        index = FMIndex(flat[np.repeat(indexed, sizes)], sizes[indexed], window)
+        index = FMIndex(flat[np.repeat(indexed, sizes)], sizes[indexed], window, table["weight"].to_numpy()[indexed])
         counts = sizes - window + 1
         starts = np.repeat(np.cumsum(sizes) - sizes - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
         length, times = index.matches(flat, starts + window, window)
@@ -166,26 +167,20 @@ def remove_repeated_sequences(
     every = saved(_list_stretches(rows, window), "stretches")
     shared = (
         every.groupBy("key")
-        .agg(F.count("*").alias("n"), (F.max("recurs") | (F.min("content") != F.max("content"))).alias("mixed"))
-        .where("n > 1 OR mixed")
-        .drop("n")
+        .agg(F.count("*").alias("n"), F.max("recurs").alias("recurs"))
+        .where("n > 1 OR recurs")
+        .select("key")
     )
     met = saved(every.join(shared, "key"), "shared-stretches")
-    mixed = met.where("mixed")
     place = F.struct("row", "row2", "first", "windows")
-    different = mixed.groupBy("key", "content").agg(F.count("*").alias("n"), F.min(place).alias("at"))
-    words = saved(_read_stretches(rows, different.select("key", "content", "at.*"), window), "stretch-words")
-    again = different.where("n > 1").select("key", "content", F.lit(True).alias("copied"))
-    times = _count_windows(words, window).join(again, ["key", "content"], "left")
-    # Runs of repeated windows within each stretch, as (first, last).
-    repeated = F.expr("filter(sequence(0, size(times) - 1), k -> copied OR times[k] > 1)")
-    judged = saved(times.withColumn("hits", repeated).where("size(hits) > 0").select("key", "content", "hits"), "repeated-windows")
-    found = (
-        mixed.join(judged, ["key", "content"])
-        .select("row", "row2", F.transform("hits", lambda k: k + F.col("first")).alias("windows"))
-        .unionByName(
-            met.where("NOT mixed").select("row", "row2", F.expr("sequence(first, first + windows - 1)").alias("windows"))
-        )
+    different = met.groupBy("key", "content").agg(F.count("*").alias("weight"), F.min(place).alias("at"))
+    words = saved(_read_stretches(rows, different.select("key", "content", "weight", "at.*"), window), "stretch-words")
+    repeated = F.expr("filter(sequence(0, size(times) - 1), k -> times[k] > 1)")
+    judged = saved(
+        _count_windows(words, window).select("key", "content", repeated.alias("hits")).where("size(hits) > 0"), "repeated-windows"
+    )
+    found = met.join(judged, ["key", "content"]).select(
+        "row", "row2", F.transform("hits", lambda k: k + F.col("first")).alias("windows")
     )
     by_row = found.groupBy("row", "row2").agg(F.flatten(F.collect_list("windows")).alias("windows"))
 

@@ -113,6 +113,8 @@ def test_fm_index_counts_patterns():
         n = length[end]
         assert n == 0 or held(stream[end - n : end]) == times[end]
         assert n == 8 or n == end or held(stream[end - n - 1 : end]) == 0
+    weighted = FMIndex(np.array([1, 2, 3, 2, 3, 2, 3]), np.array([3, 4]), 2, np.array([5, 1]))
+    assert [x.tolist() for x in weighted.matches(np.array([2, 3, 1, 2]), np.array([2, 4]), 2)] == [[2, 2], [7, 5]]
 
 
 def test_near_duplicates_match_brute_force(docs):
