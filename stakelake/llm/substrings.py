@@ -8,8 +8,8 @@ its number of occurrences as weight.
 There a compressed FM-index is built over the shard's stretches, and a backward search gives the
 matching statistics of each stretch. Windows matched in full more than once are repeated.
 
-A hash that many different stretches share is split: its stretches are dealt over several indexes,
-all of them are searched for in each, and the counts are added up.
+Where many different stretches share a hash, their windows part ways: each different window is a text
+of its own, weighted in the same way, and goes to the shard of its own words.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from stakelake.llm.fm_index import FMIndex
 
 #: Words hashed together to find the shard of a window; shorter repeated lines crowd no shard.
 GRAM = 16
-#: Words of the texts in one index, about, and stretches of one hash that share an index.
+#: Words of the texts in one index, about, and most stretches of one hash that stay whole.
 INDEX_WORDS, SHARED = 1 << 18, 1000
 #: Every byte but ASCII white space belongs to words.
 SYMBOLS = np.array([0 if b == 32 or 9 <= b <= 13 else b + 1 for b in range(256)], np.uint64)
@@ -92,60 +92,76 @@ def _read_stretches(docs: DataFrame, wanted: DataFrame, window: int) -> DataFram
     )
 
 
-def _count_windows(texts: DataFrame, window: int) -> DataFrame:
-    """Per stretch: how often the corpus holds each of its windows, up to 2."""
-    crowd = texts.groupBy("key").agg(F.ceil(F.count("*") / SHARED).cast("int").alias("parts"))
-    dealt = (
-        texts.join(crowd, "key")
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumn("indexed", F.pmod("content", "parts") == F.col("part"))
-        .select("key", "part", "content", "indexed", "weight", "words")
+def _single_windows(texts: DataFrame, window: int) -> DataFrame:
+    """Each window of some stretches: its place `k` there, its words and their hash."""
+    return (
+        texts.withColumn("k", F.explode(F.sequence(F.lit(0), F.size("words") - window)))
+        .withColumn("words", F.slice("words", F.col("k") + 1, window))
+        .withColumn("same", F.xxhash64("words"))
     )
 
+
+def _deal(whole: DataFrame, crowded: DataFrame, window: int) -> DataFrame:
+    """The texts to index. Those of one `shard` hold all there is of their windows."""
+    single = _single_windows(crowded, window).groupBy("key", "same", "words").agg(F.sum("weight").alias("weight"))
+    return whole.select(F.col("key").alias("shard"), "key", "content", F.lit(False).alias("single"), "weight", "words").unionByName(
+        single.select(F.col("same").alias("shard"), "key", F.col("same").alias("content"), F.lit(True).alias("single"), "weight", "words")
+    )
+
+
+def _find_repeated(texts: DataFrame, window: int) -> DataFrame:
+    """Per stretch: which of its windows the corpus holds more than once."""
+    crowds = texts.groupBy("key").count().where(F.col("count") > SHARED).select("key")
+    crowded = texts.join(crowds, "key")
+
     def search(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(rows).combine_chunks()
         words = table["words"].combine_chunks()
         words = words.chunk(0) if isinstance(words, pa.ChunkedArray) else words
         flat, sizes = words.flatten().to_numpy(), np.diff(words.offsets.to_numpy())
-        indexed = table["indexed"].to_numpy()
-        index = FMIndex(flat[np.repeat(indexed, sizes)], sizes[indexed], window, table["weight"].to_numpy()[indexed])
+        index = FMIndex(flat, sizes, window, table["weight"].to_numpy())
         counts = sizes - window + 1
         starts = np.repeat(np.cumsum(sizes) - sizes - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
         length, times = index.matches(flat, starts + window, window)
-        times = np.minimum(np.where(length == window, times, 0), 2).astype(np.int32)
-        return pa.RecordBatch.from_arrays(
-            [
-                table["key"].combine_chunks(),
-                table["content"].combine_chunks(),
-                pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(counts))).astype(np.int32), times),
-            ],
-            ["key", "content", "times"],
+        repeated = (length == window) & (times > 1)
+        before = np.concatenate(([0], np.cumsum(repeated)))[np.concatenate(([0], np.cumsum(counts)))]
+        places = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        hits = pa.ListArray.from_arrays(before.astype(np.int32), places[repeated].astype(np.int32))
+        found = pa.RecordBatch.from_arrays(
+            [*(table[c].combine_chunks() for c in ("key", "content", "single")), hits], ["key", "content", "single", "hits"]
         )
+        return found.filter(pa.array(np.diff(before) > 0))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, last = [], 0, None
+        held, size = [], 0
         for batch in portions(batches):
-            keys, parts = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            starts = np.flatnonzero((np.diff(keys) != 0) | (np.diff(parts) != 0)) + 1
-            for start, stop in zip([0, *starts], [*starts, len(keys)], strict=True):
-                group = keys[start], parts[start]
-                # Parts of one hash search for the same stretches, so none may see another's texts.
-                if held and group != last and (size > INDEX_WORDS or group[0] == last[0]):
-                    yield search(held)
-                    held, size = [], 0
-                held.append(batch.slice(start, stop - start))
-                size += held[-1].nbytes // 8
-                last = group
+            if held and size > INDEX_WORDS:
+                here = batch.column(0).to_numpy() == held[-1].column(0)[-1].as_py()
+                cut = int(here.sum()) if here[0] else 0
+                if cut < batch.num_rows:  # the last shard is complete
+                    yield search([*held, batch.slice(0, cut)])
+                    held, size, batch = [], 0, batch.slice(cut)
+            held.append(batch)
+            size += batch.nbytes // 8
         if held:
             yield search(held)
 
-    counted = (
-        dealt.repartition("key", "part").sortWithinPartitions("key", "part").mapInArrow(run, "key long, content long, times array<int>")
+    found = saved(
+        _deal(texts.join(crowds, "key", "left_anti"), crowded, window)
+        .repartition("shard")
+        .sortWithinPartitions("shard")
+        .mapInArrow(run, "key long, content long, single boolean, hits array<int>"),
+        "repeated-windows",
     )
-    add = lambda a, b: F.when(F.size(a) == 0, b).otherwise(F.zip_with(a, b, lambda x, y: x + y))
-    return counted.groupBy("key", "content").agg(F.collect_list("times").alias("all")).select(
-        "key", "content", F.aggregate("all", F.array().cast("array<int>"), add).alias("times")
+    again = found.where("single").select("key", F.col("content").alias("same"))
+    of_crowded = (
+        _single_windows(crowded, window)
+        .select("key", "content", "k", "same")
+        .join(again, ["key", "same"])
+        .groupBy("key", "content")
+        .agg(F.collect_list("k").alias("hits"))
     )
+    return found.where("NOT single").select("key", "content", "hits").unionByName(of_crowded)
 
 
 def remove_repeated_sequences(
@@ -175,10 +191,7 @@ def remove_repeated_sequences(
     place = F.struct("row", "row2", "first", "windows")
     different = met.groupBy("key", "content").agg(F.count("*").alias("weight"), F.min(place).alias("at"))
     words = saved(_read_stretches(rows, different.select("key", "content", "weight", "at.*"), window), "stretch-words")
-    repeated = F.expr("filter(sequence(0, size(times) - 1), k -> times[k] > 1)")
-    judged = saved(
-        _count_windows(words, window).select("key", "content", repeated.alias("hits")).where("size(hits) > 0"), "repeated-windows"
-    )
+    judged = saved(_find_repeated(words, window), "judged-stretches")
     found = met.join(judged, ["key", "content"]).select(
         "row", "row2", F.transform("hits", lambda k: k + F.col("first")).alias("windows")
     )

@@ -87,6 +87,15 @@ def test_crowded_line_keeps_its_clean_neighbours(spark, monkeypatch):
     assert sorted(map(tuple, found)) == without_repeats(rows, 20)
 
 
+def test_crowded_stretches_are_not_multiplied(spark):
+    line = list(range(16))
+    rows = [(1, i, 1, [100 + i, *line, 200 + i % 2]) for i in range(50)]
+    texts = spark.createDataFrame(rows, "key long, content long, weight long, words array<long>")
+    dealt = substrings._deal(texts.limit(0), texts, 17).collect()
+    assert Counter(r.weight for r in dealt) == {1: 50, 25: 2}
+    assert len({r.shard for r in dealt}) == 52
+
+
 def test_words_longer_than_a_slice_count_once(spark, monkeypatch):
     long = "漢字" * 200_000  # 1.2 MB without white space
     texts = [f"{prose(random.Random(8), 30)} {long} {prose(random.Random(9), 40)}"] * 2
