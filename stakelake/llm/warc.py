@@ -2,7 +2,8 @@
 
 The reader checks each record as it goes: that its member unpacks, its header is whole, its length
 fits and its digest is right. After a failed check it searches for the next valid gzip member or
-version line, goes on from there, and reports the bytes in between as a gap.
+version line, goes on from there, and reports the bytes in between as a gap. Members with several
+records are searched in the same way once unpacked.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ GZIP = b"\x1f\x8b\x08"
 PIECE = 1 << 16
 #: An empty gzip member. Spark's text writer puts it between records, where unpackers pass over it.
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
-_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+_LINE = re.compile(rb"WARC/1\.[01]\r\n")
+_START = re.compile(rb"\x1f\x8b\x08|" + _LINE.pattern)
 _RECORDS = (
     "kind string, path string, offset long, length long, record_type string, record_id string, "
     "refers_to string, target_uri string, payload_digest string, payload_bytes long, payload binary, reason string"
@@ -92,7 +94,7 @@ def _unpack(data: bytes, at: int) -> tuple[bytes, int]:
 def _parse(data: bytes, at: int) -> tuple[dict, int]:
     """The record at a position, and where it ends; ValueError if a check fails."""
     head_end = data.find(b"\r\n\r\n", at)
-    if not re.compile(rb"WARC/1\.[01]\r\n").match(data, at) or head_end < 0:
+    if not _LINE.match(data, at) or head_end < 0:
         raise ValueError("no complete record header")
     lines = re.sub(rb"\r\n[ \t]+", b" ", data[at:head_end]).decode("utf-8", "replace").split("\r\n")[1:]
     fields = {name.strip().lower(): value.strip() for name, _, value in (x.partition(":") for x in lines)}
@@ -124,31 +126,44 @@ def _parse(data: bytes, at: int) -> tuple[dict, int]:
     }, stop + 4
 
 
-def salvage(data: bytes) -> Iterator[dict]:
-    """The records of an archive file, and a row for each gap of bytes that hold no valid record."""
+def _salvage_member(data: bytes, at: int) -> tuple[list[dict], int]:
+    """The records and gaps in the gzip member at a position, and where it ends; ValueError if it
+    holds no valid record. The reason of a gap tells its place in the unpacked bytes."""
+    inside, end = _unpack(data, at)
+    found = list(salvage(inside, packed=False))
+    gaps = [row for row in found if row["kind"] == "gap"]
+    if gaps and len(gaps) == len(found):
+        raise ValueError(gaps[0]["reason"])
+    for gap in gaps:
+        gap["reason"] += f", in unpacked bytes {gap['offset']} to {gap['offset'] + gap['length']}"
+    return found, end
+
+
+def salvage(data: bytes, packed: bool = True) -> Iterator[dict]:
+    """The records of an archive file, and a row for each gap of bytes that hold no valid record.
+
+    Offset and length are those in the file: in gzip members, those of the member. Without `packed`,
+    no gzip members are looked for.
+    """
     at, bad, reason = 0, None, None
     while at < len(data):
         try:
-            if data.startswith(GZIP, at):
-                inside, end = _unpack(data, at)
-                found, inner = [], 0
-                while inner < len(inside):
-                    row, inner = _parse(inside, inner)
-                    found.append(row)
+            if packed and data.startswith(GZIP, at):
+                found, end = _salvage_member(data, at)
             else:
                 row, end = _parse(data, at)
-                found = [row]
+                found = [{"kind": "record", **row}]
         except (ValueError, zlib.error) as error:
             if bad is None:
                 bad, reason = at, str(error)
-            following = _START.search(data, at + 1)
+            following = (_START if packed else _LINE).search(data, at + 1)
             at = following.start() if following else len(data)
             continue
         if bad is not None:
             yield {"kind": "gap", "offset": bad, "length": at - bad, "reason": reason}
             bad = None
         for row in found:
-            yield {"kind": "record", "offset": at, "length": end - at, **row}
+            yield row | {"offset": at, "length": end - at}
         at = end
     if bad is not None:
         yield {"kind": "gap", "offset": bad, "length": len(data) - bad, "reason": reason}

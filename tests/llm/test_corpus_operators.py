@@ -1,5 +1,6 @@
 """The corpus operators against brute force on small made-up rows, odd ones included."""
 
+import gzip
 import hashlib
 import os
 import random
@@ -249,6 +250,18 @@ def test_archives_round_trip_and_salvage(spark, scratch_dir):
     assert [r["kind"] for r in warc.salvage(broken)] == ["record", "gap", "record"]
 
 
+def test_records_around_damage_in_one_member_are_kept():
+    plain = [warc.record(f"urn:{i}", "u", b"payload %d" % i, "", "2000-01-01T00:00:00Z", None) for i in range(4)]
+    whole = gzip.compress(b"".join(plain).replace(b"payload 1", b"damaged 1"))  # deliberately damaged for the test
+    found = list(warc.salvage(whole + gzip.compress(plain[0])))
+    assert [r.get("record_id") for r in found] == ["urn:0", None, "urn:2", "urn:3", "urn:0"]
+    start = len(plain[0])
+    assert found[1] == {
+        "kind": "gap", "offset": 0, "length": len(whole),
+        "reason": f"block digest differs, in unpacked bytes {start} to {start + len(plain[1])}",
+    }
+
+
 def test_shards_are_even_and_random(spark):
     rows = spark.range(1000).selectExpr("id", "NULL AS shard", "1 AS same").repartition(7)
     found = sharding.shuffle_into_shards(rows, 8, seed=5).collect()
