@@ -27,10 +27,10 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `PORTION_BYTES`, so that a step's arrays stay small."""
+def portions(batches: Iterator[pa.RecordBatch], size: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `size` bytes, so that a step's arrays stay small."""
     for batch in batches:
-        rows = max(1, batch.num_rows * PORTION_BYTES // max(1, batch.nbytes))
+        rows = max(1, batch.num_rows * size // max(1, batch.nbytes))
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
 

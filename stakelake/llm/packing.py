@@ -10,104 +10,24 @@ whose lengths are powers of two. So no sequence needs padding.
 
 from __future__ import annotations
 
-import json
 import os
-import re
-import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.models import BPE
 
 from stakelake.llm.common import portions, saved
+from stakelake.llm.encoding import ENCODED_BYTES, word_encoder
 
-#: Distinct words, and distinct chunks of text, whose ids a task remembers.
-REMEMBERED = 1 << 18
-#: Texts whose new words are encoded in one call.
-TOGETHER = 128
 #: Tokens of output that a task gathers before it hands them on.
 HANDED_ON = 1 << 21
 #: Sequence ids of a partition start at its number times this.
 IDS_EACH = 1 << 36
 
 
-#: Texts in which parting at letters could change the ids: apostrophes (contractions are words of
-#: their own), capitals whose lower case depends on their place, separators that not every pattern
-#: counts as white space, and special tokens.
-_DELICATE = re.compile("['\u0130\u03a3\x1c-\x1f]|<\\|")
-_RUNS = re.compile(r"[^\W\d_]+|(?:[^\w\s]|[\d_])+")
-
-
-#: Byte-level models write printable Latin-1 bytes as themselves and the others from U+0100 on.
-_PLAIN = {*range(33, 127), *range(161, 173), *range(174, 256)}
-BYTE_LETTERS = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if b not in _PLAIN)}
-
-
-class WordEncoder:
-    """Encodes texts word by word and remembers each word's ids.
-
-    This gives the ids of the whole text for byte-level BPE tokenizers that put text in lower case, drop white
-    space and never join what white space parts or letters with other characters.
-    """
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        model = json.loads(definition)["model"]
-        merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
-        # The words are remembered here, so the model need not remember them as well.
-        self.tokenizer.model = BPE(model["vocab"], merges, cache_capacity=0, end_of_word_suffix=model["end_of_word_suffix"])
-        self.bytes = [i.to_bytes(4, "little") for i in range(max(model["vocab"].values()) + 1)]
-        self.known: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}  # what white space parts
-
-    def _learn(self, words: set[str]) -> None:
-        merge, others = self.tokenizer.model.tokenize, []
-        for word in words:
-            if word.isalpha() and word.islower() and max(word) < "\u0250":  # a word of Latin letters
-                letters = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
-                self.known[word] = b"".join([self.bytes[token.id] for token in merge(letters)])
-            else:
-                others.append(word)
-        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-
-    def __call__(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text, as little-endian unsigned 32-bit integers."""
-        for at in range(0, len(texts), TOGETHER):
-            chunks = [t.replace("\n", " ").split(" ") for t in texts[at : at + TOGETHER]]
-            if len(self.chunks) > REMEMBERED:
-                self.chunks.clear()
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            new = list(set().union(*chunks).difference(self.chunks))
-            parted = [self._parts(c) for c in new]
-            if words := set().union(*parted).difference(self.known):
-                self._learn(words)
-            for chunk, parts in zip(new, parted, strict=True):
-                self.chunks[chunk] = b"".join([self.known[p] for p in parts])
-            for own in chunks:
-                yield b"".join(map(self.chunks.__getitem__, own))
-
-    def _parts(self, chunk: str) -> list[str]:
-        if chunk.isalpha() and chunk.islower():
-            return [chunk]
-        if _DELICATE.search(chunk) or not unicodedata.is_normalized("NFC", chunk):
-            return [chunk]
-        return _RUNS.findall(chunk.lower())
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> WordEncoder:
-    """One encoder for all tasks of a worker process."""
-    return WordEncoder(definition)
-
-
 class OpenWindows:
     """A fixed number of sequences being filled, and the complete ones."""
 
@@ -144,7 +64,7 @@ def _pack_partitions(docs: DataFrame, definition: str, end_id: int, length: int,
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = _encoder(definition), OpenWindows(length, windows)
+        encode, packer = word_encoder(definition), OpenWindows(length, windows)
         tokens: dict[int, tuple] = {}  # by running number: doc id, ids, tokens not yet handed on
         sequence, number, waiting = TaskContext.get().partitionId() * IDS_EACH, 0, 0
 
@@ -166,11 +86,10 @@ def _pack_partitions(docs: DataFrame, definition: str, end_id: int, length: int,
                 [pa.array(x, t) for x, t in zip(zip(*out, strict=True), kinds, strict=True)], names
             )
 
-        for batch in portions(batches):
+        for batch in portions(batches, ENCODED_BYTES):
             doc_ids = batch.column(0).to_pylist()
             kinds = [batch.schema.types[0], *[pa.int64()] * 5, pa.bool_(), pa.binary()]
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for doc_id, ids in zip(doc_ids, encode(texts), strict=True):
+            for doc_id, ids in zip(doc_ids, encode(batch.column(1)), strict=True):
                 ids += end
                 tokens[number] = doc_id, ids, len(ids) // 4
                 packer.place(0, len(ids) // 4, number)
@@ -269,7 +188,7 @@ def pack_documents(
     (the piece's tokens, little-endian unsigned 32-bit). A null or empty text is the end id alone,
     repeated rows are packed once each, other columns are ignored, and no rows give no pieces.
     `tokenizer_file` is a `tokenizers` JSON file, by default word_bpe_49k.json in TOKENIZER_DIR, of
-    the kind that `WordEncoder` describes.
+    the kind that `encoding.WordEncoder` describes.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:

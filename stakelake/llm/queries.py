@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakelake.llm import decontamination, html_text, language, packing, secrets, sharding, simhash, substrings, topk, warc
+from stakelake.llm import decontamination, filter_audit, html_text, language, packing, secrets, sharding, simhash, substrings, topk, warc, whole_packing
 from stakelake.llm.common import saved
 from stakelake.runtime import fresh_dir
 
@@ -116,3 +116,16 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def whole_packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document lies if none is cut needlessly and the sequences are as few as can be found."""
+    pieces = whole_packing.pack_whole_documents(table(spark, tables_dir, "documents"))
+    return pieces.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each quality filter removes at each place of each order, by language."""
+    return filter_audit.audit_filters(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))

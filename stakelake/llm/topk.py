@@ -44,13 +44,14 @@ def top_of_cell(
     return out
 
 
-def quantize(vectors: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
-    """Ids and vectors of floor(scale * x); those that are null or hold nulls, NaN or infinities go."""
+def quantize(vectors: DataFrame, id_col: str, vector_col: str, scale: int, *others: str) -> DataFrame:
+    """Ids, other columns and vectors of floor(scale * x); vectors that are null or hold nulls, NaN or infinities go."""
     usable = F.forall(
         vector_col, lambda x: F.coalesce(F.abs(x.cast("double")) < F.lit(float("inf")), F.lit(False)) & ~F.isnan(x)
     )
     return vectors.where(F.col(id_col).isNotNull() & usable).select(
         F.col(id_col).cast("long").alias("vec_id"),
+        *others,
         F.transform(vector_col, lambda x: F.floor(F.lit(scale) * x.cast("double"))).alias("vector"),
     )
 
