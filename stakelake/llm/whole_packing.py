@@ -21,9 +21,6 @@ from stakelake.llm.bin_completion import Filling, pack_sizes
 from stakelake.llm.common import portions, saved
 from stakelake.llm.encoding import ENCODED_BYTES, word_encoder
 
-#: Rows of the table of places that are broadcast at most; a longer one is joined by a shuffle.
-BROADCAST_PLACES = 1 << 20
-
 
 def _cut_documents(docs: DataFrame, definition: str, end_id: int, length: int) -> DataFrame:
     """The pieces of all documents, each with its number among the task's pieces of its length."""
@@ -129,12 +126,11 @@ def pack_whole_documents(
     of_length = [0] * (length + 1)
     for size, n in counts.groupBy("length").agg(F.sum("n")).collect():  # at most `length` rows
         of_length[size] = n
-    found = saved(_places_of_tasks(counts, places(pack_sizes(of_length, length, effort))), "places")
-    if found.count() <= BROADCAST_PLACES:
-        found = F.broadcast(found)
+    found = _places_of_tasks(counts, places(pack_sizes(of_length, length, effort)))
     nth = F.col("number") - F.col("first")
     return (
-        pieces.join(found, ["part", "length"])
+        # The places grow with the tasks. They are the side to hash, so the tokens need no sorting.
+        pieces.join(found.hint("shuffle_hash"), ["part", "length"])
         .where("number >= first AND number < stop")
         .select(
             "doc_id", "piece", "start", "length",

@@ -4,7 +4,6 @@ import os
 import random
 
 import numpy as np
-import pytest
 from tokenizers import Tokenizer
 
 from stakelake.llm import whole_packing
@@ -47,9 +46,7 @@ def test_small_packings_are_optimal():
     assert improved
 
 
-@pytest.mark.parametrize("broadcast", [0, 1 << 20])
-def test_every_token_has_its_place(spark, monkeypatch, broadcast):
-    monkeypatch.setattr(whole_packing, "BROADCAST_PLACES", broadcast)
+def test_every_token_has_its_place(spark):
     rng = random.Random(2)
     words = "the quick brown fox jumps over a lazy dog".split()
     texts = [" ".join(rng.choices(words, k=rng.randint(1, 90))) for _ in range(60)]
