@@ -8,9 +8,13 @@ of one bin, and so many bins are filled alike.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 
+#: Of the partial packings that the search meets, one in so many is finished by best fit.
+FINISHED_EVERY = 16
+
 Filling = tuple[tuple[int, int], ...]
 
 
@@ -125,11 +129,11 @@ def _branches(counts: list[int], capacity: int, waste: int) -> Iterator[tuple[Fi
             yield filling, 1
 
 
-def pack_sizes(counts: list[int], capacity: int, effort: int = 2000) -> list[tuple[Filling, int]]:
+def pack_sizes(counts: list[int], capacity: int, effort: int = 5000) -> list[tuple[Filling, int]]:
     """Pack `counts[size]` items of each size up to `capacity` into bins, as few as can be found.
 
     The best-fit packing is the first incumbent. While it has more bins than the lower bound, the search
-    completes bins around the largest item left, finishes each partial packing by best fit, and gives up
+    completes bins around the largest item left, finishes partial packings by best fit, and gives up
     branches that waste more than a better packing may. It ends with a proven optimum, or with the incumbent
     after `effort` completed bins.
     """
@@ -137,19 +141,20 @@ def pack_sizes(counts: list[int], capacity: int, effort: int = 2000) -> list[tup
     volume = sum(s * n for s, n in enumerate(counts))
     best = best_fit(counts, capacity)
     fewest, bound = number(best), least_bins(np.array(counts, np.int64), capacity)
-    # Of each level: items left, packing so far, its bins, what they waste, branches still to try.
-    spare = (fewest - 1) * capacity - volume
-    levels = [(counts, [], 0, 0, _branches(counts, capacity, spare))] if fewest > bound else []
+    # Of each level: items left, packing so far, its bins, what they waste, branches tried. Only the last level
+    # holds its branches; on the way back they are made again.
+    levels = [[counts, [], 0, 0, 0]] if fewest > bound else []
+    branches = None
     while levels and fewest > bound and effort:
-        counts, packing, bins, wasted, branches = levels[-1]
+        counts, packing, bins, wasted, tried = levels[-1]
         spare = (fewest - 1) * capacity - volume - wasted
+        branches = branches or islice(_branches(counts, capacity, spare), tried, None)
         filling, alike = next(branches, (None, 0))
-        if filling is None:
-            levels.pop()
-            continue
-        free = capacity - sum(s * n for s, n in filling)
-        if free > spare:  # the next ones waste as much or more
+        levels[-1][-1] += 1
+        free = capacity - sum(s * n for s, n in filling or ())
+        if filling is None or free > spare:  # the next ones waste as much or more
             levels.pop()
+            branches = None
             continue
         if free * alike > spare:
             continue
@@ -158,10 +163,11 @@ def pack_sizes(counts: list[int], capacity: int, effort: int = 2000) -> list[tup
         for size, copies in filling:
             left[size] -= copies * alike
         packing, bins = [*packing, (filling, alike)], bins + alike
-        rest = best_fit(left, capacity)
-        if bins + number(rest) < fewest:
-            best, fewest = packing + rest, bins + number(rest)
+        if effort % FINISHED_EVERY == 0 or not any(left):
+            rest = best_fit(left, capacity)
+            if bins + number(rest) < fewest:
+                best, fewest = packing + rest, bins + number(rest)
         if bins + least_bins(np.array(left, np.int64), capacity) < fewest and any(left):
-            wasted += free * alike
-            levels.append((left, packing, bins, wasted, _branches(left, capacity, (fewest - 1) * capacity - volume - wasted)))
+            levels.append([left, packing, bins, wasted + free * alike, 0])
+            branches = None
     return best

@@ -98,7 +98,7 @@ def pack_whole_documents(
     tokenizer_file: str | None = None,
     end_id: int = 1,
     length: int = 4096,
-    effort: int = 2000,
+    effort: int = 5000,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
