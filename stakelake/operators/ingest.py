@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stakelake.functions.keys import row_hash
 from stakelake.functions.time import utc_date
-from stakelake.schema import LAKE_COLUMNS, RAW_COLUMNS, ROW_KEY_PARTS
+from stakelake.schema import LAKE_COLUMNS, RAW_COLUMNS, ROW_KEY_PARTS, lake_schema, raw_schema
 
 
 def add_calendar_columns(df: DataFrame, ts_col: str = "ts") -> DataFrame:
@@ -19,8 +19,12 @@ def add_calendar_columns(df: DataFrame, ts_col: str = "ts") -> DataFrame:
 
 
 def add_row_hash(df: DataFrame, key_cols=ROW_KEY_PARTS, ts_col: str = "ts") -> DataFrame:
-    """Add `unique_hash`: hex SHA-256 of the key columns joined by '|' (NULL parts skipped)."""
-    return df.withColumn("unique_hash", row_hash(*key_cols, ts_col=ts_col))
+    """Add `unique_hash`: hex SHA-256 of the key columns joined by '|' (NULL parts skipped).
+
+    A key part `ts` means the event time, whatever its column is called.
+    """
+    parts = [ts_col if c == "ts" else c for c in key_cols]
+    return df.withColumn("unique_hash", row_hash(*parts, ts_col=ts_col))
 
 
 def to_lake_rows(source: DataFrame, key_cols=ROW_KEY_PARTS, ts_col: str = "ts") -> DataFrame:
@@ -39,16 +43,17 @@ def keyed_lake_rows(source: DataFrame, key_cols=ROW_KEY_PARTS, ts_col: str = "ts
     a key with more than one variant is a conflict. The output is partitioned
     by `unique_hash`, which is what the merge joins on.
     """
-    keyed = add_row_hash(source.select(*RAW_COLUMNS), key_cols, ts_col)
+    columns = raw_schema(ts_col).names
+    keyed = add_row_hash(source.select(*columns), key_cols, ts_col)
     grouped = keyed.groupBy("unique_hash").agg(
-        F.collect_set(F.struct(*RAW_COLUMNS)).alias("_rows")
+        F.collect_set(F.struct(*columns)).alias("_rows")
     )
     rows = grouped.select(
         "unique_hash",
         F.size("_rows").alias("key_variants"),
         F.explode("_rows").alias("_r"),
     ).select("_r.*", "unique_hash", "key_variants")
-    return add_calendar_columns(rows, ts_col).select(*LAKE_COLUMNS, "key_variants")
+    return add_calendar_columns(rows, ts_col).select(*lake_schema(ts_col).names, "key_variants")
 
 
 def row_keys(raw: DataFrame, key_cols=ROW_KEY_PARTS, ts_col: str = "ts") -> DataFrame:
@@ -113,11 +118,6 @@ def upsert_coalesce(new: DataFrame, old: DataFrame, key: str = "unique_hash",
     )
 
 
-def order_by_era_ts(df: DataFrame, ts_col: str = "ts") -> DataFrame:
-    """Rows ordered by era, then event time, ascending."""
-    return df.orderBy("era", ts_col)
-
-
 def revision_audit(new: DataFrame, old: DataFrame, key: str = "unique_hash",
                    columns=tuple(RAW_COLUMNS)) -> DataFrame:
     """For keys in both extracts: which columns a re-extract changes, and which it sends as NULL.

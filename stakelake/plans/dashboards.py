@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stakelake.operators import reports
-from stakelake.sources.lake import materialize_table
+from stakelake.sources.versions import materialize_table
 
 SUMMARY_SCHEMA = T.StructType(
     [
@@ -30,16 +30,13 @@ SUMMARY_SCHEMA = T.StructType(
 def _write_all(spark: SparkSession, outputs: dict[str, DataFrame], out_dir: str) -> DataFrame:
     rows = []
     for name, df in outputs.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        materialize_table(spark, df, path)
+        path = materialize_table(spark, df, f"{out_dir.rstrip('/')}/{name}")
         rows.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
 def _slice(spark: SparkSession, rows: DataFrame, out_dir: str) -> DataFrame:
-    path = f"{out_dir.rstrip('/')}/_mart_slice"
-    materialize_table(spark, rows, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(materialize_table(spark, rows, f"{out_dir.rstrip('/')}/mart_slice"))
 
 
 def refresh_leaderboard(spark: SparkSession, mart: DataFrame, start: dt.date | None,

@@ -42,8 +42,8 @@ from stakelake.operators.validators import (
     validator_metrics_normalized as _normalized,
 )
 from stakelake.plans.ingest import first_load, incremental_ingest, source_window
-from stakelake.plans.mart import refresh_mart_months, store_mart
-from stakelake.plans.replay import replay_load_requests as _replay
+from stakelake.plans.mart import publish_mart_versions as _publish_versions, refresh_mart_months, store_mart
+from stakelake.plans.replay import replay_load_requests as _replay, replay_with_recovery
 from stakelake.runtime import fresh_dir
 from stakelake.schema import RAW_COLUMNS
 from stakelake.sources.extract import extract_date_window as _extract
@@ -51,9 +51,9 @@ from stakelake.sources.lake import (
     lake_has_data,
     lake_scan,
     lake_scan_window as _scan_window,
-    materialize_table,
 )
 from stakelake.sources.tables import read_stakings, read_table
+from stakelake.sources.versions import materialize_table
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,6 +162,30 @@ def replay_load_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _replayed_lake(spark, tables_dir)[1]
 
 
+def recover_failed_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill in history request by request, setting aside rows that collide; one row per attempt."""
+    work = fresh_dir(spark, "backfill")
+    return replay_with_recovery(
+        spark,
+        read_table(spark, tables_dir, "backfill_requests"),
+        lambda name: read_stakings(spark, tables_dir, name),
+        f"{work}/lake",
+        f"{work}/quarantine",
+    )
+
+
+def publish_mart_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every load request and publish the mart after each that changed the lake; one row per version."""
+    work = fresh_dir(spark, "versions")
+    return _publish_versions(
+        spark,
+        read_table(spark, tables_dir, "load_requests"),
+        lambda name: read_stakings(spark, tables_dir, name),
+        f"{work}/lake",
+        f"{work}/mart",
+    )
+
+
 def build_mart_from_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the load requests, then build and store the mart from the resulting lake."""
     lake, _ = _replayed_lake(spark, tables_dir)
@@ -224,12 +248,12 @@ def quarantine_invalid_records(spark: SparkSession, tables_dir: str) -> DataFram
     raw = _raw(spark, tables_dir)
     bad = _quarantine(raw)
     work = fresh_dir(spark, "quarantine")
-    materialize_table(spark, bad, f"{work}/quarantine")
+    stored = materialize_table(spark, bad, f"{work}/quarantine")
     # Every copy of a quarantined row is in the quarantine, so the multiset
     # difference keeps exactly the loadable rows.
-    kept = raw.exceptAll(spark.read.parquet(f"{work}/quarantine").select(*RAW_COLUMNS))
+    kept = raw.exceptAll(spark.read.parquet(stored).select(*RAW_COLUMNS))
     first_load(spark, kept, f"{work}/lake")
-    return spark.read.parquet(f"{work}/quarantine")
+    return spark.read.parquet(stored)
 
 
 # Dashboards over the mart -----------------------------------------------------

@@ -24,7 +24,7 @@ from stakelake.operators.ingest import (
 )
 from stakelake.operators.records import distinct_records
 from stakelake.runtime import HadoopFS, shared_root
-from stakelake.schema import LAKE_COLUMNS, LAKE_SCHEMA, ROW_KEY_PARTS
+from stakelake.schema import ROW_KEY_PARTS, lake_schema
 from stakelake.functions.time import window_instants
 from stakelake.sources.extract import extract_date_window
 from stakelake.sources.lake import (
@@ -45,6 +45,13 @@ class KeyConflictError(RuntimeError):
     """Two different source rows share one lake row key."""
 
 
+def conflicting_rows(source: DataFrame, start: dt.date, end: dt.date, ts_col: str = "ts",
+                     key_cols=ROW_KEY_PARTS) -> DataFrame:
+    """The distinct rows of a window that share their row key with a different one, as lake rows."""
+    window = extract_date_window(conform_to_raw(source, ts_col), start, end, ts_col)
+    return keyed_lake_rows(window, key_cols, ts_col).where("key_variants > 1").drop("key_variants")
+
+
 @dataclass
 class IngestResult:
     """Outcome of one window: action, rows in the touched months, lake size, both fingerprints."""
@@ -64,25 +71,23 @@ class IngestResult:
         )
 
 
-def _fingerprint(df: DataFrame) -> tuple:
-    row = window_fingerprint(df).first()
+def _fingerprint(df: DataFrame, ts_col: str) -> tuple:
+    row = window_fingerprint(df, ts_col).first()
     return (row["max_ts"], row["min_ts"], int(row["num_records"]))
 
 
-def _profile(rows: DataFrame, with_keys: bool) -> tuple[tuple, set, int]:
-    """One job: fingerprint, the distinct (year, month) and, optionally, the most variants of a key."""
-    aggs = [
-        F.max("ts").alias("max_ts"),
-        F.min("ts").alias("min_ts"),
+def _profile(rows: DataFrame, ts_col: str) -> tuple[tuple, set, int]:
+    """One job: fingerprint, the distinct (year, month) and the most variants of a key."""
+    row = rows.agg(
+        F.max(ts_col).alias("max_ts"),
+        F.min(ts_col).alias("min_ts"),
         F.count(F.lit(1)).alias("n"),
         F.collect_set(F.col("year") * 100 + F.col("month")).alias("ym"),
-    ]
-    if with_keys:
-        aggs.append(F.max("key_variants").alias("most"))
-    row = rows.agg(*aggs).first()
+        F.max("key_variants").alias("most"),
+    ).first()
     fingerprint = (row["max_ts"], row["min_ts"], int(row["n"] or 0))
     months = {(c // 100, c % 100) for c in (row["ym"] or [])}
-    return fingerprint, months, int(row["most"] or 0) if with_keys else 0
+    return fingerprint, months, int(row["most"] or 0)
 
 
 def _lake_profile(spark, lake, start, end, incoming_months, inside, ts_col):
@@ -95,7 +100,7 @@ def _lake_profile(spark, lake, start, end, incoming_months, inside, ts_col):
         y, m = (y + 1, 1) if m == 12 else (y, m + 1)
     codes = sorted(yy * 100 + mm for yy, mm in incoming_months) or [-1]
     code = F.col("year") * 100 + F.col("month")
-    row = lake_scan_months(spark, lake, set(span) | set(incoming_months)).agg(
+    row = lake_scan_months(spark, lake, set(span) | set(incoming_months), ts_col).agg(
         F.max(F.when(inside, F.col(ts_col))).alias("max_ts"),
         F.min(F.when(inside, F.col(ts_col))).alias("min_ts"),
         F.count_if(inside).alias("n"),
@@ -107,10 +112,8 @@ def _lake_profile(spark, lake, start, end, incoming_months, inside, ts_col):
     return fingerprint, months, int(row["replaced"] or 0)
 
 
-def _count_months(spark: SparkSession, lake: str, months) -> int:
-    if not months:
-        return 0
-    return lake_scan_months(spark, lake, months).count()
+def _count_months(spark: SparkSession, lake: str, months, ts_col: str) -> int:
+    return lake_scan_months(spark, lake, months, ts_col).count() if months else 0
 
 
 def incremental_ingest(
@@ -122,6 +125,7 @@ def incremental_ingest(
     ts_col: str = "ts",
     key_cols=ROW_KEY_PARTS,
     force: bool = False,
+    without_conflicts: bool = False,
     record_to: str | None = None,
     record_fields: dict | None = None,
     lake_rows: int | None = None,
@@ -129,7 +133,10 @@ def incremental_ingest(
     """Load or merge one inclusive date window of `source` into the lake at `lake`.
 
     action is 'rejected' (start after end), 'skipped' (fingerprints equal and
-    not forced), 'loaded' (the lake held no rows) or 'merged'. `lake_rows`,
+    not forced), 'loaded' (the lake held no rows) or 'merged'. `ts_col` names
+    the event time in the source and in the lake. Different rows with one row
+    key raise KeyConflictError and leave the lake as it was, or stay out of it
+    with `without_conflicts`. `lake_rows`,
     when known (e.g. from the previous run's result), saves counting the
     whole lake. When `record_to` is given, the result is written there as
     JSON exactly when the months are published, so a restart never sees
@@ -137,7 +144,7 @@ def incremental_ingest(
     """
     shared_root(spark)
     recover_lake(spark, lake)
-    fs = HadoopFS(spark, lake)
+    fs, whole_lake = HadoopFS(spark, lake), lambda: lake_scan(spark, lake, lake_schema(ts_col))
 
     def finish(res: IngestResult) -> IngestResult:
         # Published runs wrote their record together with their months.
@@ -146,18 +153,21 @@ def incremental_ingest(
         return res
 
     if start > end:
-        total = lake_rows if lake_rows is not None else lake_scan(spark, lake).count()
+        total = lake_rows if lake_rows is not None else whole_lake().count()
         return finish(IngestResult("rejected", 0, total, (), ()))
-    window = extract_date_window(conform_to_raw(source), start, end, ts_col)
+    window = extract_date_window(conform_to_raw(source, ts_col), start, end, ts_col)
     if not force and lake_has_data(spark, lake):
         # Most scheduled runs find nothing new; they read only the record keys and times.
-        found = _fingerprint(distinct_records(window, [ts_col]))
-        known = _fingerprint(lake_scan_window(spark, lake, start, end, ts_col))
+        found = _fingerprint(distinct_records(window, [ts_col]), ts_col)
+        known = _fingerprint(lake_scan_window(spark, lake, start, end, ts_col), ts_col)
         if found == known:
-            total = lake_rows if lake_rows is not None else lake_scan(spark, lake).count()
+            total = lake_rows if lake_rows is not None else whole_lake().count()
             return finish(IngestResult("skipped", 0, total, found, known))
     # The source is immutable, so a lost cached block is simply recomputed from it.
-    incoming = keyed_lake_rows(window, key_cols, ts_col).persist(StorageLevel.MEMORY_AND_DISK)
+    incoming = keyed_lake_rows(window, key_cols, ts_col)
+    if without_conflicts:
+        incoming = incoming.where("key_variants = 1")
+    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return finish(_ingest(spark, incoming, lake, start, end, ts_col, force,
                               record_to, record_fields, lake_rows))
@@ -167,15 +177,15 @@ def incremental_ingest(
 
 def _ingest(spark, incoming, lake, start, end, ts_col, force, record_to, record_fields,
             lake_rows=None):
-    src_fp, incoming_months, most = _profile(incoming, with_keys=True)
-    has_lake = lake_has_data(spark, lake)
+    src_fp, incoming_months, most = _profile(incoming, ts_col)
+    has_lake, schema = lake_has_data(spark, lake), lake_schema(ts_col)
     lo, hi = window_instants(start, end)
     inside = (F.col(ts_col) >= F.lit(lo)) & (F.col(ts_col) < F.lit(hi))
     if has_lake:
         lake_fp, window_months, replaced = _lake_profile(
             spark, lake, start, end, incoming_months, inside, ts_col
         )
-        lake_total = lake_rows if lake_rows is not None else lake_scan(spark, lake).count()
+        lake_total = lake_rows if lake_rows is not None else lake_scan(spark, lake, schema).count()
     else:
         lake_fp, window_months, replaced, lake_total = (None, None, 0), set(), 0, 0
     if not force and src_fp == lake_fp:
@@ -186,22 +196,22 @@ def _ingest(spark, incoming, lake, start, end, ts_col, force, record_to, record_
     other_months = window_months - incoming_months
     action = "merged" if has_lake else "loaded"
     if not incoming_months:
-        written = _count_months(spark, lake, other_months)
+        written = _count_months(spark, lake, other_months, ts_col)
         return IngestResult(action, written, lake_total, src_fp, lake_fp)
     if has_lake:
-        current = lake_scan_months(spark, lake, incoming_months)
+        current = lake_scan_months(spark, lake, incoming_months, ts_col)
         # The key includes ts, so only lake rows inside the window can match an
         # incoming row; the rest of each month passes through without a shuffle.
-        result_rows = upsert_coalesce(incoming, current.where(inside)).select(*LAKE_COLUMNS).unionByName(
+        result_rows = upsert_coalesce(incoming, current.where(inside), columns=schema.names).unionByName(
             current.where(~inside | F.col(ts_col).isNull())
         )
     else:
-        result_rows = incoming.select(*LAKE_COLUMNS)
-    run = stage_months(spark, result_rows, lake)
-    staged = spark.read.schema(LAKE_SCHEMA).parquet(staged_path(lake, run)).count()
+        result_rows = incoming.select(*schema.names)
+    run = stage_months(spark, result_rows, lake, ts_col=ts_col)
+    staged = spark.read.schema(schema).parquet(staged_path(lake, run)).count()
     res = IngestResult(
         action,
-        staged + _count_months(spark, lake, other_months),
+        staged + _count_months(spark, lake, other_months, ts_col),
         lake_total - replaced + staged,
         src_fp,
         lake_fp,
@@ -223,7 +233,7 @@ def first_load(spark: SparkSession, source: DataFrame, lake: str, ts_col: str =
     """Load every row of `source` into the lake; a re-run on an unchanged lake is skipped."""
     bounds = source.agg(F.min(ts_col).alias("lo"), F.max(ts_col).alias("hi")).first()
     if bounds["lo"] is None:
-        return IngestResult("skipped", 0, lake_scan(spark, lake).count(), (), ())
+        return IngestResult("skipped", 0, lake_scan(spark, lake, lake_schema(ts_col)).count(), (), ())
     start, end = _utc_day(bounds["lo"]), _utc_day(bounds["hi"])
     return incremental_ingest(spark, source, lake, start, end, ts_col, key_cols)
 

@@ -49,7 +49,6 @@ RAW_FIELDS = [
     ("pv", T.StringType()),
 ]
 RAW_COLUMNS = [name for name, _ in RAW_FIELDS]
-RAW_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in RAW_FIELDS])
 
 DERIVED_FIELDS = [
     ("year", T.IntegerType()),
@@ -57,10 +56,21 @@ DERIVED_FIELDS = [
     ("date", T.DateType()),
     ("unique_hash", T.StringType()),
 ]
-LAKE_COLUMNS = RAW_COLUMNS + [name for name, _ in DERIVED_FIELDS]
-LAKE_SCHEMA = T.StructType(
-    [T.StructField(n, t, True) for n, t in RAW_FIELDS + DERIVED_FIELDS]
-)
+
+
+def raw_schema(ts_col: str = "ts") -> T.StructType:
+    """The 30 source columns, for exports that name the event time `ts_col`."""
+    return T.StructType([T.StructField(ts_col if n == "ts" else n, t, True) for n, t in RAW_FIELDS])
+
+
+def lake_schema(ts_col: str = "ts") -> T.StructType:
+    """The source columns and the derived ones of a lake whose event time is named `ts_col`."""
+    return T.StructType(raw_schema(ts_col).fields + [T.StructField(n, t, True) for n, t in DERIVED_FIELDS])
+
+
+RAW_SCHEMA = raw_schema()
+LAKE_SCHEMA = lake_schema()
+LAKE_COLUMNS = LAKE_SCHEMA.names
 PARTITION_COLUMNS = ("year", "month")
 
 # The six validator measures copied from ErasStakers rows into the mart.

@@ -11,9 +11,9 @@ from stakelake.sources.lake import (
     lake_scan_glob,
     publish_months,
     lake_write_partitioned,
-    materialize_table,
     recover_lake,
 )
+from stakelake.sources.versions import current_folder, materialize_table
 
 __all__ = [
     "read_table",
@@ -30,6 +30,7 @@ __all__ = [
     "lake_scan_glob",
     "publish_months",
     "lake_write_partitioned",
+    "current_folder",
     "materialize_table",
     "recover_lake",
 ]

@@ -4,9 +4,10 @@ Layout: `<lake>/year=Y/month=M/*.parquet`. Writers never touch live months
 while computing: a job first writes its complete result under
 `<lake>/_staging/<run>/` (hidden from readers by the leading underscore),
 marks it ready, and only then swaps each touched month into place, moving the
-old month aside under `_trash/<run>/` until the swap is done. A run
-interrupted before the ready mark leaves the lake as it was; one interrupted
-during the swap is rolled forward by `recover_lake` on the next run.
+old month aside under `_replaced/<run>/`. A run interrupted before the ready
+mark leaves the lake as it was; one interrupted during the swap is rolled
+forward by `recover_lake` on the next run. Replaced months and what stopped
+runs left under `_staging/` are kept for whoever looks after the storage.
 """
 
 from __future__ import annotations
@@ -20,10 +21,11 @@ from pyspark.sql import functions as F
 
 from stakelake.functions.time import window_instants
 from stakelake.runtime import HadoopFS, parquet_micros
-from stakelake.schema import LAKE_COLUMNS, LAKE_SCHEMA, PARTITION_COLUMNS
+from stakelake.schema import LAKE_COLUMNS, LAKE_SCHEMA, PARTITION_COLUMNS, lake_schema
 
 STAGING = "_staging"
-TRASH = "_trash"
+REPLACED = "_replaced"
+FINISHED = "_finished"
 READY = "_READY"
 
 
@@ -39,11 +41,6 @@ def lake_scan(spark: SparkSession, path: str, schema=LAKE_SCHEMA) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def month_code(year="year", month="month"):
-    """year * 100 + month, the partition predicate's key."""
-    return F.col(year) * 100 + F.col(month)
-
-
 def lake_scan_window(spark: SparkSession, path: str, start: dt.date, end: dt.date,
                      ts_col: str = "ts") -> DataFrame:
     """Lake rows whose UTC date of ts lies in [start, end].
@@ -57,12 +54,12 @@ def lake_scan_window(spark: SparkSession, path: str, start: dt.date, end: dt.dat
         months.append((y, m))
         y, m = (y + 1, 1) if m == 12 else (y, m + 1)
     lo, hi = window_instants(start, end)
-    return lake_scan_months(spark, path, months).where(
+    return lake_scan_months(spark, path, months, ts_col).where(
         (F.col(ts_col) >= F.lit(lo)) & (F.col(ts_col) < F.lit(hi))
     )
 
 
-def lake_scan_months(spark: SparkSession, path: str, months) -> DataFrame:
+def lake_scan_months(spark: SparkSession, path: str, months, ts_col: str = "ts") -> DataFrame:
     """Lake rows of the given (year, month) partitions only.
 
     The month folders are opened directly (with the lake as base path), so
@@ -75,13 +72,14 @@ def lake_scan_months(spark: SparkSession, path: str, months) -> DataFrame:
         for y, m in sorted({(int(y), int(m)) for y, m in months})
         if fs.has_data_files(f"{root}/year={y}/month={m}")
     ]
+    schema = lake_schema(ts_col)
     if not folders:
-        return spark.createDataFrame([], LAKE_SCHEMA)
+        return spark.createDataFrame([], schema)
     return (
-        spark.read.schema(LAKE_SCHEMA)
+        spark.read.schema(schema)
         .option("basePath", root)
         .parquet(*folders)
-        .select(*LAKE_SCHEMA.fieldNames())
+        .select(*schema.names)
     )
 
 
@@ -90,9 +88,14 @@ def lake_scan_merged_schema(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", True).parquet(path)
 
 
-def lake_scan_glob(spark: SparkSession, pattern: str, base_path: str) -> DataFrame:
-    """Expose the files matching a glob (e.g. `<lake>/*/*/*.parquet`) with partition columns."""
-    return spark.read.option("basePath", base_path).parquet(pattern)
+def lake_scan_glob(spark: SparkSession, pattern: str, base_path: str, schema=None) -> DataFrame:
+    """Expose the files matching a glob (e.g. `<lake>/*/*/*.parquet`) with partition columns.
+
+    The columns are those of one of the files, or those of `schema`: then files may have different
+    columns, what a file lacks is NULL in its rows, and no file is opened to find that out.
+    """
+    reader = spark.read.option("basePath", base_path)
+    return (reader.schema(schema) if schema else reader).parquet(pattern)
 
 
 def _months_under(fs: HadoopFS, root: str) -> list[tuple[str, str]]:
@@ -107,51 +110,44 @@ def _months_under(fs: HadoopFS, root: str) -> list[tuple[str, str]]:
 
 def _roll_forward(fs: HadoopFS, table: str, run: str) -> None:
     staged = f"{table}/{STAGING}/{run}"
-    trash = f"{table}/{TRASH}/{run}"
+    replaced = f"{table}/{REPLACED}/{run}"
     marker = json.loads(fs.read_text(f"{staged}/{READY}") or "{}")
     for y, m in _months_under(fs, staged):
         dst = f"{table}/{y}/{m}"
         if fs.exists(dst):
-            fs.rename(dst, f"{trash}/{y}/{m}")
+            fs.rename(dst, f"{replaced}/{y}/{m}")
         fs.rename(f"{staged}/{y}/{m}", dst)
     if marker.get("record_to"):
         # The run's outcome becomes visible only together with its data.
         fs.write_text(marker["record_to"], marker.get("record", ""))
-    fs.delete(trash)
-    fs.delete(staged)
+    fs.rename(staged, f"{table}/{FINISHED}/{run}")
 
 
 def recover_lake(spark: SparkSession, table: str) -> None:
-    """Finish swaps of ready staged runs; drop staged runs that never became ready."""
+    """Finish swaps of ready staged runs; runs that never became ready have no effect."""
     fs = HadoopFS(spark, table)
     for run in fs.children(f"{table}/{STAGING}"):
-        staged = f"{table}/{STAGING}/{run}"
-        if fs.exists(f"{staged}/{READY}"):
+        if fs.exists(f"{table}/{STAGING}/{run}/{READY}"):
             _roll_forward(fs, table, run)
-        else:
-            fs.delete(staged)
-    for run in fs.children(f"{table}/{TRASH}"):
-        if not fs.exists(f"{table}/{STAGING}/{run}"):
-            fs.delete(f"{table}/{TRASH}/{run}")
 
 
-def in_time_order(df: DataFrame, partition_by=PARTITION_COLUMNS) -> DataFrame:
+def in_time_order(df: DataFrame, partition_by=PARTITION_COLUMNS, ts_col: str = "ts") -> DataFrame:
     """Rows dealt to tasks by time and sorted.
 
     Each month then gets a few files however many shuffle partitions there are, and each file and
     row group covers a short time, so later time-range scans skip most of a month.
     """
-    order = [c for c in (*partition_by, "era", "ts") if c in df.columns]
+    order = [c for c in (*partition_by, "era", ts_col) if c in df.columns]
     return df.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def stage_months(spark: SparkSession, df: DataFrame, table: str,
-                 partition_by=PARTITION_COLUMNS) -> str:
+                 partition_by=PARTITION_COLUMNS, ts_col: str = "ts") -> str:
     """Write df, partitioned by month, to a new staged run of `table` (not yet ready)."""
     run = uuid.uuid4().hex
     staged = f"{table}/{STAGING}/{run}"
     with parquet_micros(spark):
-        in_time_order(df, partition_by).write.partitionBy(*partition_by).parquet(staged)
+        in_time_order(df, partition_by, ts_col).write.partitionBy(*partition_by).parquet(staged)
     return run
 
 
@@ -201,27 +197,3 @@ def lake_write_partitioned(spark: SparkSession, df: DataFrame, path: str) -> lis
     complete result is staged; all other months are left as they are.
     """
     return publish_months(spark, df.select(*LAKE_COLUMNS), path)
-
-
-def materialize_table(spark: SparkSession, df: DataFrame, path: str, partition_by=()) -> None:
-    """Fully replace a stored table with df's rows, publishing only a complete result."""
-    fs = HadoopFS(spark, path)
-    run = uuid.uuid4().hex
-    parent = path.rstrip("/").rsplit("/", 1)[0]
-    name = path.rstrip("/").rsplit("/", 1)[1]
-    staged = f"{parent}/.{name}.next-{run}"
-    old = f"{parent}/.{name}.old-{run}"
-    writer = df.write
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    with parquet_micros(spark):
-        writer.parquet(staged)
-    if fs.exists(path):
-        fs.rename(path, old)
-    fs.rename(staged, path)
-    fs.delete(old)
-
-
-def lake_columns(df: DataFrame) -> DataFrame:
-    """The 34 lake columns in lake order."""
-    return df.select(*LAKE_COLUMNS)

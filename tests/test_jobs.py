@@ -11,6 +11,7 @@ from stakelake.plans.dashboards import refresh_leaderboard, refresh_validator_st
 from stakelake.plans.mart import refresh_mart_months, store_mart
 from stakelake.plans.replay import replay_load_requests
 from stakelake.sources.lake import lake_scan, lake_scan_glob
+from stakelake.sources.versions import current_folder
 from tests.compare import assert_same_spark_rows
 from tests.fixtures import TS100, TS101, raw_df, two_eras_rows
 
@@ -54,7 +55,7 @@ def test_stored_mart_refreshes_by_month(spark, raw, scratch_dir):
     lake, target = f"{scratch_dir}/lake", f"{scratch_dir}/mart"
     incremental_ingest(spark, raw, lake, dt.date(2024, 3, 1), dt.date(2024, 4, 30))
     assert_same_spark_rows(store_mart(spark, lake_scan(spark, lake), target), build_mart(raw))
-    march = f"{target}/year=2024/month=3"
+    march = f"{current_folder(spark, target)}/year=2024/month=3"
     before = {f: os.path.getmtime(f"{march}/{f}") for f in os.listdir(march)}
     # A made-up late correction of era 101 (April) merged into the lake.
     fix = [dict(r, validator_staking_rewards=50.0) for r in two_eras_rows()

@@ -3,11 +3,12 @@
 import datetime as dt
 import hashlib
 import math
+from collections import Counter
 
 import pandas as pd
 import pytest
 
-from stakelake.plans.replay import replay_load_requests
+from stakelake.plans.replay import replay_load_requests, replay_with_recovery
 from stakelake.schema import RAW_COLUMNS
 from stakelake.sources.lake import lake_scan
 from stakelake.sources.tables import read_stakings, read_table
@@ -40,8 +41,9 @@ def load(tables, name):
     return df
 
 
-def simulate(tables):
-    requests = pd.read_parquet(f"{tables}/load_requests.parquet").sort_values(["requested_at", "request_id"])
+def simulate(tables, schedule="load_requests"):
+    """One tuple per attempt: request, attempt, action, colliding rows, rows written, lake rows."""
+    requests = pd.read_parquet(f"{tables}/{schedule}.parquet").sort_values(["requested_at", "request_id"])
     sources = {}
     lake = {}  # key -> row dict
     out = []
@@ -50,7 +52,7 @@ def simulate(tables):
         start = start.date() if hasattr(start, "date") else start
         end = end.date() if hasattr(end, "date") else end
         if start > end:
-            out.append((rid, "rejected", 0, len(lake)))
+            out.append((rid, 1, "rejected", 0, 0, len(lake)))
             continue
         src = sources.setdefault(req["source_table"], load(tables, req["source_table"]))
         day = src["ts"].map(lambda t: t.tz_convert("UTC").date())
@@ -70,14 +72,15 @@ def simulate(tables):
 
         force = bool(req["force"]) if not missing(req["force"]) else False
         if not force and fp(rows) == fp(existing):
-            out.append((rid, "skipped", 0, len(lake)))
+            out.append((rid, 1, "skipped", 0, 0, len(lake)))
             continue
         action = "merged" if lake else "loaded"
-        keys = {}
-        for r in rows:
-            k = row_key(r)
-            assert k not in keys, "key conflict in the test data"
-            keys[k] = r
+        shared = Counter(map(row_key, rows))
+        aside = sum(n for n in shared.values() if n > 1)
+        if aside:
+            out.append((rid, 1, "failed", aside, 0, len(lake)))
+        rows = [r for r in rows if shared[row_key(r)] == 1]
+        keys = {row_key(r): r for r in rows}
         for k, r in keys.items():
             if k in lake:
                 lake[k] = {c: (r[c] if not missing(r[c]) else lake[k][c]) for c in RAW_COLUMNS}
@@ -86,19 +89,23 @@ def simulate(tables):
         months = {(r["ts"].tz_convert("UTC").year, r["ts"].tz_convert("UTC").month) for r in rows + existing}
         written = sum(1 for r in lake.values()
                       if (r["ts"].tz_convert("UTC").year, r["ts"].tz_convert("UTC").month) in months)
-        out.append((rid, action, written, len(lake)))
+        out.append((rid, 2 if aside else 1, action, 0, written, len(lake)))
     return out, lake
 
 
+@pytest.mark.parametrize("schedule", ["load_requests", "backfill_requests"])
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
-def test_replay_matches_simulation(spark, scratch_dir, dataset):
+def test_replay_matches_simulation(spark, scratch_dir, dataset, schedule):
     tables = f"{data_root()}/{dataset}"
-    expected, lake_rows = simulate(tables)
-    lake = f"{scratch_dir}/lake"
-    got = replay_load_requests(
-        spark, read_table(spark, tables, "load_requests"),
-        lambda name: read_stakings(spark, tables, name), lake,
-    )
+    expected, lake_rows = simulate(tables, schedule)
+    lake, requests = f"{scratch_dir}/lake", read_table(spark, tables, schedule)
+    source = lambda name: read_stakings(spark, tables, name)
+    if schedule == "load_requests":
+        got = replay_load_requests(spark, requests, source, lake)
+        expected = [(rid, action, *rows) for rid, _, action, _, *rows in expected]
+    else:
+        got = replay_with_recovery(spark, requests, source, lake, f"{scratch_dir}/quarantine")
+        assert any(action == "failed" for _, _, action, *_ in expected)
     assert sorted(map(tuple, got.collect())) == sorted(expected)
     stored = {r["unique_hash"]: r for r in lake_scan(spark, lake).collect()}
     assert set(stored) == set(lake_rows)
