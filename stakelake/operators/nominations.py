@@ -104,7 +104,8 @@ def nominator_target_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def _target_sets(raw: DataFrame) -> DataFrame:
+def target_sets(raw: DataFrame) -> DataFrame:
+    """Per distinct nominator row: nominator, era, ts and its different targets, none NULL."""
     rows = nominator_rows(raw)
     s = F.array_distinct(F.filter(F.coalesce("targets_list", F.array().cast("array<string>")),
                                   lambda x: x.isNotNull()))
@@ -113,7 +114,7 @@ def _target_sets(raw: DataFrame) -> DataFrame:
 
 def nominator_target_churn(raw: DataFrame) -> DataFrame:
     """Targets added, dropped and kept between a nominator's consecutive snapshots."""
-    sets = _target_sets(raw)
+    sets = target_sets(raw)
     w = Window.partitionBy("nominator").orderBy("ts")
     prev = sets.select(
         "*", in_order(F.lag("ts").over(w), w, "nominator").alias("prev_ts"), F.lag("target_set").over(w).alias("prev_set")
@@ -140,7 +141,7 @@ def co_nominated_pairs(raw: DataFrame, k: int = 100) -> DataFrame:
     partially aggregated groupBy and ranked by a distributed top-k.
     """
     sets = (
-        _target_sets(raw)
+        target_sets(raw)
         .select(F.array_sort("target_set").alias("s"))
         .where(F.size("s") > 1)
         .groupBy("s")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stakelake.operators.exposure import backers
 from stakelake.operators.ingest import add_calendar_columns
 from stakelake.operators.records import select_record_kind
-from stakelake.schema import ERAS_STAKERS
+from stakelake.schema import ERAS_STAKERS, VALIDATORS
 
 SNAPSHOT = ["address_ss58", "era", "ts"]
 
@@ -65,3 +65,41 @@ def nominator_payouts(rows: DataFrame) -> DataFrame:
         F.countDistinct("address_ss58").alias("validators"),
         F.sum("reward").alias("reward"),
     )
+
+
+def commission_above_declared(rows: DataFrame) -> DataFrame:
+    """Per payout: the commission taken, the one last declared before it, and what the difference is worth.
+
+    An era pays once, by the validator's latest snapshot in it; two payouts at that time fail the job. In
+    force is the latest declaration up to the payout's time, the highest of several at that time. Payouts and
+    declarations of a validator are laid in one order of time, where each payout looks back to the last
+    declaration, so nothing is matched pair by pair.
+    """
+    validator, commission = F.col("address_ss58").alias("validator"), F.col("validator_commission")
+    paid = select_record_kind(rows, ERAS_STAKERS).where(
+        F.col("validator_staking_rewards").isNotNull() & commission.isNotNull()
+    )
+    at_time = paid.groupBy(validator, "era", "ts").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.first("validator_commission").alias("charged_commission"),
+        F.first("validator_staking_rewards").alias("reward"),
+    )
+    last = F.max(F.struct("ts", "n", "charged_commission", "reward")).alias("last")
+    error = F.raise_error(F.concat(F.lit("two payouts with one ts for "), F.col("validator")))
+    payouts = at_time.groupBy("validator", "era").agg(last).select(
+        "validator", "era", F.when(F.col("last.n") > 1, error).otherwise(F.col("last.ts")).alias("ts"),
+        "last.charged_commission", "last.reward", F.lit(True).alias("is_payout"),
+    )
+    declared = select_record_kind(rows, VALIDATORS).where(commission.isNotNull()).groupBy(validator, "ts").agg(
+        F.max(commission).alias("declared_commission")
+    )
+    notes = declared.select("validator", "ts", F.struct("ts", "declared_commission").alias("declared"), F.lit(False).alias("is_payout"))
+    w = Window.partitionBy("validator").orderBy("ts", "is_payout").rowsBetween(Window.unboundedPreceding, 0)
+    looked_back = payouts.unionByName(notes, allowMissingColumns=True).withColumn(
+        "declared", F.last("declared", ignorenulls=True).over(w)
+    )
+    difference = F.col("charged_commission") - F.col("declared.declared_commission")
+    return looked_back.where("is_payout").select(
+        "validator", "era", "ts", "charged_commission", F.col("declared.ts").alias("declared_ts"),
+        "declared.declared_commission", (difference * F.col("reward")).alias("extra_reward"),
+    )

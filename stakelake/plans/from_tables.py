@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakelake.functions.time import utc_date
-from stakelake.operators import advice, approx, distribution, history, payouts, pools, reports
+from stakelake.operators import advice, approx, distribution, history, lookalikes, payouts, pools, reports, shifts
 from stakelake.operators.exposure import exposure_backer_stakes as _exposure
 from stakelake.operators.ingest import row_keys as _row_keys, window_fingerprint as _fingerprint
 from stakelake.operators.nominations import (
@@ -616,6 +616,26 @@ def backtest_top_yield_picks(spark, tables_dir):
     return advice.backtest_top_yield_picks(_metrics_of(spark, tables_dir))
 
 
+def commission_above_declared(spark, tables_dir):
+    """Per payout: the commission taken against the one last declared, over the lake with late payments."""
+    return payouts.commission_above_declared(merge_revisions_into_lake(spark, tables_dir))
+
+
+def validator_yield_shifts(spark, tables_dir):
+    """Lasting shifts in the yield that validators leave their backers, over old and current exports."""
+    return shifts.validator_yield_shifts(_metrics(staker_rows(unified_stake_rows(spark, tables_dir))))
+
+
+def nominator_lookalikes(spark, tables_dir):
+    """Nominators whose current target lists are equal or nearly equal."""
+    return lookalikes.nominator_lookalikes(_raw(spark, tables_dir))
+
+
+def validator_groups_named_together(spark, tables_dir):
+    """The largest groups of validators that one in a hundred choices name together."""
+    return lookalikes.validator_groups_named_together(_raw(spark, tables_dir))
+
+
 # Consistency across record kinds ----------------------------------------------
 
 def total_stake_reconciliation(spark, tables_dir):

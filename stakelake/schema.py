@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 ERAS_STAKERS = "ErasStakers"
 NOMINATORS = "Nominators"
 POOL_MEMBERS = "PoolMembers"
+VALIDATORS = "Validators"
 
 # The snapshot export promises that rows equal on these columns are copies of
 # one record, so they identify a source record.
