@@ -22,6 +22,16 @@ def labelled_pages(count: int = 400, seed: int = 3) -> list[str]:
     named = lambda tag, names, inner: f'<{tag} {pick(["class", "id"])}="{pick(names.split())}">{inner}</{tag}>'
     either = lambda tag, names, inner: f"<{tag}>{inner}</{tag}>" if rng.random() < 0.7 else named("div", names, inner)
 
+    apart = lambda element: element.replace(">", ' data-main="0">', 1)
+    field = lambda: f"<label>{words(1, 3)}</label>"
+    form = lambda: f"<form>{pick(['', f'<p>{prose()}</p>', f'<h3>{words(1, 4)}</h3><p>{sentence()}</p>'])}{field()}<button>{words(1, 2)}</button></form>"
+    heading = lambda: f"<h{(n := pick('234'))}>{words(1, 3)}</h{n}>"
+    own = lambda: pick([f"<p>{prose()}</p>", prose()])
+    reader = lambda: pick([named(pick(["div", "li", "article"]), "comment comment-body reply", own()), f"<div>{own()}</div>", f"<p>{prose()}</p>"])
+    comments = lambda: named(
+        pick(["div", "section"]), "comments comment-list discussion respond replies", heading() + "".join(reader() for _ in range(rng.randint(1, 6)))
+    )
+
     def body() -> str:
         kinds = [
             lambda: f"<p>{prose()}</p>",
@@ -37,9 +47,12 @@ def labelled_pages(count: int = 400, seed: int = 3) -> list[str]:
             lambda: f"<pre>{words(4, 20)}</pre>",
             lambda: f"<figure><figcaption>{words(3, 9)}</figcaption></figure>",
             lambda: "<table>" + "".join(f"<tr><td>{words(1, 3)}</td><td>{words(1, 3)}</td></tr>" for _ in range(3)) + "</table>",
-            lambda: named("div", "ad ads advert sponsored promo", prose()).replace("<div", '<div data-main="0"', 1),
+            lambda: "<ul>" + "".join(f"<li>{pick([link(), words(2, 9), f'{words(1, 5)} {link()}'])}</li>" for _ in range(rng.randint(2, 5))) + "</ul>",
+            lambda: apart(named("div", "ad ads advert sponsored promo", prose())),
+            lambda: apart(form()),
+            lambda: apart(comments()),
         ]
-        weights = [6, 6, 4, 2, 3, 1, 2, 1, 1, 1, 1, 1, 1, 1]
+        weights = [6, 6, 4, 2, 3, 1, 2, 1, 1, 1, 1, 1, 1, 2, 1, 1, 0.5]
         return f"<h1>{words(2, 9)}</h1>" + "".join(part() for part in rng.choices(kinds, weights, k=rng.randint(1, 14)))
 
     def page() -> str:
@@ -48,12 +61,11 @@ def labelled_pages(count: int = 400, seed: int = 3) -> list[str]:
             either("nav", "nav menu navbar breadcrumb", links()),
             named("div", "ad ads advert sponsored banner-ad promo", prose()),
             named("div", "cookie-notice consent notice newsletter-popup gdpr", f"<p>{prose()}</p><button>{words(1, 2)}</button>"),
-            f"<form>{pick(['', f'<p>{prose()}</p>'])}<label>{words(1, 3)}</label><button>{words(1, 2)}</button></form>",
+            form(),
         ]
-        reader = lambda: named("div", "comment comment-body reply", pick([f"<p>{prose()}</p>", prose()]))
         after = [
-            either("aside", "sidebar side widget related", f"<h3>{words(1, 3)}</h3>" + pick([links(), f"<p>{prose()}</p>"])),
-            named(pick(["div", "section"]), "comments comment-list discussion respond", f"<h3>{words(1, 3)}</h3>" + "".join(reader() for _ in range(rng.randint(1, 6)))),
+            either("aside", "sidebar side widget related", heading() + pick([links(), f"<p>{prose()}</p>"])),
+            comments(),
             named("div", "share social tags related-posts", links()),
             before[2],
         ]
@@ -63,6 +75,9 @@ def labelled_pages(count: int = 400, seed: int = 3) -> list[str]:
             main = f"<main>{main}</main>"
         foot = either("footer", "footer copyright bottom legal", f"&copy; {words(1, 3)} {pick(['', prose(), prose(), links()])}")
         some = lambda parts: "".join(x for x in parts if rng.random() < 0.5)
+        if rng.random() < 0.15:  # a plain page: the text lies in the body itself
+            others = "".join(map(apart, [x for x in [*before, *after, foot] if rng.random() < 0.15]))
+            return f'<html><body data-main="1">{body()}{others}</body></html>'
         return f"<html><body>{some(before)}{main}{some(after)}{foot}</body></html>"
 
     return [page() for _ in range(count)]

@@ -31,6 +31,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Open elements that a start tag closes first, if they are the innermost of their kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 LISTS = frozenset("ul ol dl table tbody thead tfoot".split())
+#: Letters of a name's word that count, so that "comment" and "comments" are the same evidence.
+NAMED = 5
 #: Potentials of kinds of nodes that no labelled page has: mostly as the parent.
 UNSEEN = (0.9, 0.1, 0.1, 0.9)
 _WORD = re.compile(r"[a-z]+")
@@ -70,7 +72,7 @@ class PageTree(HTMLParser):
                     f"in {self.stack[-1][0]}",
                     f"length {min(8, int(math.log2(len(text))))}",
                     f"marks {min(4, marks)}",
-                    f"linked {0 if not linked else 1 if linked < 0.5 else 2}",
+                    f"{self.stack[-1][0]} linked {0 if not linked else 1 if linked < 0.5 else 2}",
                 ],
                 text,
             )
@@ -113,7 +115,8 @@ class PageTree(HTMLParser):
             return
         given = dict(attrs)
         named = set(_WORD.findall(f"{given.get('class') or ''} {given.get('id') or ''} {given.get('role') or ''}".lower()))
-        node = self._node([f"tag {tag}", *(f"name {w}" for w in sorted(named))], None)
+        parts = sorted({w[:NAMED] for w in named})
+        node = self._node([f"tag {tag}", *(f"name {w}" for w in parts)], None)
         if "data-main" in given:
             self.labels[node] = given["data-main"] == "1"
         self.stack.append((tag, node))

@@ -16,6 +16,8 @@ from stakelake.llm.common import saved
 
 #: Rows that one task puts in their final order, about.
 ORDERED_AT_ONCE = 250_000
+#: Partition n draws from the n-th seed after the one given, so a second draw must begin far behind them.
+OTHER_SEEDS = 1 << 40
 #: Standard deviations of a hypergeometric count beyond which no double tells its odds from 0.
 _REACH = 40
 
@@ -65,38 +67,39 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     if shards < 1:
         raise ValueError("shards must be at least 1")
     low_bits = F.lit((1 << 33) - 1)
+    # The rows travel as one column, so their own columns can have any names.
     dealt = saved(
         rows.drop("shard", "slot")
-        .withColumn("_key", F.rand(seed))
-        .sortWithinPartitions("_key")
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_rank", F.monotonically_increasing_id().bitwiseAND(low_bits))
-        .withColumn("_key", F.rand(seed + 1)),
+        .select(F.struct("*").alias("row"))
+        .withColumn("key", F.rand(seed))
+        .sortWithinPartitions("key")
+        .withColumn("part", F.spark_partition_id())
+        .withColumn("rank", F.monotonically_increasing_id().bitwiseAND(low_bits))
+        .withColumn("key", F.rand(seed + OTHER_SEEDS)),
         "dealt",
     )
     # One number per source partition comes to the driver, and one short row for each goes back.
-    sizes = dealt.groupBy("_part").count().orderBy("_part").collect()
+    sizes = dealt.groupBy("part").count().orderBy("part").collect()
     total = sum(r["count"] for r in sizes)
     ends = [
-        (r["_part"], [int(e) for e in np.cumsum(row)])
+        (r["part"], [int(e) for e in np.cumsum(row)])
         for r, row in zip(sizes, communication_matrix([r["count"] for r in sizes], shards, seed), strict=True)
     ]
-    matrix = rows.sparkSession.createDataFrame(ends, "_part int, _ends array<long>")
+    matrix = rows.sparkSession.createDataFrame(ends, "part int, ends array<long>")
     stretches = max(1, -(-total // (shards * ORDERED_AT_ONCE)))
-    placed = dealt.join(F.broadcast(matrix), "_part").withColumns(
+    placed = dealt.join(F.broadcast(matrix), "part").withColumns(
         {
-            "shard": F.size(F.filter("_ends", lambda end: end <= F.col("_rank"))),
-            "_stretch": F.floor(F.col("_key") * stretches).cast("int"),
+            "shard": F.size(F.filter("ends", lambda end: end <= F.col("rank"))),
+            "stretch": F.floor(F.col("key") * stretches).cast("int"),
         }
     )
-    before = Window.partitionBy("shard").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
-    starts = placed.groupBy("shard", "_stretch").count().select(
-        "shard", "_stretch", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start")
+    before = Window.partitionBy("shard").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("shard", "stretch").count().select(
+        "shard", "stretch", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start")
     )
-    order = Window.partitionBy("shard", "_stretch").orderBy("_key", "_part", "_rank")
+    order = Window.partitionBy("shard", "stretch").orderBy("key", "part", "rank")
     return (
-        placed.withColumn("_n", F.row_number().over(order))
-        .join(F.broadcast(starts), ["shard", "_stretch"])
-        .withColumn("slot", F.col("_start") + F.col("_n") - 1)
-        .select(*[F.col(f"`{c}`") for c in rows.drop("shard", "slot").columns], "shard", "slot")
+        placed.withColumn("n", F.row_number().over(order))
+        .join(F.broadcast(starts), ["shard", "stretch"])
+        .select("row.*", "shard", (F.col("start") + F.col("n") - 1).alias("slot"))
     )
