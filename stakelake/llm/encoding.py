@@ -18,9 +18,9 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
 #: Distinct words, and distinct chunks of text, after which a task forgets those that it hasn't used lately.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 17
 #: Bytes of text to encode at once, about: the more, the fewer times a common word is looked up.
-ENCODED_BYTES = 8 << 20
+ENCODED_BYTES = 4 << 20
 #: Chunks of text whose ids are gathered at once.
 GATHERED = 1 << 20
 
