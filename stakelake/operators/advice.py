@@ -31,18 +31,25 @@ def commission_raised_after_nomination(edges: DataFrame, stakings: DataFrame) ->
     histories = by_era.groupBy("validator").agg(
         F.array_sort(F.collect_list(F.struct("era", "commission"))).alias("history")
     )
-    before = F.filter("history", lambda h: h["era"] <= F.col("submitted_in"))
-    based = nominations.join(histories, "validator").withColumn(
-        "base", F.when(F.size(before) > 0, F.element_at(before, -1)).otherwise(F.col("history")[0])
-    )
-    raises = F.filter(
-        "history",
-        lambda h: (h["era"] > F.col("base.era"))
-        & (h["era"] <= F.col("last_era"))
-        & (h["commission"] > F.col("base.commission")),
-    )
+    # One pass: the last entry up to the nomination (or the first) is the base, the first higher one after it the raise.
+    entry = "struct<era: bigint, commission: double>"
+
+    def follow(found, h):
+        is_base = found["base"].isNull() | (h["era"] <= F.col("submitted_in"))
+        is_raise = ~is_base & found["raised"].isNull() & (h["era"] <= F.col("last_era")) & (
+            h["commission"] > found["base"]["commission"]
+        )
+        return F.struct(
+            F.when(is_base, h).otherwise(found["base"]).alias("base"),
+            F.when(is_raise, h).otherwise(found["raised"]).alias("raised"),
+        )
+
+    none = F.lit(None).cast(entry)
+    found = F.aggregate(F.col("history").cast(f"array<{entry}>"), F.struct(none.alias("base"), none.alias("raised")), follow)
     return (
-        based.withColumn("raised", F.get(raises, F.lit(0)))
+        nominations.join(histories, "validator")
+        .withColumn("found", found)
+        .select("*", "found.base", "found.raised")
         .where(F.col("raised").isNotNull())
         .select(
             "nominator",

@@ -96,3 +96,53 @@ def nomination_components(edges: DataFrame) -> DataFrame:
     return labels.join(sizes, [*SNAPSHOT, "component"]).select(
         "node", *SNAPSHOT, "component", "component_size"
     )
+
+
+def validator_nomination_rank(edges: DataFrame, damping: float = 0.85, precision: float = 1e-4) -> DataFrame:
+    """Per target and snapshot: its links and its standing in that snapshot's nomination graph.
+
+    Nominators and targets are nodes that share their score equally among their links, plus an equal base
+    for all; the scores of a snapshot sum to 1. Only the targets' scores are carried from round to round: a
+    round sends them to the nominators and back. As what comes back shrinks by a known factor at least,
+    Chebyshev steps reach the solution in about a third of the rounds of plain repetition. The rounds end when
+    no score changes by more than `precision` of itself.
+    """
+    spark = edges.sparkSession
+    work = fresh_dir(spark, "rank")
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{work}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{work}/{name}")
+
+    links = saved(edges.where("target IS NOT NULL").select(*SNAPSHOT, "nominator", "target").distinct(), "links")
+    count = lambda side: links.groupBy(*SNAPSHOT, side).agg(F.count(F.lit(1)).alias("links"))
+    targets, nominators = count("target"), count("nominator")
+    nodes = targets.select(*SNAPSHOT).unionByName(nominators.select(*SNAPSHOT)).groupBy(*SNAPSHOT)
+    base = nodes.agg(((1 - damping) / F.count(F.lit(1))).alias("base"))  # a row per snapshot
+    start = targets.join(base, SNAPSHOT).select("*", F.col("base").alias("score"), F.col("base").alias("before"))
+    scores = saved(start, "scores-0")
+    givers = saved(nominators.join(base, SNAPSHOT).withColumnRenamed("links", "chosen"), "nominators")
+
+    def passed_on(scores: DataFrame) -> DataFrame:
+        """What each target gets back from its nominators after they got their share of `scores`."""
+        given = links.join(scores.select(*SNAPSHOT, "target", (F.col("score") / F.col("links")).alias("share")), [*SNAPSHOT, "target"])
+        got = given.groupBy(*SNAPSHOT, "nominator").agg(F.sum("share").alias("got")).join(givers, [*SNAPSHOT, "nominator"])
+        part = got.select(*SNAPSHOT, "nominator", ((F.col("base") + damping * F.col("got")) / F.col("chosen")).alias("part"))
+        return links.join(part, [*SNAPSHOT, "nominator"]).groupBy(*SNAPSHOT, "target").agg(F.sum("part").alias("back"))
+
+    most = damping**2  # of a difference that a round leaves
+    spread, step, rounds, change = most / (2 - most), 1.0, 0, 1.0
+    while change > precision:
+        rounds += 1
+        if rounds > 1:
+            step = 1 / (1 - spread**2 * (step / 4 if rounds > 2 else 1 / 2))
+        target = F.col("base") + damping * F.col("back")
+        ahead = 2 / (2 - most) * (target - F.col("score")) + F.col("score") - F.col("before")
+        scores = saved(
+            scores.join(passed_on(scores), [*SNAPSHOT, "target"]).select(
+                *SNAPSHOT, "target", "links", "base", (F.col("before") + step * ahead).alias("score"), F.col("score").alias("before")
+            ),
+            f"scores-{rounds}",
+        )
+        change = scores.agg(F.max(F.abs(F.col("score") - F.col("before")) / F.col("score"))).first()[0] or 0.0
+    return scores.select(F.col("target").alias("validator"), *SNAPSHOT, F.col("links").alias("nominators"), "score")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stakelake.operators.exposure import backers
 from stakelake.operators.ingest import add_calendar_columns
+from stakelake.operators.nominations import nomination_edges
 from stakelake.operators.records import select_record_kind
 from stakelake.schema import ERAS_STAKERS, VALIDATORS
 
@@ -103,3 +104,32 @@ def commission_above_declared(rows: DataFrame) -> DataFrame:
         "validator", "era", "ts", "charged_commission", F.col("declared.ts").alias("declared_ts"),
         "declared.declared_commission", (difference * F.col("reward")).alias("extra_reward"),
     )
+
+
+def nominator_idle_eras(rows: DataFrame) -> DataFrame:
+    """Per nominator: the eras in which it nominates, and those of them in which its stake backs no validator.
+
+    `idle_without_active_target` counts idle eras in which none of its targets was active, and
+    `last_backing_era` is the latest nominated era in which it backs. All snapshots of an era count together.
+    """
+    chosen = nomination_edges(rows).where("target IS NOT NULL").select("nominator", "era", "target").distinct()
+    stakers = select_record_kind(rows, ERAS_STAKERS)
+    active = stakers.where("validator_total IS NOT NULL").select(
+        "era", F.col("address_ss58").alias("target"), F.lit(True).alias("active")
+    ).distinct()
+    backing = backers(stakers, ["era"]).where("value > 0").select(
+        "era", F.col("who").alias("nominator"), F.lit(True).alias("backs")
+    ).distinct()
+    eras = (
+        chosen.join(active, ["era", "target"], "left")
+        .groupBy("nominator", "era")
+        .agg(F.count("active").alias("active_targets"))
+        .join(backing, ["era", "nominator"], "left")
+    )
+    idle = F.col("backs").isNull()
+    return eras.groupBy("nominator").agg(
+        F.count(F.lit(1)).alias("nominated_eras"),
+        F.count_if(idle).alias("idle_eras"),
+        F.count_if(idle & (F.col("active_targets") == 0)).alias("idle_without_active_target"),
+        F.max(F.when(~idle, F.col("era"))).alias("last_backing_era"),
+    )

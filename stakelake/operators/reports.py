@@ -106,16 +106,23 @@ def append_other_row(top: DataFrame, whole: DataFrame, value_col: str,
                      label_col: str = "label", id_col: str = "validator") -> DataFrame:
     """Append one row labelled `Other` holding the sum of `whole` minus the sum of `top`.
 
-    `top` must be a sub-multiset of `whole` on `whole`'s columns. The
-    remainder is summed over the multiset difference (`exceptAll`) rather
-    than subtracted, so it is exactly 0 when nothing remains and keeps full
-    precision when the remainder is small.
+    `top` must be a sub-multiset of `whole` on `whole`'s columns. The few top
+    rows are broadcast to mark theirs in `whole`, and only sums per mark move.
+    What remains is summed rather than subtracted, so it is exactly 0 when
+    nothing remains and keeps full precision when the remainder is small.
     """
-    rest = whole.exceptAll(top.select(*whole.columns))
-    other = rest.agg(
+    columns = whole.columns
+    chosen = top.groupBy(*columns).agg(F.count(F.lit(1)).alias("n")).select(
+        F.struct(*columns).alias("mark"), "n"
+    )
+    marked = whole.join(F.broadcast(chosen), F.struct(*columns).eqNullSafe(F.col("mark")), "left")
+    sums = marked.groupBy("mark", "n").agg(F.sum(value_col).alias("sum"), F.count(F.lit(1)).alias("rows"))
+    # Copies of a top row that did not make it into the top remain as well.
+    left = F.when(F.col("n").isNull(), F.col("sum")).otherwise((F.col("rows") - F.col("n")) * F.col(f"mark.{value_col}"))
+    other = sums.agg(
         F.lit(None).cast("string").alias(id_col),
         F.lit("Other").alias(label_col),
-        F.coalesce(F.sum(value_col), F.lit(0.0)).alias(value_col),
+        F.coalesce(F.sum(left), F.lit(0.0)).alias(value_col),
     )
     return top.select(id_col, label_col, value_col).unionByName(other)
 
@@ -160,8 +167,7 @@ def reward_share_pct(mart: DataFrame, k: int = 10) -> DataFrame:
 def top_normalized_apr_with_other(mart: DataFrame, k: int = 10) -> DataFrame:
     """The k rows with the highest normalized yield, labelled, plus `Other` summing the rest.
 
-    The remainder is a multiset difference (`exceptAll`) of the candidates
-    and the chosen rows, so repeated rows are split exactly.
+    Of repeated rows, those beyond the k count as rest.
     """
     value = "validator_normalized_staking_apr"
     candidates = mart.where(F.col(value).isNotNull() & ~F.isnan(value)).select(

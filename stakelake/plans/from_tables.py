@@ -621,6 +621,18 @@ def commission_above_declared(spark, tables_dir):
     return payouts.commission_above_declared(merge_revisions_into_lake(spark, tables_dir))
 
 
+def nominator_idle_eras(spark, tables_dir):
+    """Per nominator: eras in which its stake earned nothing, over the lake with late rows merged in."""
+    return payouts.nominator_idle_eras(merge_revisions_into_lake(spark, tables_dir))
+
+
+def validator_nomination_rank(spark, tables_dir):
+    """Validators by their standing in each snapshot's nomination graph."""
+    from stakelake.operators.graph import validator_nomination_rank as _rank
+
+    return _rank(_edges(_raw(spark, tables_dir)))
+
+
 def validator_yield_shifts(spark, tables_dir):
     """Lasting shifts in the yield that validators leave their backers, over old and current exports."""
     return shifts.validator_yield_shifts(_metrics(staker_rows(unified_stake_rows(spark, tables_dir))))

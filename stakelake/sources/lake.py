@@ -146,7 +146,7 @@ def stage_months(spark: SparkSession, df: DataFrame, table: str,
     """Write df, partitioned by month, to a new staged run of `table` (not yet ready)."""
     run = uuid.uuid4().hex
     staged = f"{table}/{STAGING}/{run}"
-    with parquet_micros(spark):
+    with parquet_micros(df.sparkSession):
         in_time_order(df, partition_by, ts_col).write.partitionBy(*partition_by).parquet(staged)
     return run
 

@@ -125,7 +125,7 @@ def _append_new_records(spark, rows: DataFrame, store: str, schema) -> list[tupl
     if not months:
         return months
     seen = _months_of_table(spark, store, schema, months).select("record_key").distinct()
-    with parquet_micros(spark):
+    with parquet_micros(rows.sparkSession):
         rows.join(seen, "record_key", "left_anti").write.mode("append").partitionBy(
             "year", "month"
         ).parquet(store)
@@ -199,7 +199,7 @@ def edges_batch(spark: SparkSession, batch: DataFrame, work: str) -> list[tuple[
             new.select(*RECORD_KEY, "address_ss58", "era", "ts", "pv", "record_key"),
             keep=["record_key"],
         )
-        with parquet_micros(spark):
+        with parquet_micros(batch.sparkSession):
             add_calendar_columns(edges.drop("date")).select(
                 *EDGE_STORE_SCHEMA.fieldNames()
             ).write.mode("append").partitionBy("year", "month").parquet(store)

@@ -8,8 +8,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from stakelake.operators.graph import validator_nomination_rank
 from stakelake.operators.lookalikes import nominator_lookalikes, validator_groups_named_together
-from stakelake.operators.payouts import commission_above_declared
+from stakelake.operators.nominations import nomination_edges
+from stakelake.operators.payouts import commission_above_declared, nominator_idle_eras
 from stakelake.operators.shifts import SEGMENT, cuts, validator_yield_shifts
 from tests.fixtures import TS100, TS101, nominator, raw_df, staker
 
@@ -114,3 +116,40 @@ def test_payouts_meet_the_declaration_in_force(spark):
     assert [r.extra_reward for r in found] == [None, pytest.approx(1.0), 0.0, pytest.approx(-1.0), None]
     with pytest.raises(Exception, match="two payouts with one ts"):
         commission_above_declared(raw_df(spark, [*rows, staker(6, at(8), "B", 1.0, 0.4, 5.0)])).collect()
+
+
+def test_rank_solves_the_graph(spark):
+    """Against a dense solution, with a hub that everyone names and a snapshot of its own."""
+    rng, lists = random.Random(6), {}
+    for era in (100, 101):
+        for k in range(60):
+            own = rng.sample([f"V{i}" for i in range(25)], rng.randint(1, 6))
+            lists[era, f"N{k}"] = [*own, *own[:1], "HUB"] if k % 10 else ["N1"]  # an id in both roles
+    rows = [nominator(era, (TS100, TS101)[era - 100], n, json.dumps({"targets": t})) for (era, n), t in lists.items()]
+    rows.append(nominator(100, TS100, "NONE", None))
+    found = validator_nomination_rank(nomination_edges(raw_df(spark, rows + rows[:5]))).collect()
+    for era in (100, 101):
+        links = {(n, t) for (e, n), own in lists.items() if e == era for t in own}
+        nodes = sorted({("n", n) for n, _ in links} | {("t", t) for _, t in links})
+        at, joined = {node: k for k, node in enumerate(nodes)}, np.zeros((len(nodes), len(nodes)))
+        for n, t in links:
+            joined[at["n", n], at["t", t]] = joined[at["t", t], at["n", n]] = 1
+        exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * joined / joined.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes)))
+        assert exact.sum() == pytest.approx(1)
+        own = {r.validator: (r.nominators, r.score) for r in found if r.era == era}
+        assert own.keys() == {t for _, t in links}
+        for t, (n, score) in own.items():
+            assert n == joined[at["t", t]].sum() and score == pytest.approx(exact[at["t", t]], rel=3e-4)
+
+
+def test_idle_eras(spark):
+    backed = lambda era, who, value=5.0: json.dumps({"total": 9.0, "own": 1.0, "others": [{"who": who, "value": value}]})
+    lists = '{"targets":["VALAA1","VALGONE"]}'
+    rows = [
+        staker(1, TS100, "VALAA1", 9.0, 0.1, 1.0, pv=backed(1, "N1")),
+        staker(2, TS101, "VALAA1", None, 0.1, 1.0), staker(2, TS101, "VALBB2", 9.0, 0.1, 1.0, pv=backed(2, "N2", 0.0)),
+        *(nominator(1, TS100, n, lists) for n in ("N1", "N2")), *(nominator(2, TS101, n, lists) for n in ("N1", "N2")),
+        nominator(2, TS101, "N3", '{"targets":["VALBB2"]}'), nominator(2, TS101, "N4", None),
+    ]
+    found = nominator_idle_eras(raw_df(spark, rows + rows[:2])).collect()
+    assert sorted(map(tuple, found)) == [("N1", 2, 1, 1, 1), ("N2", 2, 2, 1, None), ("N3", 1, 1, 0, None)]
