@@ -708,6 +708,19 @@ FROM picks p JOIN t ON t.era = p.era LEFT JOIN y ON y.validator = p.validator AN
 GROUP BY p.era
 """
 
+SILENT_VALIDATORS_SQL = """
+WITH stakers AS (SELECT * FROM stakings_raw WHERE storage = 'ErasStakers'),
+eras AS (SELECT DISTINCT era FROM stakers),
+active AS (SELECT DISTINCT address_ss58 AS validator, era FROM stakers WHERE validator_total IS NOT NULL),
+silences AS (
+  SELECT a.validator, a.era AS last_active_era,
+         (SELECT min(b.era) FROM active b WHERE b.validator = a.validator AND b.era > a.era) AS returned_era
+  FROM active a)
+SELECT validator, last_active_era, count(*) AS silent_eras, returned_era
+FROM silences JOIN eras ON era > last_active_era AND (returned_era IS NULL OR era < returned_era)
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
 REFERENCE_SQL = {
     "validator_payout_delay": VALIDATOR_PAYOUT_DELAY_SQL,
     "nominator_payout_statement": NOMINATOR_PAYOUT_STATEMENT_SQL,
@@ -770,6 +783,7 @@ REFERENCE_SQL = {
     "stream_era_rewards": ERA_REWARD_SUMMARY_SQL,
     "stream_nomination_edges": NOMINATION_EDGES_SQL,
     "stream_validator_nominations": STREAM_VALIDATOR_NOMINATIONS_SQL,
+    "stream_silent_validator_alerts": SILENT_VALIDATORS_SQL,
     "nomination_components": NOMINATION_COMPONENTS_SQL,
     "merge_revisions_into_lake": MERGE_REVISIONS_INTO_LAKE_SQL,
     "incremental_mart_refresh": INCREMENTAL_MART_REFRESH_SQL,

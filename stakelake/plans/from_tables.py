@@ -543,6 +543,14 @@ def stream_validator_nominations(spark, tables_dir):
     return read_nomination_counts(spark, _run_stream(spark, tables_dir, start, "stream-nominations"))
 
 
+def stream_silent_validator_alerts(spark, tables_dir):
+    """Stream the export and alert when validators drop out of the active set; return the silences."""
+    from stakelake.streaming import stream_silent_validator_alerts as start
+    from stakelake.streaming.jobs import read_silences
+
+    return read_silences(spark, _run_stream(spark, tables_dir, start, "stream-silences"))
+
+
 # Graph, forecast, clusters and dashboards -------------------------------------
 
 def nomination_components(spark, tables_dir):

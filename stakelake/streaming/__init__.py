@@ -1,6 +1,6 @@
 """Structured Streaming ingest: exactly-once landing of snapshot rows and views kept current.
 
-All four jobs read the snapshot source as a file stream and process each
+All jobs read the snapshot source as a file stream and process each
 micro-batch with `foreachBatch`. There is no watermark: a row may arrive
 arbitrarily late and is never dropped. Exact repeats are recognised against
 the stored tables themselves (restricted to the batch's months), not against
@@ -13,6 +13,7 @@ from stakelake.streaming.jobs import (
     read_stream,
     stream_era_rewards,
     stream_nomination_edges,
+    stream_silent_validator_alerts,
     stream_stakings_to_lake,
     stream_validator_nominations,
 )
@@ -21,6 +22,7 @@ __all__ = [
     "read_stream",
     "stream_era_rewards",
     "stream_nomination_edges",
+    "stream_silent_validator_alerts",
     "stream_stakings_to_lake",
     "stream_validator_nominations",
 ]

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from stakelake.functions.keys import row_hash
 from stakelake.operators.ingest import add_calendar_columns, keyed_lake_rows
 from stakelake.operators.nominations import nomination_edges
+from stakelake.operators.silences import STRETCHES, active_eras, join_stretches, silence_notices, silences
 from stakelake.operators.validators import era_reward_summary
 from stakelake.schema import (
     ERAS_STAKERS,
@@ -23,6 +24,7 @@ from stakelake.schema import (
 from stakelake.runtime import parquet_micros
 from stakelake.sources.lake import in_time_order, lake_has_data, lake_scan_months, publish_months
 from stakelake.sources.tables import conform_to_raw
+from stakelake.sources.versions import current_folder, make_current, version_log, write_version
 
 SNAPSHOT = ["era", "ts"]
 
@@ -249,6 +251,58 @@ def stream_validator_nominations(spark: SparkSession, source: str, work: str, ch
     )
 
 
+def _stretches(spark: SparkSession, work: str) -> DataFrame:
+    folder = current_folder(spark, f"{work}/stretches")
+    return spark.read.schema(STRETCHES).parquet(folder) if folder else spark.createDataFrame([], STRETCHES)
+
+
+def silent_validators_batch(batch: DataFrame, work: str) -> None:
+    """Add the batch's eras to the stored activity, and note what that changes in the silences.
+
+    The activity and the notices count from the same moment on. A batch that comes again adds no era
+    and so gives no notice.
+    """
+    spark = batch.sparkSession
+    eras = active_eras(batch).persist()
+    try:
+        if eras.isEmpty():
+            return
+        before = _stretches(spark, work)
+        folder = write_version(spark, join_stretches(before.unionByName(eras)), f"{work}/stretches")
+    finally:
+        eras.unpersist()
+    after = spark.read.schema(STRETCHES).parquet(folder)
+    notices = write_version(spark, silence_notices(silences(before), silences(after)), f"{work}/notices")
+    make_current(spark, f"{work}/stretches", folder, notices=notices)
+
+
+def stream_silent_validator_alerts(spark: SparkSession, source: str, work: str, checkpoint: str,
+                                   files_per_batch: int | None = None,
+                                   available_now: bool = True) -> StreamingQuery:
+    """Tell backers when a validator drops out of the active set for two eras or more, and when it returns."""
+    return _start(
+        read_stream(spark, source, files_per_batch),
+        lambda df, _: silent_validators_batch(df, work),
+        checkpoint,
+        available_now,
+    )
+
+
+def read_silences(spark: SparkSession, work: str) -> DataFrame:
+    """The silences that hold after all rows an alert stream has read."""
+    return silences(_stretches(spark, work))
+
+
+def read_silence_notices(spark: SparkSession, work: str) -> DataFrame:
+    """Every notice an alert stream has given; `version` tells their order."""
+    given = [(v["version"], v["notices"]) for v in version_log(spark, f"{work}/stretches")]
+    if not given:
+        return spark.createDataFrame([], f"{NOTICES}, version int")
+    order = F.create_map(*[F.lit(x) for version, folder in given for x in (folder.rsplit("/", 1)[1], version)])
+    folder_name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
+    return spark.read.schema(NOTICES).parquet(*[f for _, f in given]).select("*", order[folder_name].alias("version"))
+
+
 def read_edges(spark: SparkSession, work: str) -> DataFrame:
     """The edges a nomination-edge stream has stored."""
     return _stored(spark, f"{work}/edges", EDGE_STORE_SCHEMA).select(
@@ -274,6 +328,7 @@ def _schema(*fields) -> StructType:
     return StructType([StructField(n, t, True) for n, t in fields])
 
 
+NOTICES = "notice string, validator string, last_active_era bigint, silent_eras bigint, returned_era bigint"
 STAKER_STORE_SCHEMA = _schema(
     ("address_pubkey", T.StringType()), ("block_hash", T.StringType()), ("storage", T.StringType()),
     ("address_ss58", T.StringType()), ("era", T.LongType()), ("ts", T.TimestampType()),
