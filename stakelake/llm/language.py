@@ -12,6 +12,7 @@ one symbol of each per step. A phrase ends at the latest after `STRETCH` symbols
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,6 +27,8 @@ UNKNOWN = "und"
 STRETCH = 128
 #: Stretches parsed at once.
 AT_ONCE = 1 << 14
+#: Characters of a text that are prepared at once, so that long texts need little memory.
+PIECE = 1 << 18
 SPACE, PAD, STRANGE = 0, 1, 2
 _GAPS = re.compile(rb"[\x00-\x40\x5b-\x60\x7b-\x7f]+")
 
@@ -73,7 +76,8 @@ def _tables(samples: tuple[tuple[str, bytes], ...]) -> tuple[np.ndarray, int, li
     symbol of the next phrase.
     """
     seen = sorted({b for _, text in samples for b in text} - {32})
-    symbols = np.full(256, STRANGE, np.int64)
+    symbols = np.full(256, STRANGE, np.int32)
+    symbols[0] = PAD  # no plain text holds it
     symbols[32] = SPACE
     symbols[seen] = np.arange(3, 3 + len(seen))
     width, tables = 3 + len(seen), []
@@ -90,32 +94,52 @@ def _tables(samples: tuple[tuple[str, bytes], ...]) -> tuple[np.ndarray, int, li
     return symbols, width, tables
 
 
+def _stretches(texts: list[str]) -> Iterator[tuple[int, int, bytes]]:
+    """The texts piece by piece: number of the text, symbols, and these padded to whole stretches."""
+    for k, text in enumerate(texts):
+        for at in range(0, len(text), PIECE):
+            plain = _plain(text[at : at + PIECE])
+            yield k, len(plain), plain.ljust(-(-len(plain) // STRETCH) * STRETCH, b"\0")
+
+
 def phrases(texts: list[str], samples: tuple[tuple[str, bytes], ...]) -> np.ndarray:
     """Phrases per symbol that each text (a row) needs in each sample's language (a column)."""
     symbols, width, tables = _tables(samples)
-    plain = [_plain(t) for t in texts]
-    sizes = np.array([len(p) for p in plain])
-    rows = np.maximum(1, -(-sizes // STRETCH))
-    first = np.cumsum(rows) - rows
-    counts = np.zeros((len(tables), rows.sum()), np.int64)
-    grid = np.full(rows.sum() * STRETCH, PAD, np.int32)
-    shift = np.repeat(first * STRETCH - (np.cumsum(sizes) - sizes), sizes)
-    grid[np.arange(len(shift)) + shift] = symbols[np.frombuffer(b"".join(plain), np.uint8)]
-    grid = grid.reshape(-1, STRETCH)
-    for at in range(0, len(grid), AT_ONCE):
-        columns = np.ascontiguousarray(grid[at : at + AT_ONCE].T)
-        for k, table in enumerate(tables):
-            state = np.zeros(columns.shape[1], np.int32)
-            ended = np.zeros(columns.shape[1], np.int32)
-            for column in columns:
-                state *= width
-                state += column
-                state = table.take(state)
-                over = state >> 31  # -1 where a match ended
-                ended -= over
-                state ^= over
-            counts[k, at : at + AT_ONCE] = ended
-    return (np.add.reduceat(counts, first, axis=1) / np.maximum(sizes, 1)).T
+    counts, sizes = np.zeros((len(texts), len(tables))), np.zeros(len(texts))
+    held: list[bytes] = []
+    owners: list[np.ndarray] = []
+
+    def parse() -> None:
+        grid = symbols[np.frombuffer(b"".join(held), np.uint8)].reshape(-1, STRETCH)
+        owner = np.concatenate(owners)
+        for at in range(0, len(grid), AT_ONCE):
+            columns = np.ascontiguousarray(grid[at : at + AT_ONCE].T)
+            for k, table in enumerate(tables):
+                state = np.zeros(columns.shape[1], np.int32)
+                ended = np.zeros(columns.shape[1], np.int32)
+                for column in columns:
+                    state *= width
+                    state += column
+                    state = table.take(state)
+                    over = state >> 31  # -1 where a match ended
+                    ended -= over
+                    state ^= over
+                counts[:, k] += np.bincount(owner[at : at + AT_ONCE], ended, len(texts))
+        held.clear()
+        owners.clear()
+
+    waiting = 0
+    for k, size, padded in _stretches(texts):
+        sizes[k] += size
+        held.append(padded)
+        owners.append(np.full(len(padded) // STRETCH, k))
+        waiting += len(padded)
+        if waiting >= AT_ONCE * STRETCH:
+            parse()
+            waiting = 0
+    if held:
+        parse()
+    return counts / np.maximum(sizes, 1)[:, None]
 
 
 def labelled_samples(

@@ -7,12 +7,16 @@ value, and every value of its other bits. A fingerprint is at home at its neares
 away at most, and is replicated to every anchor within that covering radius plus one. So two
 fingerprints that are one bit apart in a block meet at the home of either. At each anchor the
 homes are compared with all that came, and only links that join separate groups go on.
+
+In a large corpus many unrelated fingerprints share an anchor. Such a crowd is split by the bits
+outside the block, so a fingerprint is still compared with few others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +32,9 @@ HASH_SEED = 42
 COUNTED = 1 << 16
 #: Pairs compared at once.
 PAIRS = 1 << 21
-#: From this size on, an anchor's fingerprints are compared group by group, not pair by pair.
+#: Links joined between two looks at which others are still needed.
+JOINED = 1 << 12
+#: From this size on, an anchor's fingerprints are split before they are compared.
 CROWD = 256
 
 
@@ -127,16 +133,28 @@ class _Groups:
     def join(self, a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
         """Join along the links; return those that joined separate groups."""
         used = []
-        for x, y in zip(a.tolist(), b.tolist(), strict=True):
-            p, q = self.root(x), self.root(y)
-            if p != q:
-                self.parent[max(p, q)] = min(p, q)
-                used.append((x, y))
+        while a.size:
+            for x, y in zip(a[:JOINED].tolist(), b[:JOINED].tolist(), strict=True):
+                p, q = self.root(x), self.root(y)
+                if p != q:
+                    self.parent[max(p, q)] = min(p, q)
+                    used.append((x, y))
+            a, b = a[JOINED:], b[JOINED:]
+            if a.size:  # pass over links within the groups so far
+                while (self.parent != (above := self.parent[self.parent])).any():
+                    self.parent = above
+                apart = self.parent[a] != self.parent[b]
+                a, b = a[apart], b[apart]
         return used
 
 
-def _crowd_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
-    """Links that span each group of a crowded anchor.
+def _near(a: np.ndarray, b: np.ndarray, max_bits: int) -> np.ndarray:
+    """Whether fingerprints differ in at most `max_bits` bits."""
+    return np.bitwise_count(a ^ b) <= max_bits
+
+
+def _spanning_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
+    """Links that span each group of near copies.
 
     Each fingerprint is compared only with those that no group has taken yet, so a large group of
     near copies costs about as many comparisons as it has members.
@@ -146,7 +164,7 @@ def _crowd_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
         todo, left = [left[0]], left[1:]
         while todo and left.size:
             x = todo.pop()
-            near = np.bitwise_count(prints[left] ^ prints[x]) <= max_bits
+            near = _near(prints[left], prints[x], max_bits)
             if near.any():
                 taken = left[near]
                 links += [(x, y) for y in taken]
@@ -155,24 +173,57 @@ def _crowd_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     return links
 
 
-def _links(anchor: np.ndarray, prints: np.ndarray, home: np.ndarray, max_bits: int) -> np.ndarray:
-    """Pairs of linked fingerprints, enough to connect all that any anchor shows to be linked."""
-    first = np.flatnonzero(np.diff(anchor, prepend=anchor[0] - 1))
-    sizes = np.diff(np.append(first, len(anchor)))
-    groups, found = _Groups(len(prints)), []
+def _splits(anchor: int, prints: np.ndarray, max_bits: int) -> Iterator[np.ndarray]:
+    """Keys for the fingerprints at an anchor; any two within `max_bits` are equal in one of the keys.
+
+    The bits outside the anchor's block are cut into two more slices than bits may differ, so two
+    slices are equal, and each pair of slices makes a key.
+    """
+    widths = block_widths(max_bits)
+    block = anchor >> 52
+    low, width = sum(widths[:block]), widths[block]
+    others = [bit for bit in range(64) if not low <= bit < low + width]
+    for pair in combinations(range(max_bits + 2), 2):
+        mask = sum(1 << bit for k, bit in enumerate(others) if k % (max_bits + 2) in pair)
+        yield prints & np.uint64(mask)
+
+
+def _grouped_links(
+    keys: np.ndarray, who: np.ndarray, prints: np.ndarray, home: np.ndarray, max_bits: int, groups: _Groups, split: bool
+) -> list[tuple[int, int]]:
+    """Links that join separate groups, found among fingerprints with equal keys.
+
+    The keys are sorted, and `who` tells which fingerprint each belongs to.
+    """
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    sizes = np.diff(np.append(first, len(keys)))
+    found = []
     for at in np.flatnonzero(sizes >= CROWD):
-        start, stop = first[at], first[at] + sizes[at]
-        for x, y in _crowd_links(prints[start:stop], max_bits):
-            found.append((start + x, start + y))
+        here = who[first[at] : first[at] + sizes[at]]
+        if split:
+            for parts in _splits(int(keys[first[at]]), prints[here], max_bits):
+                order = np.argsort(parts, kind="stable")
+                found += _grouped_links(parts[order], here[order], prints, home, max_bits, groups, False)
+        else:
+            pairs = np.array(_spanning_links(prints[here], max_bits), np.int64).reshape(-1, 2)
+            found += groups.join(*here[pairs.T])
     of = np.repeat(np.arange(len(first)), sizes)
-    homes = np.flatnonzero(home & (sizes[of] < CROWD) & (sizes[of] > 1))
+    homes = np.flatnonzero(home[who] & (sizes[of] < CROWD) & (sizes[of] > 1))
     work = np.cumsum(sizes[of[homes]])
     for some in np.split(homes, np.searchsorted(work, np.arange(PAIRS, work[-1] if work.size else 0, PAIRS))):
         n = sizes[of[some]]
-        left = np.repeat(some, n)
-        right = np.arange(len(left)) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first[of[some]], n)
-        near = (np.bitwise_count(prints[left] ^ prints[right]) <= max_bits) & (left != right)
+        left = np.repeat(who[some], n)
+        right = who[np.arange(len(left)) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first[of[some]], n)]
+        near = _near(prints[left], prints[right], max_bits) & (left != right)
         found += groups.join(left[near], right[near])
+    return found
+
+
+def _links(anchor: np.ndarray, prints: np.ndarray, home: np.ndarray, max_bits: int) -> np.ndarray:
+    """Pairs of linked fingerprints, enough to connect all that any anchor shows to be linked."""
+    each = np.arange(len(prints))
+    split = len(block_widths(max_bits)) > 1  # a single block leaves no bits to split by
+    found = _grouped_links(anchor, each, prints, home, max_bits, _Groups(len(prints)), split)
     return prints[np.array(found, np.int64).reshape(-1, 2)]
 
 

@@ -164,6 +164,45 @@ def test_anchors_find_every_link(max_bits):
             assert groups.root(i) == groups.root(j)
 
 
+def test_crowded_anchors(monkeypatch):
+    rng = np.random.default_rng(5)
+    shared = np.uint64((1 << 22) - 1)  # all fingerprints agree in these bits, so they share an anchor
+    loners = rng.integers(0, 1 << 63, 6000, np.uint64) | shared
+    flips = np.array([sum(1 << int(b) for b in rng.choice(np.arange(22, 64), n, False)) for n in rng.integers(1, 5, 900)], np.uint64)
+    copies = np.concatenate((loners[:300] ^ flips[:300], loners[300] ^ flips[300:]))
+    prints = np.unique(np.concatenate((loners, copies)))
+    compared, near = [], simhash._near
+    monkeypatch.setattr(simhash, "_near", lambda a, b, bits: compared.append(len(a)) or near(a, b, bits))
+    links = simhash._links(np.zeros(len(prints), np.int64), prints, np.ones(len(prints), bool), 4)
+    assert sum(compared) < 100 * len(prints)
+    assert near(links[:, 0], links[:, 1], 4).all()
+    groups = simhash._Groups(len(prints))
+    groups.join(*np.searchsorted(prints, links.T))
+    for i, p in enumerate(prints):
+        assert {groups.root(j) for j in np.flatnonzero(near(prints, p, 4))} == {groups.root(i)}
+
+
+def test_phrases_match_a_plain_parse():
+    # Made-up samples and texts; the last text is longer than a piece.
+    samples = (("aa", b"the cat sat on the mat"), ("bb", "élan vital et le chat".encode()))
+    texts = ["The cat!", "le chat sat", "x", "Élan 12 the mat", "on the chat " * 50_000]
+
+    def plain_parse(text, sample):
+        ended, phrase = 0, b""
+        for symbol in (text[k : k + 1] for k in range(len(text))):
+            if phrase + symbol in sample:
+                phrase += symbol
+            else:
+                ended, phrase = ended + 1, symbol if symbol in sample else b""
+        return ended
+
+    found = language.phrases(texts, samples)
+    for text, row in zip(texts[:4], found, strict=False):
+        plain = language._plain(text)
+        assert [round(x * len(plain)) for x in row] == [plain_parse(plain, sample) for _, sample in samples]
+    assert np.allclose(found[4], language.phrases([texts[4][:120_000]], samples)[0], rtol=0.01)
+
+
 def test_benchmark_items_match_brute_force(spark, docs):
     texts = [r[1] for r in corpus()]
     words = texts[5].split()
