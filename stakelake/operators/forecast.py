@@ -33,11 +33,12 @@ CANDIDATE_SCHEMA = (
 )
 
 
-def _ewm_last(values: np.ndarray, alpha: float) -> float:
-    level = values[0]
+def _ewm(values: np.ndarray, alpha: float) -> list[float]:
+    """The exponentially weighted mean after each value."""
+    levels = [float(values[0])]
     for v in values[1:]:
-        level = alpha * v + (1 - alpha) * level
-    return float(level)
+        levels.append(float(alpha * v + (1 - alpha) * levels[-1]))
+    return levels
 
 
 def _candidates(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -46,13 +47,13 @@ def _candidates(pdf: pd.DataFrame) -> pd.DataFrame:
     vals = pdf["value"].to_numpy(dtype=float)
     out = []
     v = pdf["validator"].iloc[0]
+    ewm50, ewm30 = _ewm(vals, 0.5), _ewm(vals, 0.3)
     for k in range(1, len(vals) + 1):
-        hist = vals[:k]
         preds = {
-            "last": float(hist[-1]),
-            "mean3": float(hist[-3:].mean()),
-            "ewm50": _ewm_last(hist, 0.5),
-            "ewm30": _ewm_last(hist, 0.3),
+            "last": float(vals[k - 1]),
+            "mean3": float(vals[max(0, k - 3) : k].mean()),
+            "ewm50": ewm50[k - 1],
+            "ewm30": ewm30[k - 1],
         }
         if k < len(vals):
             era, actual, is_next = int(eras[k]), float(vals[k]), False
