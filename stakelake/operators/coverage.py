@@ -50,22 +50,28 @@ def exposure_vs_nominations(raw: DataFrame, edges: DataFrame) -> DataFrame:
     Backers come from the exposure's `others`; a backer counts as nominating
     when some nomination edge of that snapshot names the validator from that
     account. Stake sums are exact decimals of the raw integer amounts.
+
+    Both kinds of pairs are grouped together instead of joined: there are
+    several times as many nominations as backers, too many to broadcast.
     """
-    backers = exposure_backer_stakes(raw)
-    named = (
-        edges.where(F.col("target").isNotNull())
-        .select(F.col("target").alias("validator"), "era", "ts", F.col("nominator").alias("who"))
-        .distinct()
-        .withColumn("nominates", F.lit(True))
+    pair = ["validator", "era", "ts", "who"]
+    backers = exposure_backer_stakes(raw).select(
+        *pair, F.lit(1).alias("backs"), F.col("value").cast("decimal(38,0)").alias("amount")
+    )
+    named = edges.where(F.col("target").isNotNull()).select(
+        F.col("target").alias("validator"), "era", "ts", F.col("nominator").alias("who"),
+        F.lit(0).alias("backs"), F.lit(None).cast("decimal(38,0)").alias("amount"),
+    )
+    pairs = backers.unionByName(named).groupBy(*pair).agg(
+        F.sum("backs").alias("backs"), F.sum("amount").alias("amount"), (F.min("backs") == 0).alias("named")
     )
-    joined = backers.join(named, ["validator", "era", "ts", "who"], "left")
-    amount = F.col("value").cast("decimal(38,0)")
-    nominating = F.coalesce("nominates", F.lit(False))
-    return joined.groupBy("validator", "era", "ts").agg(
-        F.count(F.lit(1)).alias("backers"),
-        F.count_if(nominating).cast("long").alias("backers_nominating"),
-        F.sum(amount).alias("backer_stake"),
-        F.sum(F.when(nominating, amount)).alias("backer_stake_nominating"),
+    # An unknown account or snapshot equals no other.
+    nominating = F.col("named") & F.col("who").isNotNull() & F.col("era").isNotNull() & F.col("ts").isNotNull()
+    return pairs.where("backs > 0").groupBy("validator", "era", "ts").agg(
+        F.sum("backs").alias("backers"),
+        F.coalesce(F.sum(F.when(nominating, F.col("backs"))), F.lit(0)).cast("long").alias("backers_nominating"),
+        F.sum("amount").alias("backer_stake"),
+        F.sum(F.when(nominating, F.col("amount"))).alias("backer_stake_nominating"),
     )
 
 

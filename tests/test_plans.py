@@ -53,6 +53,24 @@ def test_merge_joins_key_grouped_rows_without_reshuffling(spark):
     assert "Exchange" not in first_child
 
 
+def test_exposures_meet_nominations_without_a_broadcast(spark):
+    from stakelake.operators.coverage import exposure_vs_nominations
+    from stakelake.operators.nominations import nomination_edges
+    from tests.fixtures import TS100, nominator, raw_df, staker
+
+    # Made-up exposures: a backer listed twice, one that named nobody, one without an account.
+    others = '[{"who":"N1","value":5},{"who":"N1","value":7},{"who":"N2","value":1},{"value":2}]'
+    rows = raw_df(spark, [
+        staker(100, TS100, "V1", 1.0, 0.1, 1.0, pv='{"others":%s}' % others),
+        staker(100, TS100, "V2", 1.0, 0.1, 1.0, pv='{"others":[{"who":"N1","value":3}]}'),
+        nominator(100, TS100, "N1", '{"targets":["V1","V1","V3"]}'), nominator(100, TS100, "N2", None),
+    ])
+    compared = exposure_vs_nominations(rows, nomination_edges(rows))
+    assert "BroadcastExchange" not in plan_of(compared)
+    found = {r.validator: tuple(r)[3:] for r in compared.collect()}
+    assert found == {"V1": (4, 2, 15, 12), "V2": (1, 0, 3, None)}
+
+
 def test_month_scan_opens_only_that_month(spark, tmp_path):
     import datetime as dt
 
