@@ -11,7 +11,12 @@ execution splits; no component is ever collected in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import zlib
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakelake.runtime import fresh_dir
@@ -19,6 +24,17 @@ from stakelake.runtime import fresh_dir
 SNAPSHOT = ["era", "ts"]
 
 
+def _saver(spark: SparkSession, name: str) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that writes a table under a new shared folder and returns it read back."""
+    work = fresh_dir(spark, name)
+
+    def saved(df: DataFrame, part: str) -> DataFrame:
+        df.write.parquet(f"{work}/{part}")
+        return spark.read.schema(df.schema).parquet(f"{work}/{part}")
+
+    return saved
+
+
 def connected_components(links: DataFrame, within: list[str] | None = None) -> DataFrame:
     """Per node that `links` (columns a and b) joins to another: the smallest node of its component.
 
@@ -26,12 +42,7 @@ def connected_components(links: DataFrame, within: list[str] | None = None) -> D
     Links with a NULL end or from a node to itself join nothing.
     """
     keys = within or []
-    spark = links.sparkSession
-    work = fresh_dir(spark, "components")
-
-    def saved(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{work}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{work}/{name}")
+    saved = _saver(links.sparkSession, "components")
 
     def between(df: DataFrame) -> DataFrame:
         return df.where(F.col("a") != F.col("b")).select(
@@ -98,7 +109,22 @@ def nomination_components(edges: DataFrame) -> DataFrame:
     )
 
 
-def validator_nomination_rank(edges: DataFrame, damping: float = 0.85, precision: float = 1e-4) -> DataFrame:
+def _pack_links(links: pd.DataFrame) -> pd.DataFrame:
+    """One row for a block of nominators: the targets they name, and their links as places among these."""
+    who, _ = pd.factorize(links["nominator"])
+    place, targets = pd.factorize(links["target"])
+    who, place = np.divmod(np.unique(who * len(targets) + place), len(targets))
+    chosen = np.bincount(who)
+    packed = {
+        "nominators": len(chosen), "targets": list(targets), "links": np.bincount(place).tolist(),
+        "chosen": zlib.compress(chosen.astype("int32").tobytes(), 1),
+        "places": zlib.compress(place.astype("int32").tobytes(), 1),
+    }
+    return pd.DataFrame([{**{c: links[c].iloc[0] for c in ("era", "at", "block")}, **packed}])
+
+
+def validator_nomination_rank(edges: DataFrame, damping: float = 0.85, precision: float = 1e-4,
+                              block_links: int = 200_000) -> DataFrame:
     """Per target and snapshot: its links and its standing in that snapshot's nomination graph.
 
     Nominators and targets are nodes that share their score equally among their links, plus an equal base
@@ -106,29 +132,55 @@ def validator_nomination_rank(edges: DataFrame, damping: float = 0.85, precision
     round sends them to the nominators and back. As what comes back shrinks by a known factor at least,
     Chebyshev steps reach the solution in about a third of the rounds of plain repetition. The rounds end when
     no score changes by more than `precision` of itself.
+
+    The links are packed once, in blocks of about `block_links` with all links of a nominator together. A
+    round then moves a few bytes per link, and each block gives one sum per target.
     """
     spark = edges.sparkSession
-    work = fresh_dir(spark, "rank")
-
-    def saved(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{work}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{work}/{name}")
+    saved = _saver(spark, "rank")
+    key = ["era", "at"]  # the exact moment as a number, which no time zone changes
+    named = edges.where("target IS NOT NULL AND era IS NOT NULL AND ts IS NOT NULL AND nominator IS NOT NULL")
+    links = saved(named.select("era", F.unix_micros("ts").alias("at"), "nominator", "target"), "links")
+    sizes = links.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / block_links).alias("blocks"))  # a row per snapshot
+    in_blocks = links.join(F.broadcast(sizes), key).select(
+        *key, F.pmod(F.xxhash64("nominator"), "blocks").alias("block"), "nominator", "target"
+    )
+    blocks = saved(
+        in_blocks.groupBy(*key, "block").applyInPandas(
+            _pack_links,
+            "era long, at long, block long, nominators long, targets array<string>, links array<long>, "
+            "chosen binary, places binary",
+        ),
+        "blocks",
+    )
+    each = blocks.select(*key, "block", F.posexplode(F.arrays_zip("targets", "links")).alias("place", "t"))
+    each = each.select(*key, "block", "place", F.col("t.targets").alias("target"), F.col("t.links").alias("links"))
+    targets = each.groupBy(*key, "target").agg(F.sum("links").alias("links"))
+    nodes = targets.select(*key, F.lit(1).alias("n")).unionByName(blocks.select(*key, F.col("nominators").alias("n")))
+    base = nodes.groupBy(*key).agg(((1 - damping) / F.sum("n")).alias("base"))  # a row per snapshot
+    scores = saved(
+        targets.join(base, key).select("*", F.col("base").alias("score"), F.col("base").alias("before")), "scores-0"
+    )
 
-    links = saved(edges.where("target IS NOT NULL").select(*SNAPSHOT, "nominator", "target").distinct(), "links")
-    count = lambda side: links.groupBy(*SNAPSHOT, side).agg(F.count(F.lit(1)).alias("links"))
-    targets, nominators = count("target"), count("nominator")
-    nodes = targets.select(*SNAPSHOT).unionByName(nominators.select(*SNAPSHOT)).groupBy(*SNAPSHOT)
-    base = nodes.agg(((1 - damping) / F.count(F.lit(1))).alias("base"))  # a row per snapshot
-    start = targets.join(base, SNAPSHOT).select("*", F.col("base").alias("score"), F.col("base").alias("before"))
-    scores = saved(start, "scores-0")
-    givers = saved(nominators.join(base, SNAPSHOT).withColumnRenamed("links", "chosen"), "nominators")
+    def give_back(block: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
+        """What the targets of a block get back from its nominators after they got their shares."""
+        chosen, places = (np.frombuffer(zlib.decompress(block[c].iloc[0]), "int32") for c in ("chosen", "places"))
+        share = np.zeros(len(sent))
+        share[sent["place"]] = sent["share"]
+        got = np.add.reduceat(share[places], np.cumsum(chosen) - chosen)
+        part = (sent["base"].iloc[0] + damping * got) / chosen
+        back = np.bincount(places, np.repeat(part, chosen), len(share))
+        return sent[[*key, "target"]].assign(back=back[sent["place"]])
 
     def passed_on(scores: DataFrame) -> DataFrame:
-        """What each target gets back from its nominators after they got their share of `scores`."""
-        given = links.join(scores.select(*SNAPSHOT, "target", (F.col("score") / F.col("links")).alias("share")), [*SNAPSHOT, "target"])
-        got = given.groupBy(*SNAPSHOT, "nominator").agg(F.sum("share").alias("got")).join(givers, [*SNAPSHOT, "nominator"])
-        part = got.select(*SNAPSHOT, "nominator", ((F.col("base") + damping * F.col("got")) / F.col("chosen")).alias("part"))
-        return links.join(part, [*SNAPSHOT, "nominator"]).groupBy(*SNAPSHOT, "target").agg(F.sum("part").alias("back"))
+        """What each target gets back from all its nominators."""
+        share = scores.select(*key, "target", "base", (F.col("score") / F.col("links")).alias("share"))
+        sent = each.drop("links").join(share, [*key, "target"])
+        packed = blocks.select(*(F.col(c).alias(c) for c in (*key, "block", "chosen", "places")))
+        given = packed.groupBy(*key, "block").cogroup(
+            sent.groupBy(*key, "block")
+        ).applyInPandas(give_back, "era long, at long, target string, back double")
+        return given.groupBy(*key, "target").agg(F.sum("back").alias("back"))
 
     most = damping**2  # of a difference that a round leaves
     spread, step, rounds, change = most / (2 - most), 1.0, 0, 1.0
@@ -139,10 +191,13 @@ def validator_nomination_rank(edges: DataFrame, damping: float = 0.85, precision
         target = F.col("base") + damping * F.col("back")
         ahead = 2 / (2 - most) * (target - F.col("score")) + F.col("score") - F.col("before")
         scores = saved(
-            scores.join(passed_on(scores), [*SNAPSHOT, "target"]).select(
-                *SNAPSHOT, "target", "links", "base", (F.col("before") + step * ahead).alias("score"), F.col("score").alias("before")
+            scores.join(passed_on(scores), [*key, "target"]).select(
+                *key, "target", "links", "base", (F.col("before") + step * ahead).alias("score"), F.col("score").alias("before")
             ),
             f"scores-{rounds}",
         )
         change = scores.agg(F.max(F.abs(F.col("score") - F.col("before")) / F.col("score"))).first()[0] or 0.0
-    return scores.select(F.col("target").alias("validator"), *SNAPSHOT, F.col("links").alias("nominators"), "score")
+    return scores.select(
+        F.col("target").alias("validator"), "era", F.timestamp_micros("at").alias("ts"),
+        F.col("links").alias("nominators"), "score",
+    )

@@ -142,6 +142,19 @@ def test_rank_solves_the_graph(spark):
             assert n == joined[at["t", t]].sum() and score == pytest.approx(exact[at["t", t]], rel=3e-4)
 
 
+def test_rank_is_the_same_in_small_blocks(spark):
+    rng = random.Random(8)
+    rows = [nominator(100, TS100, f"N{k}", json.dumps({"targets": rng.sample([f"V{i}" for i in range(9)], 3)})) for k in range(40)]
+    edges = nomination_edges(raw_df(spark, rows))
+    whole, parts = (
+        {r.validator: (r.ts, r.nominators, r.score) for r in validator_nomination_rank(edges, block_links=n).collect()}
+        for n in (1000, 10)
+    )
+    assert whole.keys() == parts.keys()
+    for validator, (ts, n, score) in whole.items():
+        assert parts[validator] == (ts, n, pytest.approx(score))
+
+
 def test_idle_eras(spark):
     backed = lambda era, who, value=5.0: json.dumps({"total": 9.0, "own": 1.0, "others": [{"who": who, "value": value}]})
     lists = '{"targets":["VALAA1","VALGONE"]}'
