@@ -91,12 +91,20 @@ def nomination_components(edges: DataFrame) -> DataFrame:
     """Per (node, era, ts): the smallest id of its connected component and the component's size.
 
     Nodes are the nominators of all edges (a nominator whose list is empty
-    is a node alone) and the non-NULL targets.
+    is a node alone) and the non-NULL targets. A nominator joins all its
+    targets to the first of them. Most nominators share such pairs, so what
+    is left to connect is about one link per nominator.
     """
-    pairs = edges.select(*SNAPSHOT, F.col("nominator").alias("a"), F.col("target").alias("b"))
-    found = connected_components(pairs, SNAPSHOT)
+    saved = _saver(edges.sparkSession, "nominations")
+    choices = saved(edges.groupBy(*SNAPSHOT, "nominator").agg(F.collect_set("target").alias("targets")), "choices")
+    first = F.array_min("targets")
+    pairs = saved(choices.select(*SNAPSHOT, first.alias("a"), F.explode("targets").alias("b")).distinct(), "pairs")
+    found = connected_components(
+        pairs.unionByName(choices.select(*SNAPSHOT, F.col("nominator").alias("a"), first.alias("b"))), SNAPSHOT
+    )
     nodes = (
-        pairs.select(*SNAPSHOT, F.explode(F.array("a", "b")).alias("node"))
+        pairs.select(*SNAPSHOT, F.col("b").alias("node"))
+        .unionByName(choices.select(*SNAPSHOT, F.col("nominator").alias("node")))
         .where(F.col("node").isNotNull())
         .distinct()
     )

@@ -82,6 +82,20 @@ def test_nominators_without_targets_are_components_of_their_own(spark):
     }
 
 
+def test_shared_targets_are_connected_once(spark, monkeypatch):
+    from stakelake.operators import graph
+
+    handed = []
+    monkeypatch.setattr(graph, "connected_components", lambda links, keys: handed.append(links.count()) or connected_components(links, keys))
+    edges = spark.createDataFrame(
+        [(f"n{k}", 1, T0, f"v{i}") for k in range(30) for i in range(10)],
+        "nominator string, era long, ts timestamp, target string",
+    )
+    found = nomination_components(edges).collect()
+    assert {(r.component, r.component_size) for r in found} == {("n0", 40)} and len(found) == 40
+    assert handed == [30 + 10]
+
+
 def test_unchanged_window_is_skipped_without_reading_record_values(spark, scratch_dir):
     raw = raw_df(spark, two_eras_rows())
     loaded = first_load(spark, raw, f"{scratch_dir}/lake")
