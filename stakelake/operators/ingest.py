@@ -35,17 +35,25 @@ def to_lake_rows(source: DataFrame, key_cols=ROW_KEY_PARTS, ts_col: str = "ts")
     )
 
 
-def keyed_lake_rows(source: DataFrame, key_cols=ROW_KEY_PARTS, ts_col: str = "ts") -> DataFrame:
+def keyed_lake_rows(source: DataFrame, key_cols=ROW_KEY_PARTS, ts_col: str = "ts",
+                    in_time_order: bool = False) -> DataFrame:
     """Distinct source rows with the lake columns plus `key_variants`, grouped by row key.
 
     One grouping by `unique_hash` collects the set of distinct whole rows per
     key. Sets are built map-side first, so copies collapse before the shuffle;
     a key with more than one variant is a conflict. The output is partitioned
     by `unique_hash`, which is what the merge joins on.
+
+    With `in_time_order` the rows are dealt to tasks by time instead, ready to
+    be written to a lake without moving again. The key must then include the
+    event time, and copies collapse only after the shuffle.
     """
     columns = raw_schema(ts_col).names
-    keyed = add_row_hash(source.select(*columns), key_cols, ts_col)
-    grouped = keyed.groupBy("unique_hash").agg(
+    keyed, group = add_row_hash(source.select(*columns), key_cols, ts_col), ["unique_hash"]
+    if in_time_order:
+        group = [ts_col, "unique_hash"]
+        keyed = keyed.repartitionByRange(*group)
+    grouped = keyed.groupBy(*group).agg(
         F.collect_set(F.struct(*columns)).alias("_rows")
     )
     rows = grouped.select(

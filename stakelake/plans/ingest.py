@@ -164,19 +164,20 @@ def incremental_ingest(
             total = lake_rows if lake_rows is not None else whole_lake().count()
             return finish(IngestResult("skipped", 0, total, found, known))
     # The source is immutable, so a lost cached block is simply recomputed from it.
-    incoming = keyed_lake_rows(window, key_cols, ts_col)
+    first = "ts" in key_cols and not lake_has_data(spark, lake)
+    incoming = keyed_lake_rows(window, key_cols, ts_col, in_time_order=first)
     if without_conflicts:
         incoming = incoming.where("key_variants = 1")
     incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return finish(_ingest(spark, incoming, lake, start, end, ts_col, force,
-                              record_to, record_fields, lake_rows))
+                              record_to, record_fields, lake_rows, first))
     finally:
         incoming.unpersist()
 
 
 def _ingest(spark, incoming, lake, start, end, ts_col, force, record_to, record_fields,
-            lake_rows=None):
+            lake_rows=None, in_order=False):
     src_fp, incoming_months, most = _profile(incoming, ts_col)
     has_lake, schema = lake_has_data(spark, lake), lake_schema(ts_col)
     lo, hi = window_instants(start, end)
@@ -207,7 +208,7 @@ def _ingest(spark, incoming, lake, start, end, ts_col, force, record_to, record_
         )
     else:
         result_rows = incoming.select(*schema.names)
-    run = stage_months(spark, result_rows, lake, ts_col=ts_col)
+    run = stage_months(spark, result_rows, lake, ts_col=ts_col, in_order=in_order)
     staged = spark.read.schema(schema).parquet(staged_path(lake, run)).count()
     res = IngestResult(
         action,

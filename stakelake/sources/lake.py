@@ -27,6 +27,7 @@ STAGING = "_staging"
 REPLACED = "_replaced"
 FINISHED = "_finished"
 READY = "_READY"
+COMPRESSION = "zstd"  # finds the lists and ids that come back in every snapshot
 
 
 def lake_has_data(spark: SparkSession, path: str) -> bool:
@@ -131,23 +132,28 @@ def recover_lake(spark: SparkSession, table: str) -> None:
             _roll_forward(fs, table, run)
 
 
-def in_time_order(df: DataFrame, partition_by=PARTITION_COLUMNS, ts_col: str = "ts") -> DataFrame:
-    """Rows dealt to tasks by time and sorted.
+def in_time_order(df: DataFrame, partition_by=PARTITION_COLUMNS, ts_col: str = "ts",
+                  dealt: bool = False) -> DataFrame:
+    """Rows dealt to tasks by time (unless they are `dealt` so already) and sorted.
 
     Each month then gets a few files however many shuffle partitions there are, and each file and
     row group covers a short time, so later time-range scans skip most of a month.
     """
     order = [c for c in (*partition_by, "era", ts_col) if c in df.columns]
-    return df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return (df if dealt else df.repartitionByRange(*order)).sortWithinPartitions(*order)
 
 
 def stage_months(spark: SparkSession, df: DataFrame, table: str,
-                 partition_by=PARTITION_COLUMNS, ts_col: str = "ts") -> str:
-    """Write df, partitioned by month, to a new staged run of `table` (not yet ready)."""
+                 partition_by=PARTITION_COLUMNS, ts_col: str = "ts", in_order: bool = False) -> str:
+    """Write df, partitioned by month, to a new staged run of `table` (not yet ready).
+
+    `in_order` says that its rows are dealt to tasks by time already.
+    """
     run = uuid.uuid4().hex
     staged = f"{table}/{STAGING}/{run}"
     with parquet_micros(df.sparkSession):
-        in_time_order(df, partition_by, ts_col).write.partitionBy(*partition_by).parquet(staged)
+        rows = in_time_order(df, partition_by, ts_col, dealt=in_order)
+        rows.write.partitionBy(*partition_by).parquet(staged, compression=COMPRESSION)
     return run
 
 

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from stakelake.runtime import HadoopFS, parquet_micros
-from stakelake.sources.lake import in_time_order
+from stakelake.sources.lake import COMPRESSION, in_time_order
 
 VERSIONS = "_versions"
 
@@ -41,9 +41,9 @@ def write_version(spark: SparkSession, df: DataFrame, table: str, partition_by=(
     folder = f"{table.rstrip('/')}/{uuid.uuid4().hex}"
     with parquet_micros(spark):
         if partition_by:
-            in_time_order(df, partition_by).write.partitionBy(*partition_by).parquet(folder)
+            in_time_order(df, partition_by).write.partitionBy(*partition_by).parquet(folder, compression=COMPRESSION)
         else:
-            df.write.parquet(folder)
+            df.write.parquet(folder, compression=COMPRESSION)
     return folder
 
 
