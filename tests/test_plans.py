@@ -71,6 +71,26 @@ def test_exposures_meet_nominations_without_a_broadcast(spark):
     assert found == {"V1": (4, 2, 15, 12), "V2": (1, 0, 3, None)}
 
 
+def test_first_load_and_quarantine_move_rows_once(spark):
+    from stakelake.operators.ingest import keyed_lake_rows
+    from stakelake.operators.records import quarantine_invalid_records
+    from stakelake.sources.lake import in_time_order
+
+    raw = read_stakings(spark, f"{data_root()}/sf0.001")
+    dealt = keyed_lake_rows(raw, in_time_order=True)
+    assert sorted(map(repr, dealt.collect())) == sorted(map(repr, keyed_lake_rows(raw).collect()))
+    for rows in (in_time_order(dealt, dealt=True), quarantine_invalid_records(raw)):
+        assert plan_of(rows).split("Initial Plan")[0].count("Exchange ") == 1
+
+
+def test_nominator_lists_are_built_in_one_shuffle(spark):
+    from stakelake.operators.nominations import validator_nominations
+
+    edges = spark.createDataFrame([], "nominator string, era long, ts timestamp, target string")
+    plan = validator_nominations(edges)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
 def test_month_scan_opens_only_that_month(spark, tmp_path):
     import datetime as dt
 
