@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stakelake.functions.keys import row_hash
 from stakelake.functions.time import utc_date
-from stakelake.schema import LAKE_COLUMNS, RAW_COLUMNS, ROW_KEY_PARTS, lake_schema, raw_schema
+from stakelake.schema import LAKE_COLUMNS, RAW_COLUMNS, RECORD_KEY, ROW_KEY_PARTS, lake_schema, raw_schema
 
 
 def add_calendar_columns(df: DataFrame, ts_col: str = "ts") -> DataFrame:
@@ -64,6 +64,34 @@ def keyed_lake_rows(source: DataFrame, key_cols=ROW_KEY_PARTS, ts_col: str = "ts
     return add_calendar_columns(rows, ts_col).select(*lake_schema(ts_col).names, "key_variants")
 
 
+def shared_keys(source: DataFrame, key_cols=ROW_KEY_PARTS, ts_col: str = "ts") -> DataFrame:
+    """Hashes, as `_key`, of the row keys that more than one source row has. Only hashes move."""
+    keys = add_row_hash(source, key_cols, ts_col).select(F.xxhash64("unique_hash").alias("_key"))
+    return keys.groupBy("_key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_key")
+
+
+def keyed_rows_in_place(source: DataFrame, shared: DataFrame, key_cols=ROW_KEY_PARTS,
+                        ts_col: str = "ts") -> DataFrame:
+    """The rows of `keyed_lake_rows`, of which only those with `shared` keys move to be grouped.
+
+    A row whose key no other row has needs no grouping and stays where it was read. `shared` is
+    broadcast, so it must be small. It may hold further keys: all its rows are grouped.
+    """
+    columns = raw_schema(ts_col).names
+    keyed = add_row_hash(source.select(*columns), key_cols, ts_col).withColumn("_key", F.xxhash64("unique_hash"))
+    alone = add_calendar_columns(keyed.join(F.broadcast(shared), "_key", "left_anti"), ts_col).select(
+        *lake_schema(ts_col).names, F.lit(1).alias("key_variants")
+    )
+    others = keyed.join(F.broadcast(shared), "_key", "left_semi")
+    return alone.unionByName(keyed_lake_rows(others, key_cols, ts_col))
+
+
+def record_marks(source: DataFrame, ts_col: str = "ts") -> DataFrame:
+    """Event time and a short mark of each distinct source record, to count and compare windows by."""
+    mark = F.unhex(F.md5(F.to_json(F.struct(*RECORD_KEY))))
+    return source.select(ts_col, mark.alias("record")).distinct()
+
+
 def row_keys(raw: DataFrame, key_cols=ROW_KEY_PARTS, ts_col: str = "ts") -> DataFrame:
     """Per source row (repeats kept): key parts, storage, calendar columns and unique_hash."""
     keyed = add_row_hash(add_calendar_columns(raw, ts_col), key_cols, ts_col)

@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from stakelake.operators.ingest import (
     keyed_lake_rows,
+    keyed_rows_in_place,
+    record_marks,
+    shared_keys,
     upsert_coalesce,
     window_fingerprint,
 )
-from stakelake.operators.records import distinct_records
 from stakelake.runtime import HadoopFS, shared_root
 from stakelake.schema import ROW_KEY_PARTS, lake_schema
 from stakelake.functions.time import window_instants
@@ -41,6 +43,10 @@ from stakelake.sources.lake import (
 from stakelake.sources.tables import conform_to_raw
 
 
+#: Keys with several rows that are broadcast at most; with more of them all rows are grouped.
+MOST_SHARED_KEYS = 2_000_000
+
+
 class KeyConflictError(RuntimeError):
     """Two different source rows share one lake row key."""
 
@@ -158,26 +164,43 @@ def incremental_ingest(
     window = extract_date_window(conform_to_raw(source, ts_col), start, end, ts_col)
     if not force and lake_has_data(spark, lake):
         # Most scheduled runs find nothing new; they read only the record keys and times.
-        found = _fingerprint(distinct_records(window, [ts_col]), ts_col)
+        found = _fingerprint(record_marks(window, ts_col), ts_col)
         known = _fingerprint(lake_scan_window(spark, lake, start, end, ts_col), ts_col)
         if found == known:
             total = lake_rows if lake_rows is not None else whole_lake().count()
             return finish(IngestResult("skipped", 0, total, found, known))
     # The source is immutable, so a lost cached block is simply recomputed from it.
-    first = "ts" in key_cols and not lake_has_data(spark, lake)
-    incoming = keyed_lake_rows(window, key_cols, ts_col, in_time_order=first)
+    shared = shared_keys(window, key_cols, ts_col).persist(StorageLevel.MEMORY_AND_DISK)
+    if shared.count() <= MOST_SHARED_KEYS:
+        incoming = keyed_rows_in_place(window, shared, key_cols, ts_col)
+    else:
+        incoming = keyed_lake_rows(window, key_cols, ts_col, in_time_order="ts" in key_cols)
     if without_conflicts:
         incoming = incoming.where("key_variants = 1")
     incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return finish(_ingest(spark, incoming, lake, start, end, ts_col, force,
-                              record_to, record_fields, lake_rows, first))
+        return finish(_ingest(spark, incoming, lake, start, end, ts_col, key_cols, force,
+                              record_to, record_fields, lake_rows))
     finally:
         incoming.unpersist()
+        shared.unpersist()
+
+
+def _merged(incoming: DataFrame, old: DataFrame, columns, ts_col: str, key_cols) -> DataFrame:
+    """`incoming` merged with the lake rows of its window, moving only rows that may share a key.
+
+    If the key includes the event time, these are the rows of snapshots that the lake has; there is
+    one event time per snapshot and record kind, so the times are few and broadcast.
+    """
+    if "ts" not in key_cols:
+        return upsert_coalesce(incoming, old, columns=columns)
+    times = F.broadcast(old.select(ts_col).distinct())
+    known, new = (incoming.join(times, ts_col, how) for how in ("left_semi", "left_anti"))
+    return upsert_coalesce(known, old, columns=columns).unionByName(new.select(*columns))
 
 
-def _ingest(spark, incoming, lake, start, end, ts_col, force, record_to, record_fields,
-            lake_rows=None, in_order=False):
+def _ingest(spark, incoming, lake, start, end, ts_col, key_cols, force, record_to, record_fields,
+            lake_rows=None):
     src_fp, incoming_months, most = _profile(incoming, ts_col)
     has_lake, schema = lake_has_data(spark, lake), lake_schema(ts_col)
     lo, hi = window_instants(start, end)
@@ -201,14 +224,14 @@ def _ingest(spark, incoming, lake, start, end, ts_col, force, record_to, record_
         return IngestResult(action, written, lake_total, src_fp, lake_fp)
     if has_lake:
         current = lake_scan_months(spark, lake, incoming_months, ts_col)
-        # The key includes ts, so only lake rows inside the window can match an
-        # incoming row; the rest of each month passes through without a shuffle.
-        result_rows = upsert_coalesce(incoming, current.where(inside), columns=schema.names).unionByName(
+        # Only lake rows inside the window can match an incoming row; the rest of
+        # each month passes through without a shuffle.
+        result_rows = _merged(incoming, current.where(inside), schema.names, ts_col, key_cols).unionByName(
             current.where(~inside | F.col(ts_col).isNull())
         )
     else:
         result_rows = incoming.select(*schema.names)
-    run = stage_months(spark, result_rows, lake, ts_col=ts_col, in_order=in_order)
+    run = stage_months(spark, result_rows, lake, ts_col=ts_col, in_place=True)
     staged = spark.read.schema(schema).parquet(staged_path(lake, run)).count()
     res = IngestResult(
         action,

@@ -134,25 +134,26 @@ def recover_lake(spark: SparkSession, table: str) -> None:
 
 def in_time_order(df: DataFrame, partition_by=PARTITION_COLUMNS, ts_col: str = "ts",
                   dealt: bool = False) -> DataFrame:
-    """Rows dealt to tasks by time (unless they are `dealt` so already) and sorted.
+    """Rows dealt to tasks by time (unless they are to stay as they are `dealt`) and sorted.
 
     Each month then gets a few files however many shuffle partitions there are, and each file and
-    row group covers a short time, so later time-range scans skip most of a month.
+    row group covers a short time, so later time-range scans skip most of a month. Rows that stay
+    where they are do not move again, but each task may add a file to each month.
     """
     order = [c for c in (*partition_by, "era", ts_col) if c in df.columns]
     return (df if dealt else df.repartitionByRange(*order)).sortWithinPartitions(*order)
 
 
 def stage_months(spark: SparkSession, df: DataFrame, table: str,
-                 partition_by=PARTITION_COLUMNS, ts_col: str = "ts", in_order: bool = False) -> str:
+                 partition_by=PARTITION_COLUMNS, ts_col: str = "ts", in_place: bool = False) -> str:
     """Write df, partitioned by month, to a new staged run of `table` (not yet ready).
 
-    `in_order` says that its rows are dealt to tasks by time already.
+    With `in_place` every task writes the rows that it has, and none move.
     """
     run = uuid.uuid4().hex
     staged = f"{table}/{STAGING}/{run}"
     with parquet_micros(df.sparkSession):
-        rows = in_time_order(df, partition_by, ts_col, dealt=in_order)
+        rows = in_time_order(df, partition_by, ts_col, dealt=in_place)
         rows.write.partitionBy(*partition_by).parquet(staged, compression=COMPRESSION)
     return run
 
@@ -178,14 +179,14 @@ def publish_staged(spark: SparkSession, table: str, run: str) -> None:
 
 
 def publish_months(spark: SparkSession, df: DataFrame, table: str,
-                   partition_by=PARTITION_COLUMNS) -> list[tuple[int, int]]:
+                   partition_by=PARTITION_COLUMNS, in_place: bool = False) -> list[tuple[int, int]]:
     """Replace exactly the months df holds; other months stay untouched.
 
     df may read the months it replaces: it is fully written to the staging
     area before any live file changes.
     """
     recover_lake(spark, table)
-    run = stage_months(spark, df, table, partition_by)
+    run = stage_months(spark, df, table, partition_by, in_place=in_place)
     mark_ready(spark, table, run)
     fs = HadoopFS(spark, table)
     months = [

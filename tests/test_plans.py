@@ -105,3 +105,20 @@ def test_month_scan_opens_only_that_month(spark, tmp_path):
     y, m = months[0]
     files = lake_scan_months(spark, lake, [(y, m)]).inputFiles()
     assert files and all(f"/year={y}/month={m}/" in f for f in files)
+
+
+def test_rows_with_a_key_of_their_own_stay_in_place(spark):
+    from pyspark.sql import functions as F
+    from stakelake.operators.ingest import keyed_lake_rows, keyed_rows_in_place, shared_keys
+    from tests.fixtures import TS100, raw_df, staker
+
+    # Made-up rows: one alone, one repeated, and two different ones with one key.
+    alone, twice, other = (staker(100, TS100, v, 1.0, 0.1, 1.0) for v in ("V1", "V2", "V3"))
+    rows = raw_df(spark, [alone, twice, twice, other, dict(other, storage="Validators")])
+    shared = shared_keys(rows)
+    assert shared.count() == 2
+    in_place = keyed_rows_in_place(rows, shared)
+    assert sorted(map(repr, in_place.collect())) == sorted(map(repr, keyed_lake_rows(rows).collect()))
+    # Only the key hashes and the rows with a shared key are shuffled.
+    grouped = keyed_rows_in_place(rows.withColumn("pv", F.lit("x")), shared.limit(0))
+    assert [r.address_ss58 for r in grouped.where("key_variants = 1").collect()].count("V2") == 2
