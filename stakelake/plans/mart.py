@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stakelake.functions.time import window_instants
 from stakelake.functions.yields import ERAS_PER_YEAR
 from stakelake.operators.ingest import add_calendar_columns
 from stakelake.operators.validators import build_mart
 from stakelake.plans.replay import replay_load_requests
 from stakelake.schema import MART_COLUMNS, PARTITION_COLUMNS, RAW_SCHEMA
-from stakelake.sources.lake import lake_scan, lake_scan_glob, lake_scan_months, publish_months
+from stakelake.sources.lake import lake_scan_glob, lake_scan_months, lake_scan_window, publish_months
 from stakelake.sources.versions import current_folder, make_current, materialize_table, version_log, write_version
 
 
@@ -29,9 +30,12 @@ def _with_partitions(mart: DataFrame) -> DataFrame:
 
 
 def store_mart(spark: SparkSession, raw: DataFrame, target: str,
-               eras_per_year: int = ERAS_PER_YEAR) -> DataFrame:
-    """Build the mart from raw rows and fully replace the stored table; return it read back."""
-    mart = _with_partitions(build_mart(raw, eras_per_year))
+               eras_per_year: int = ERAS_PER_YEAR, copies: bool = True) -> DataFrame:
+    """Build the mart from raw rows and fully replace the stored table; return it read back.
+
+    `copies=False` says that no row comes twice, as in a lake.
+    """
+    mart = _with_partitions(build_mart(raw, eras_per_year, copies=copies))
     materialize_table(spark, mart, target, partition_by=PARTITION_COLUMNS)
     return read_mart(spark, target, mart.schema)
 
@@ -59,8 +63,8 @@ def refresh_mart_months(spark: SparkSession, lake: str, target: str, months,
     recomputed months are completely written.
     """
     rows = lake_scan_months(spark, lake, months)
-    mart = _with_partitions(build_mart(rows, eras_per_year))
-    publish_months(spark, mart, current_folder(spark, target))
+    mart = _with_partitions(build_mart(rows, eras_per_year, copies=False))
+    publish_months(spark, mart, current_folder(spark, target), in_place=True)
     return read_mart(spark, target, mart.schema)
 
 
@@ -82,18 +86,24 @@ def publish_mart_versions(spark: SparkSession, requests: DataFrame, source_for:
     """Replay ingest requests and publish the mart as a new version after each that changed the lake.
 
     One row per version: version, request_id, mart_rows, added_rows and removed_rows (against the version
-    before). A version becomes current together with its log entry and before the next request runs, so a
+    before). A request changes only snapshots of its date window: these are computed from the lake again,
+    and the others are taken over from the version before. A version becomes current together with its log entry and before the next request runs, so a
     restart after a stop at any point gives the same versions and the same log.
     """
+    windows = {int(r["request_id"]): (r["window_start"], r["window_end"]) for r in requests.collect()}
+
     def publish(done: dict) -> None:
         log = version_log(spark, target)
         if done["action"] not in ("loaded", "merged") or done["request_id"] in [v["request_id"] for v in log]:
             return
-        mart = _with_partitions(build_mart(lake_scan(spark, lake)))
-        folder = write_version(spark, mart, target, PARTITION_COLUMNS)
-        new = spark.read.schema(mart.schema).parquet(folder)
-        old = spark.read.schema(mart.schema).parquet(log[-1]["folder"]) if log else new.limit(0)
-        added, removed = changed_rows(new, old)
+        window = windows[done["request_id"]]
+        lo, hi = window_instants(*window)
+        inside = (F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi))
+        mart = _with_partitions(build_mart(lake_scan_window(spark, lake, *window), copies=False))
+        stored = lambda folder: spark.read.schema(mart.schema).parquet(folder).select(*mart.columns)
+        old = stored(log[-1]["folder"]) if log else spark.createDataFrame([], mart.schema)
+        folder = write_version(spark, mart.unionByName(old.where(~inside)), target, PARTITION_COLUMNS)
+        added, removed = changed_rows(stored(folder).where(inside), old.where(inside))
         rows = (log[-1]["mart_rows"] if log else 0) + added - removed
         make_current(spark, target, folder, request_id=done["request_id"], mart_rows=rows,
                      added_rows=added, removed_rows=removed)

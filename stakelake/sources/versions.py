@@ -37,11 +37,11 @@ def current_folder(spark: SparkSession, table: str) -> str | None:
 
 
 def write_version(spark: SparkSession, df: DataFrame, table: str, partition_by=()) -> str:
-    """Write the rows to a new folder that no reader knows yet, and return it."""
+    """Write the rows to a new folder that no reader knows yet, and return it. Each task writes what it has."""
     folder = f"{table.rstrip('/')}/{uuid.uuid4().hex}"
     with parquet_micros(spark):
         if partition_by:
-            in_time_order(df, partition_by).write.partitionBy(*partition_by).parquet(folder, compression=COMPRESSION)
+            in_time_order(df, partition_by, dealt=True).write.partitionBy(*partition_by).parquet(folder, compression=COMPRESSION)
         else:
             df.write.parquet(folder, compression=COMPRESSION)
     return folder

@@ -107,6 +107,13 @@ def test_month_scan_opens_only_that_month(spark, tmp_path):
     assert files and all(f"/year={y}/month={m}/" in f for f in files)
 
 
+def test_lake_rows_build_a_mart_without_a_search_for_copies(spark):
+    from stakelake.schema import LAKE_SCHEMA
+
+    shuffles = lambda **how: plan_of(build_mart(spark.createDataFrame([], LAKE_SCHEMA), **how)).count("Exchange hash")
+    assert shuffles(copies=False) < shuffles()
+
+
 def test_rows_with_a_key_of_their_own_stay_in_place(spark):
     from pyspark.sql import functions as F
     from stakelake.operators.ingest import keyed_lake_rows, keyed_rows_in_place, shared_keys

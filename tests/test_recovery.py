@@ -131,6 +131,19 @@ def test_stopped_publication_gives_the_same_versions(spark, scratch_dir, stop_at
     assert_same_spark_rows(stored, build_mart(lake_scan(spark, f"{scratch_dir}/lake")))
 
 
+def test_new_version_computes_only_the_changed_days(spark, scratch_dir, monkeypatch):
+    first = raw_df(spark, two_eras_rows())
+    late = raw_df(spark, [staker(101, TS101, "VALAA1", 9.0, 0.1, 1.0)])
+    wanted = requests(spark, ("a", MARCH, APRIL), ("b", APRIL, APRIL))
+    computed = []
+    monkeypatch.setattr(mart_plans, "build_mart", lambda rows, **how: computed.append(
+        {r.era for r in rows.select("era").distinct().collect()}) or build_mart(rows, **how))
+    mart_plans.publish_mart_versions(spark, wanted, {"a": first, "b": late}.get, f"{scratch_dir}/lake", f"{scratch_dir}/mart")
+    assert computed == [{100, 101}, {101}]
+    stored = spark.read.parquet(current_folder(spark, f"{scratch_dir}/mart")).select(*mart_plans.MART_COLUMNS)
+    assert_same_spark_rows(stored, build_mart(lake_scan(spark, f"{scratch_dir}/lake")))
+
+
 def test_changed_rows_count_copies_singly(spark):
     rows = build_mart(raw_df(spark, two_eras_rows()))
     one = rows.where("era = 101").limit(1)
