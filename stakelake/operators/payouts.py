@@ -112,7 +112,8 @@ def nominator_idle_eras(rows: DataFrame) -> DataFrame:
     `idle_without_active_target` counts idle eras in which none of its targets was active, and
     `last_backing_era` is the latest nominated era in which it backs. All snapshots of an era count together.
     """
-    chosen = nomination_edges(rows).where("target IS NOT NULL").select("nominator", "era", "target").distinct()
+    # What is asked of the targets is whether any was active, so a target named again changes nothing.
+    chosen = nomination_edges(rows, copies=False).where("target IS NOT NULL").select("nominator", "era", "target")
     stakers = select_record_kind(rows, ERAS_STAKERS)
     active = stakers.where("validator_total IS NOT NULL").select(
         "era", F.col("address_ss58").alias("target"), F.lit(True).alias("active")

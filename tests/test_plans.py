@@ -107,6 +107,15 @@ def test_month_scan_opens_only_that_month(spark, tmp_path):
     assert files and all(f"/year={y}/month={m}/" in f for f in files)
 
 
+def test_idle_eras_do_not_move_single_nominations(spark):
+    from stakelake.operators.payouts import nominator_idle_eras
+    from stakelake.schema import RAW_SCHEMA
+
+    plan = plan_of(nominator_idle_eras(spark.createDataFrame([], RAW_SCHEMA)))
+    assert not any("Exchange" in line and "nominator" in line and "target" in line for line in plan.splitlines())
+    assert "keys=[nominator" in plan and "target#" not in plan.split("keys=[nominator", 1)[1].split("]", 1)[0]
+
+
 def test_lake_rows_build_a_mart_without_a_search_for_copies(spark):
     from stakelake.schema import LAKE_SCHEMA
 
