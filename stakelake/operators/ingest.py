@@ -70,6 +70,25 @@ def shared_keys(source: DataFrame, key_cols=ROW_KEY_PARTS, ts_col: str = "ts") -
     return keys.groupBy("_key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_key")
 
 
+def _hashed_keys(source: DataFrame, key_cols, ts_col: str) -> DataFrame:
+    columns = raw_schema(ts_col).names
+    return add_row_hash(source.select(*columns), key_cols, ts_col).withColumn("_key", F.xxhash64("unique_hash"))
+
+
+def rows_of_other_keys(source: DataFrame, shared: DataFrame, key_cols=ROW_KEY_PARTS,
+                       ts_col: str = "ts") -> DataFrame:
+    """The rows of `keyed_lake_rows` whose key is not `shared`. Each is the only one of its key and stays in place."""
+    alone = _hashed_keys(source, key_cols, ts_col).join(F.broadcast(shared), "_key", "left_anti")
+    return add_calendar_columns(alone, ts_col).select(*lake_schema(ts_col).names, F.lit(1).alias("key_variants"))
+
+
+def rows_of_shared_keys(source: DataFrame, shared: DataFrame, key_cols=ROW_KEY_PARTS,
+                        ts_col: str = "ts") -> DataFrame:
+    """The rows of `keyed_lake_rows` whose key is `shared`. Only these move, to be grouped."""
+    several = _hashed_keys(source, key_cols, ts_col).join(F.broadcast(shared), "_key", "left_semi")
+    return keyed_lake_rows(several, key_cols, ts_col)
+
+
 def keyed_rows_in_place(source: DataFrame, shared: DataFrame, key_cols=ROW_KEY_PARTS,
                         ts_col: str = "ts") -> DataFrame:
     """The rows of `keyed_lake_rows`, of which only those with `shared` keys move to be grouped.
@@ -77,13 +96,8 @@ def keyed_rows_in_place(source: DataFrame, shared: DataFrame, key_cols=ROW_KEY_P
     A row whose key no other row has needs no grouping and stays where it was read. `shared` is
     broadcast, so it must be small. It may hold further keys: all its rows are grouped.
     """
-    columns = raw_schema(ts_col).names
-    keyed = add_row_hash(source.select(*columns), key_cols, ts_col).withColumn("_key", F.xxhash64("unique_hash"))
-    alone = add_calendar_columns(keyed.join(F.broadcast(shared), "_key", "left_anti"), ts_col).select(
-        *lake_schema(ts_col).names, F.lit(1).alias("key_variants")
-    )
-    others = keyed.join(F.broadcast(shared), "_key", "left_semi")
-    return alone.unionByName(keyed_lake_rows(others, key_cols, ts_col))
+    alone = rows_of_other_keys(source, shared, key_cols, ts_col)
+    return alone.unionByName(rows_of_shared_keys(source, shared, key_cols, ts_col))
 
 
 def record_marks(source: DataFrame, ts_col: str = "ts") -> DataFrame:

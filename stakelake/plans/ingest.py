@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from stakelake.operators.ingest import (
     keyed_lake_rows,
-    keyed_rows_in_place,
     record_marks,
+    rows_of_other_keys,
+    rows_of_shared_keys,
     shared_keys,
     upsert_coalesce,
     window_fingerprint,
@@ -171,18 +172,20 @@ def incremental_ingest(
             return finish(IngestResult("skipped", 0, total, found, known))
     # The source is immutable, so a lost cached block is simply recomputed from it.
     shared = shared_keys(window, key_cols, ts_col).persist(StorageLevel.MEMORY_AND_DISK)
+    # Only grouped rows are kept. The others are read again, which leaves the memory to sorting them.
     if shared.count() <= MOST_SHARED_KEYS:
-        incoming = keyed_rows_in_place(window, shared, key_cols, ts_col)
+        grouped = rows_of_shared_keys(window, shared, key_cols, ts_col).persist(StorageLevel.MEMORY_AND_DISK)
+        incoming = rows_of_other_keys(window, shared, key_cols, ts_col).unionByName(grouped)
     else:
-        incoming = keyed_lake_rows(window, key_cols, ts_col, in_time_order="ts" in key_cols)
+        grouped = keyed_lake_rows(window, key_cols, ts_col, in_time_order="ts" in key_cols)
+        incoming = grouped = grouped.persist(StorageLevel.MEMORY_AND_DISK)
     if without_conflicts:
         incoming = incoming.where("key_variants = 1")
-    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return finish(_ingest(spark, incoming, lake, start, end, ts_col, key_cols, force,
                               record_to, record_fields, lake_rows))
     finally:
-        incoming.unpersist()
+        grouped.unpersist()
         shared.unpersist()
 
 

@@ -138,3 +138,19 @@ def test_rows_with_a_key_of_their_own_stay_in_place(spark):
     # Only the key hashes and the rows with a shared key are shuffled.
     grouped = keyed_rows_in_place(rows.withColumn("pv", F.lit("x")), shared.limit(0))
     assert [r.address_ss58 for r in grouped.where("key_variants = 1").collect()].count("V2") == 2
+
+
+def test_an_ingest_keeps_only_grouped_rows_in_memory(spark, scratch_dir, monkeypatch):
+    from stakelake.plans import ingest
+
+    kept, publish = [], ingest._ingest
+
+    def watched(session, incoming, *args):
+        kept.append(incoming.storageLevel.useMemory)
+        return publish(session, incoming, *args)
+
+    monkeypatch.setattr(ingest, "_ingest", watched)
+    raw = read_stakings(spark, f"{data_root()}/sf0.001")
+    result = ingest.first_load(spark, raw.unionByName(raw.limit(5)), f"{scratch_dir}/lake")
+    assert result.rows_written == raw.distinct().count()
+    assert kept == [False]
