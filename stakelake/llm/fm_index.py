op4_substring_dedup: let neighbouring windows share their index search

Symptom: Finding repeated passages took far more CPU than reading and hashing the texts.
Evidence: Half of the task time went into one stage, the index search. It looked up all 35 words of every window, although neighbouring windows differ in one word at each end.
Fix: From the match of one window, the index now reaches that of the window before in one step: it puts the word before in front and drops the last one. The suffix sort goes exactly as deep as the windows are long, which that needs, and saves one sort.
Effect: at 0.6 GB of input CPU 1271 -> 743 s, shuffle 4.23 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 2.87 GB, longest task 56 -> 15 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 9582 -> 5523 s, shuffle 42.24 -> 42.24 GB, spill 0.00 -> 0.00 GB, read 29.13 -> 29.13 GB, longest task 100 -> 37 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 0.6 GB of input CPU 595 -> 539 s, shuffle 1.20 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -7,21 +7,21 @@ import numpy as np
 _ONE = np.uint64(1)
 
 
-def sorted_suffixes(codes: np.ndarray, depth: int) -> np.ndarray:
-    """Where the suffixes of a sequence start, in the order of their first `depth` codes or more."""
+def sorted_suffixes(codes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the suffixes of a sequence start, in the order of their first `depth` codes, and a number
+    for each in that order, which those with the same first `depth` codes share."""
     rank, step = codes.astype(np.int64), 1
-    order = np.argsort(rank, kind="stable")
-    while step < depth:
+    while True:
+        more = min(step, depth - step)
         after = np.zeros_like(rank)
-        after[:-step] = rank[step:] + 1
+        after[: max(0, len(rank) - more)] = rank[more:] + 1
         key = rank * (len(codes) + 2) + after
-        order = np.argsort(key, kind="stable")
-        new = np.concatenate(([0], np.cumsum(np.diff(key[order]) != 0)))
-        rank[order] = new
-        step *= 2
-        if new[-1] == len(codes) - 1:
-            break
-    return order
+        order = np.argsort(key)
+        group = np.concatenate(([0], np.cumsum(np.diff(key[order]) != 0)))
+        step += more
+        if step >= depth or group[-1] == len(codes) - 1:
+            return order, group
+        rank[order] = group
 
 
 class FMIndex:
@@ -35,7 +35,9 @@ class FMIndex:
         self.words, codes = np.unique(texts, return_inverse=True)
         ends = np.cumsum(sizes)
         codes = np.insert(codes + 1, ends, 0)  # 0 parts texts
-        order = sorted_suffixes(codes, depth)
+        order, group = sorted_suffixes(codes, depth)
+        starts = np.flatnonzero(np.diff(group, prepend=-1))
+        self.depth, self.first, self.end = depth, starts[group], np.append(starts, len(order))[group + 1]
         weights = np.ones(len(sizes), np.int64) if weights is None else weights
         self.weight = np.concatenate(([0], np.cumsum(np.repeat(weights, sizes + 1)[order])))
         last = codes[order - 1]
@@ -62,25 +64,57 @@ class FMIndex:
             at = np.where(codes >> bit & 1, zeros + ones, at - ones)
         return at + self.shift[codes]
 
+    def _extend(self, codes: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Put the word at `at` before each match: which of them the texts still hold, and where those lie."""
+        code = np.where(at >= 0, codes[at], 0)
+        both = self._follow(np.concatenate((code, code)), np.concatenate((low, high)))
+        low, high = both[: len(at)], both[len(at) :]
+        held = (code > 0) & (high > low)
+        return held, low[held], high[held]
+
+    def _search(self, codes: np.ndarray, ends: np.ndarray, longest: int) -> tuple[np.ndarray, ...]:
+        """The longest match before each end, found word by word, and where the suffixes with it lie."""
+        length, first, last = (np.zeros(len(ends), np.int64) for _ in range(3))
+        alive = np.arange(len(ends))
+        low, high = np.zeros(len(ends), np.int64), np.full(len(ends), self.size)
+        for step in range(1, longest + 1):
+            held, low, high = self._extend(codes, ends[alive] - step, low, high)
+            alive = alive[held]
+            length[alive], first[alive], last[alive] = step, low, high
+            if not alive.size:
+                break
+        return length, first, last
+
     def matches(self, stream: np.ndarray, ends: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
         """Matching statistics: for the words of `stream` before each end, how many of them, up to
-        `longest`, the texts hold in a row, and how often they hold these."""
+        `longest`, the texts hold in a row, and how often they hold these.
+
+        Neighbouring ends share their search. From a match of `depth` words, that of the end before takes
+        one step: the word before is put in front, and the last word is dropped by taking all suffixes
+        that agree in `depth` words. At least every `longest`-th end is searched on its own, so that long
+        rows of ends are worked on side by side, and so is each that no full match leads to.
+        """
         length, times = np.zeros(len(ends), np.int64), np.zeros(len(ends), np.int64)
-        if not self.words.size:
+        if not self.words.size or not len(ends):
             return length, times
         codes = np.searchsorted(self.words, stream)
         known = self.words[np.minimum(codes, len(self.words) - 1)] == stream
         codes = np.where(known, codes + 1, 0)
-        alive = np.arange(len(ends))
-        low, high = np.zeros(len(ends), np.int64), np.full(len(ends), self.size)
-        for step in range(1, longest + 1):
-            alive_at = ends[alive] - step
-            code = np.where(alive_at >= 0, codes[alive_at], 0)
-            both = self._follow(np.concatenate((code, code)), np.concatenate((low, high)))
-            low, high = both[: len(code)], both[len(code) :]
-            keep = (code > 0) & (high > low)
-            alive, low, high = alive[keep], low[keep], high[keep]
-            length[alive], times[alive] = step, self.weight[high] - self.weight[low]
-            if not alive.size:
-                break
+        last_of_row = np.flatnonzero(np.append(np.diff(ends) != 1, True))
+        to_last = np.repeat(last_of_row, np.diff(last_of_row, prepend=-1)) - np.arange(len(ends))
+        led_to = (to_last % longest > 0) & (longest == self.depth)
+        at = np.flatnonzero(~led_to)
+        length[at], low, high = self._search(codes, ends[at], longest)
+        times[at] = self.weight[high] - self.weight[low]
+        full = length[at] == longest
+        at, low, high = at[full], low[full], high[full]
+        while at.size:
+            on = (at > 0) & led_to[at - 1]
+            at, low, high = at[on] - 1, low[on], high[on]
+            held, low, _ = self._extend(codes, ends[at] - longest, low, high)
+            at, low, high = at[held], self.first[low], self.end[low]
+            length[at], times[at] = longest, self.weight[high] - self.weight[low]
+        rest = np.flatnonzero(led_to & (length == 0))
+        length[rest], low, high = self._search(codes, ends[rest], longest)
+        times[rest] = self.weight[high] - self.weight[low]
         return length, times

@@ -127,6 +127,22 @@ def test_fm_index_counts_patterns():
     assert [x.tolist() for x in weighted.matches(np.array([2, 3, 1, 2]), np.array([2, 4]), 2)] == [[2, 2], [7, 5]]
 
 
+def test_neighbouring_windows_share_their_search(monkeypatch):
+    rng = np.random.default_rng(1)
+    texts = [rng.integers(0, 9, n) for n in (400, 8, 9, 30)]
+    texts += [texts[0][100:200], np.full(50, 3)]
+    flat, sizes = np.concatenate(texts), np.array([len(t) for t in texts])
+    weights, starts = np.arange(1, 7), np.cumsum(sizes) - sizes
+    at = np.concatenate([s + np.arange(n - 7) for s, n in zip(starts, sizes, strict=True)])
+    steps, follow = [], FMIndex._follow
+    index = FMIndex(flat, sizes, 8, weights)
+    monkeypatch.setattr(FMIndex, "_follow", lambda self, codes, low: steps.append(len(codes)) or follow(self, codes, low))
+    length, times = index.matches(flat, at + 8, 8)
+    window, weight = np.lib.stride_tricks.sliding_window_view(flat, 8)[at], np.repeat(weights, sizes - 7)
+    assert (length == 8).all() and times.tolist() == [weight[(window == w).all(1)].sum() for w in window]
+    assert sum(steps) < 2 * 3 * len(at)  # searched each on its own, they take two positions times 8 words
+
+
 def test_near_duplicates_match_brute_force(docs):
     def by_hand(text):
         words = "".join(c.lower() if c < "\x80" else c for c in text or "").encode().split()
