@@ -64,10 +64,28 @@ def keyed_lake_rows(source: DataFrame, key_cols=ROW_KEY_PARTS, ts_col: str = "ts
     return add_calendar_columns(rows, ts_col).select(*lake_schema(ts_col).names, "key_variants")
 
 
-def shared_keys(source: DataFrame, key_cols=ROW_KEY_PARTS, ts_col: str = "ts") -> DataFrame:
-    """Hashes, as `_key`, of the row keys that more than one source row has. Only hashes move."""
-    keys = add_row_hash(source, key_cols, ts_col).select(F.xxhash64("unique_hash").alias("_key"))
-    return keys.groupBy("_key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_key")
+def listed_keys(source: DataFrame, key_cols=ROW_KEY_PARTS, ts_col: str = "ts") -> DataFrame:
+    """The row keys that more than one source row has, as hashes in `_key`, and what the other rows span.
+
+    The others are summed up without a `_key`, in one row per `year` and `month`: their number `n`, and
+    their `first` and `last` event time. So one reading tells both. Only hashes and times move.
+    """
+    keys = add_row_hash(source, key_cols, ts_col).select(F.xxhash64("unique_hash").alias("_key"), F.col(ts_col).alias("at"))
+    counted = keys.groupBy("_key").agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("at"))
+    shared = F.when(F.col("n") > 1, F.col("_key")).alias("_key")
+    return add_calendar_columns(counted, "at").groupBy(shared, "year", "month").agg(
+        F.sum("n").alias("n"), F.min("at").alias("first"), F.max("at").alias("last")
+    )
+
+
+def shared_keys(source: DataFrame, key_cols=ROW_KEY_PARTS, ts_col: str = "ts",
+                listed: DataFrame | None = None) -> DataFrame:
+    """Hashes, as `_key`, of the row keys that more than one source row has.
+
+    They are taken from the `listed_keys` of the source if these are at hand.
+    """
+    listed = listed_keys(source, key_cols, ts_col) if listed is None else listed
+    return listed.where("_key IS NOT NULL").select("_key")
 
 
 def _hashed_keys(source: DataFrame, key_cols, ts_col: str) -> DataFrame:

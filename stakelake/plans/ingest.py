@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from stakelake.operators.ingest import (
     keyed_lake_rows,
+    listed_keys,
     record_marks,
     rows_of_other_keys,
     rows_of_shared_keys,
@@ -83,12 +84,18 @@ def _fingerprint(df: DataFrame, ts_col: str) -> tuple:
     return (row["max_ts"], row["min_ts"], int(row["num_records"]))
 
 
-def _profile(rows: DataFrame, ts_col: str) -> tuple[tuple, set, int]:
+def _spans(rows: DataFrame, ts_col: str) -> DataFrame:
+    """Keyed rows as `_profile` takes them, each on its own."""
+    at = F.col(ts_col)
+    return rows.select("year", "month", F.lit(1).alias("n"), at.alias("first"), at.alias("last"), "key_variants")
+
+
+def _profile(spans: DataFrame) -> tuple[tuple, set, int]:
     """One job: fingerprint, the distinct (year, month) and the most variants of a key."""
-    row = rows.agg(
-        F.max(ts_col).alias("max_ts"),
-        F.min(ts_col).alias("min_ts"),
-        F.count(F.lit(1)).alias("n"),
+    row = spans.agg(
+        F.max("last").alias("max_ts"),
+        F.min("first").alias("min_ts"),
+        F.sum("n").alias("n"),
         F.collect_set(F.col("year") * 100 + F.col("month")).alias("ym"),
         F.max("key_variants").alias("most"),
     ).first()
@@ -171,22 +178,26 @@ def incremental_ingest(
             total = lake_rows if lake_rows is not None else whole_lake().count()
             return finish(IngestResult("skipped", 0, total, found, known))
     # The source is immutable, so a lost cached block is simply recomputed from it.
-    shared = shared_keys(window, key_cols, ts_col).persist(StorageLevel.MEMORY_AND_DISK)
+    listed = listed_keys(window, key_cols, ts_col).persist(StorageLevel.MEMORY_AND_DISK)
+    shared = shared_keys(window, key_cols, ts_col, listed)
     # Only grouped rows are kept. The others are read again, which leaves the memory to sorting them.
-    if shared.count() <= MOST_SHARED_KEYS:
+    if in_place := shared.count() <= MOST_SHARED_KEYS:
         grouped = rows_of_shared_keys(window, shared, key_cols, ts_col).persist(StorageLevel.MEMORY_AND_DISK)
         incoming = rows_of_other_keys(window, shared, key_cols, ts_col).unionByName(grouped)
     else:
         grouped = keyed_lake_rows(window, key_cols, ts_col, in_time_order="ts" in key_cols)
         incoming = grouped = grouped.persist(StorageLevel.MEMORY_AND_DISK)
-    if without_conflicts:
-        incoming = incoming.where("key_variants = 1")
+    wanted = "key_variants = 1" if without_conflicts else "true"
+    incoming, spans = incoming.where(wanted), _spans(grouped.where(wanted), ts_col)
+    if in_place:
+        others = listed.where("_key IS NULL").drop("_key")
+        spans = spans.unionByName(others.withColumn("key_variants", F.lit(1)))
     try:
-        return finish(_ingest(spark, incoming, lake, start, end, ts_col, key_cols, force,
+        return finish(_ingest(spark, incoming, spans, lake, start, end, ts_col, key_cols, force,
                               record_to, record_fields, lake_rows))
     finally:
         grouped.unpersist()
-        shared.unpersist()
+        listed.unpersist()
 
 
 def _merged(incoming: DataFrame, old: DataFrame, columns, ts_col: str, key_cols) -> DataFrame:
@@ -202,9 +213,9 @@ def _merged(incoming: DataFrame, old: DataFrame, columns, ts_col: str, key_cols)
     return upsert_coalesce(known, old, columns=columns).unionByName(new.select(*columns))
 
 
-def _ingest(spark, incoming, lake, start, end, ts_col, key_cols, force, record_to, record_fields,
+def _ingest(spark, incoming, spans, lake, start, end, ts_col, key_cols, force, record_to, record_fields,
             lake_rows=None):
-    src_fp, incoming_months, most = _profile(incoming, ts_col)
+    src_fp, incoming_months, most = _profile(spans)
     has_lake, schema = lake_has_data(spark, lake), lake_schema(ts_col)
     lo, hi = window_instants(start, end)
     inside = (F.col(ts_col) >= F.lit(lo)) & (F.col(ts_col) < F.lit(hi))

@@ -140,6 +140,26 @@ def test_rows_with_a_key_of_their_own_stay_in_place(spark):
     assert [r.address_ss58 for r in grouped.where("key_variants = 1").collect()].count("V2") == 2
 
 
+def test_an_ingest_measures_its_window_without_reading_the_rows_again(spark, scratch_dir, monkeypatch):
+    from pyspark.errors import PySparkException
+    from pyspark.sql import functions as F
+    from stakelake.plans import ingest
+    from tests.fixtures import TS100, TS101, raw_df, staker
+
+    measured, profile, others = [], ingest._profile, ingest.rows_of_other_keys
+    monkeypatch.setattr(ingest, "_profile", lambda *args: measured.append(profile(*args)) or measured[-1])
+    unread = F.raise_error(F.lit("read")).cast("int")
+    monkeypatch.setattr(ingest, "rows_of_other_keys", lambda *args: others(*args).withColumns({"month": unread, "key_variants": unread}))
+    # Made-up rows: a repeated one, one without an account, and one of the next month.
+    rows = [staker(100, TS100, v, 1.0, 0.1, 1.0) for v in ("V1", "V1", "V2")] + [staker(101, TS101, "V1", 1.0, 0.1, 1.0)]
+    rows[2].update(address_ss58=None, address_pubkey=None)
+    with pytest.raises(PySparkException, match="read"):  # only now, to be written
+        ingest.first_load(spark, raw_df(spark, rows), f"{scratch_dir}/lake")
+    (last, first, count), months, variants = measured[0]
+    assert (last - first, count, variants) == (TS101 - TS100, 3, 1)
+    assert months == {(2024, 3), (2024, 4)}
+
+
 def test_an_ingest_keeps_only_grouped_rows_in_memory(spark, scratch_dir, monkeypatch):
     from stakelake.plans import ingest
 
